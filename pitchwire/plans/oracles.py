@@ -1,0 +1,85 @@
+"""DuckDB SQL stating the results of jobs whose output plain SQL can express,
+over the captured tables registered as views under their table names. The
+tests run each statement and compare it with the Spark job."""
+
+# Latest capture per status id: latest fetch, then higher repost count
+# (null lowest), then via ascending.
+_LATEST_STATUSES = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY status_id
+      ORDER BY fetched_at DESC, retweet_count DESC NULLS LAST, via ASC) AS rn
+  FROM statuses) WHERE rn = 1
+"""
+
+_CURRENT_CURSORS = """
+SELECT src, write_seq, written_at, post_state, comment_state FROM (
+  SELECT *, row_number() OVER (PARTITION BY src ORDER BY written_at DESC, write_seq DESC) AS rn
+  FROM ingest_cursors) WHERE rn = 1
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "comments_per_post": """
+        SELECT link_id,
+               count(DISTINCT name) AS comments,
+               count(*) AS captures,
+               min(created_utc) AS first_created,
+               max(created_utc) AS last_created,
+               count(DISTINCT CASE WHEN body IN ('[deleted]', '[removed]') THEN name END) AS deleted
+        FROM forum_comments GROUP BY link_id
+    """,
+    "feed_comments": """
+        SELECT 'forum_' || name AS id, 'forum_' || link_id AS post_id, body, created_utc, fetched_at FROM (
+          SELECT *, row_number() OVER (PARTITION BY name ORDER BY fetched_at DESC, body DESC NULLS LAST) AS rn
+          FROM forum_comments) WHERE rn = 1
+    """,
+    "latest_statuses": f"SELECT status_id, user_handle, created_at, text, lang, retweet_count, hashtags, via, fetched_at FROM ({_LATEST_STATUSES})",
+    "language_filter": f"SELECT status_id, created_at, text FROM ({_LATEST_STATUSES}) WHERE lang = 'en'",
+    "reposted_filter": f"SELECT status_id, retweet_count FROM ({_LATEST_STATUSES}) WHERE retweet_count > 0",
+    "horizon_filter": f"""
+        SELECT status_id, created_at FROM ({_LATEST_STATUSES})
+        WHERE created_at >= TIMESTAMPTZ '2026-07-15 00:00:00+00' - INTERVAL 1 YEAR
+          AND created_at <= TIMESTAMPTZ '2026-07-15 00:00:00+00'
+    """,
+    "status_backfill_cursor": """
+        SELECT min(status_id) - 1 AS max_id, count(DISTINCT status_id) AS searched
+        FROM statuses WHERE via = 'search'
+    """,
+    "repost_counts": """
+        SELECT r.original_id,
+               count(DISTINCT r.repost_id) AS reposts,
+               count(DISTINCT CASE WHEN r.lang = 'en' THEN r.repost_id END) AS english,
+               bool_or(s.status_id IS NOT NULL) AS captured
+        FROM reposts r LEFT JOIN (SELECT DISTINCT status_id FROM statuses) s ON s.status_id = r.original_id
+        GROUP BY r.original_id
+    """,
+    "current_cursors": _CURRENT_CURSORS,
+    "cursor_by_source": f"""
+        SELECT src, post_state.newest_post_id AS newest_post_id,
+               post_state.last_fetched_post_id AS last_fetched_post_id,
+               comment_state.newest_scraped_post_id AS newest_scraped_post_id,
+               comment_state.last_scraped_post_id AS last_scraped_post_id
+        FROM ({_CURRENT_CURSORS}) WHERE src = 'forum'
+    """,
+    "posts_by_sources": "SELECT id, src FROM post_archive WHERE src IN ('forum')",
+    "uncommented_posts": "SELECT id, src FROM post_archive WHERE src IN ('microblog') AND len(comments) = 0",
+    "archive_comments": """
+        SELECT id AS post_id, CAST(i - 1 AS INTEGER) AS position, comments[i].id AS id,
+               comments[i].body AS body, comments[i].type AS type
+        FROM post_archive, range(1, len(comments) + 1) t(i)
+    """,
+    "post_comment_text": """
+        SELECT id AS post_id,
+               array_to_string(list_transform(list_filter(comments, c -> c.body IS NOT NULL), c -> c.body), ' ') AS text,
+               CAST(len(list_filter(comments, c -> c.body IS NOT NULL)) AS BIGINT) AS n
+        FROM post_archive WHERE len(comments) > 0
+    """,
+    "stop_word_list": """
+        SELECT DISTINCT regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS word
+        FROM stop_words WHERE regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') <> ''
+    """,
+    "all_posts": """
+        SELECT id, src, title, body, topics, type,
+               CAST([] AS STRUCT(id VARCHAR, body VARCHAR, type VARCHAR)[]) AS comments
+        FROM post_archive
+    """,
+}
