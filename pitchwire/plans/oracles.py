@@ -69,8 +69,8 @@ ORACLE_SQL: dict[str, str] = {
     """,
     "post_comment_text": """
         SELECT id AS post_id,
-               array_to_string(list_transform(list_filter(comments, c -> c.body IS NOT NULL), c -> c.body), ' ') AS text,
-               CAST(len(list_filter(comments, c -> c.body IS NOT NULL)) AS BIGINT) AS n
+               array_to_string(list_transform(list_filter(comments, lambda c: c.body IS NOT NULL), lambda c: c.body), ' ') AS text,
+               CAST(len(list_filter(comments, lambda c: c.body IS NOT NULL)) AS BIGINT) AS n
         FROM post_archive WHERE len(comments) > 0
     """,
     "stop_word_list": """

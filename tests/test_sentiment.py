@@ -50,7 +50,11 @@ def test_matches_spark_ml(spark, sf01):
     for r in feats.collect():
         per_line.setdefault(r["line_no"], (r["label"], {}))[1][r["bucket"]] = float(r["tf"])
     data = [(ln, lab, SparseVector(1000, dict(sorted(v.items())))) for ln, (lab, v) in per_line.items()]
-    df = spark.createDataFrame(data, "line_no long, label double, features " + VectorUDT().simpleString())
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("label", T.DoubleType()),
+                           T.StructField("features", VectorUDT())])
+    df = spark.createDataFrame(data, schema)
     labels = sorted({lab for _, lab, _ in data})
     indexed = df.withColumn("idx", F.when(F.col("label") == labels[0], 0.0).otherwise(1.0))
     ml = NaiveBayes(smoothing=1.0, modelType="multinomial", labelCol="idx").fit(
@@ -105,5 +109,7 @@ def test_labeled_parsing(spark):
 
 
 def test_score_totals_law(spark, sf01):
+    from pitchwire.plans import messages
+
     scored = plans.score_texts(spark, sf01)
-    assert scored.count() == texts.all_texts(__import__("pitchwire.plans.messages", fromlist=["decoded"]).decoded(spark, sf01)).count()
+    assert scored.count() == texts.all_texts(messages.decoded(spark, sf01)).count()
