@@ -17,7 +17,89 @@ SELECT src, write_seq, written_at, post_state, comment_state FROM (
   FROM ingest_cursors) WHERE rn = 1
 """
 
+# Stream messages that decode: one JSON object whose topics and comments,
+# when present and not null, are a list and a list of objects.
+_DECODED = """
+WITH raw AS (
+  SELECT msg_partition, msg_offset, ts,
+         CASE WHEN value IS NOT NULL AND value <> '' AND json_valid(value) THEN CAST(value AS JSON) END AS j
+  FROM feed_messages
+), decoded AS (
+  SELECT msg_partition, msg_offset, ts, j,
+         json_extract_string(j, '$.id') AS id, json_extract_string(j, '$.src') AS src,
+         json_extract_string(j, '$.body') AS body, json_extract_string(j, '$.type') AS type,
+         CASE WHEN json_type(j, '$.topics') = 'ARRAY'
+              THEN CAST(json_extract_string(j, '$.topics[*]') AS VARCHAR[]) END AS topics,
+         CASE WHEN json_type(j, '$.comments') = 'ARRAY'
+              THEN CAST(json_array_length(j, '$.comments') AS INTEGER) END AS n_comments
+  FROM raw
+  WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
+    AND coalesce(json_type(j, '$.topics') IN ('ARRAY', 'NULL'), true)
+    AND coalesce(json_type(j, '$.comments') IN ('ARRAY', 'NULL'), true)
+    AND coalesce(json_type(j, '$.comments') <> 'ARRAY'
+                 OR list_bool_and(list_transform(json_extract(j, '$.comments[*]'), lambda c: json_type(c) = 'OBJECT')), true)
+), mentions AS (
+  SELECT msg_partition, msg_offset, ts, unnest(topics) AS topic FROM decoded
+)
+"""
+
+_COUNTS = _DECODED + "SELECT topic, count(*) AS n FROM mentions WHERE topic IS NOT NULL GROUP BY topic"
+
 ORACLE_SQL: dict[str, str] = {
+    "trending_topics": _COUNTS,
+    "trending_top_ten": f"""
+        SELECT CAST(row_number() OVER (ORDER BY n DESC, topic) AS INTEGER) AS rank, topic, n
+        FROM ({_COUNTS}) ORDER BY n DESC, topic LIMIT 10
+    """,
+    "topic_counts_per_tick": _DECODED + """
+        SELECT make_timestamptz(CAST(floor(epoch_us(ts) / 2000000) * 2000000 AS BIGINT)) AS tick_start, topic,
+               count(*) AS n
+        FROM mentions WHERE topic IS NOT NULL GROUP BY ALL
+    """,
+    "running_topic_totals": _DECODED + """
+        SELECT tick_start, topic, n, CAST(sum(n) OVER (PARTITION BY topic ORDER BY tick_start) AS BIGINT) AS total
+        FROM (SELECT make_timestamptz(CAST(floor(epoch_us(ts) / 2000000) * 2000000 AS BIGINT)) AS tick_start, topic,
+                     count(*) AS n
+              FROM mentions WHERE topic IS NOT NULL GROUP BY ALL)
+    """,
+    "seeded_topic_totals": f"""
+        SELECT coalesce(c.topic, s.topic) AS topic, CAST(coalesce(s.start, 0) + coalesce(c.n, 0) AS BIGINT) AS n
+        FROM ({_COUNTS}) c
+        FULL OUTER JOIN (VALUES ('worldfinal', 0), ('matchday', 0), ('nosuchtopic', 0)) s(topic, start)
+          ON c.topic = s.topic
+    """,
+    "trending_topics_distinct": _DECODED + """
+        SELECT topic, count(*) AS n FROM (
+          SELECT unnest(topics) AS topic FROM (
+            SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts DESC, msg_partition DESC, msg_offset DESC) AS rn
+            FROM decoded WHERE type = 'post' AND id IS NOT NULL) WHERE rn = 1)
+        WHERE topic IS NOT NULL GROUP BY topic
+    """,
+    "message_rejects": _DECODED + """
+        SELECT f.msg_partition, f.msg_offset, f.ts, f.value FROM feed_messages f
+        ANTI JOIN decoded d ON d.msg_partition = f.msg_partition AND d.msg_offset = f.msg_offset
+    """,
+    "posts_by_topic": _DECODED + """
+        SELECT msg_partition, msg_offset, id, coalesce(n_comments, 0) AS n_comments,
+               CAST(len(list_filter(topics, lambda t: t = 'matchday')) AS INTEGER) AS times
+        FROM decoded WHERE list_contains(topics, 'matchday')
+    """,
+    "duplicate_messages": _DECODED + """
+        SELECT id, count(*) AS copies, min(ts) AS first_ts, max(ts) AS last_ts,
+               CAST(max(coalesce(n_comments, 0)) AS INTEGER) AS max_comments
+        FROM decoded WHERE type = 'post' AND id IS NOT NULL GROUP BY id HAVING count(*) >= 2
+    """,
+    "postings_by_source": _DECODED + """
+        SELECT src, CAST(ts AS DATE) AS day, count(*) AS messages,
+               CAST(sum(CASE WHEN type = 'post' THEN 1 ELSE 0 END) AS BIGINT) AS posts,
+               CAST(sum(1 + coalesce(n_comments, 0)) AS BIGINT) AS texts
+        FROM decoded GROUP BY ALL
+    """,
+    "message_texts_by_type": _DECODED + """
+        SELECT type, count(*) AS messages, CAST(coalesce(sum(length(body)), 0) AS BIGINT) AS chars,
+               CAST(sum(CASE WHEN body IS NULL OR body = '' THEN 1 ELSE 0 END) AS BIGINT) AS empty_bodies
+        FROM decoded GROUP BY type
+    """,
     "comments_per_post": """
         SELECT link_id,
                count(DISTINCT name) AS comments,
