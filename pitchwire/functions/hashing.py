@@ -22,24 +22,3 @@ def string_hash(token: Column) -> Column:
 
 def bucket(token: Column, width: int = DEFAULT_WIDTH) -> Column:
     return F.pmod(string_hash(token), F.lit(width))
-
-
-def run_counts(sorted_values: Column, name: str, dtype: str) -> Column:
-    """Array of ``struct(name, n)`` from an already sorted array column: one
-    entry per run of equal values with its length. Pass a materialised column
-    (not an expression), so each element is read in O(1)."""
-    s = sorted_values
-    n = F.size(s)
-    starts = F.filter(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: (i == 1) | (F.element_at(s, i) != F.element_at(s, i - 1)),
-    )
-    return F.when(n == 0, F.array().cast(f"array<struct<{name}:{dtype},n:bigint>>")).otherwise(
-        F.transform(
-            starts,
-            lambda st, j: F.struct(
-                F.element_at(s, st).cast(dtype).alias(name),
-                (F.coalesce(F.try_element_at(starts, j + 2), n + 1) - st).cast("bigint").alias("n"),
-            ),
-        )
-    )

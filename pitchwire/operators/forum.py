@@ -97,13 +97,79 @@ FROM nodes
 """
 
 
-def comment_tree(threads: DataFrame) -> DataFrame:
+def _reply_walker():
+    """The per-partition tree walker, built as a closure so that tasks receive
+    it by value and need no installed copy of this package."""
+
+    def walk(batches):
+        """Per payload, the pre-order nodes of its reply tree: ``(path, name,
+        body, has_body)``. Iterative, so any depth is fine; each payload is
+        parsed once, so the work is linear in its size."""
+        import json
+
+        import pandas as pd
+
+        def children(listing):
+            if isinstance(listing, dict):
+                kids = (listing.get("data") or {}).get("children") if isinstance(listing.get("data"), dict) else None
+                if isinstance(kids, list):
+                    return kids
+            return []
+
+        for pdf in batches:
+            out = {"fetch_id": [], "link_id": [], "path": [], "name": [], "body": [], "has_body": []}
+            for fetch_id, link_id, payload in zip(pdf["fetch_id"], pdf["link_id"], pdf["payload"]):
+                try:
+                    doc = json.loads(payload)
+                except (TypeError, ValueError):
+                    continue
+                if not isinstance(doc, list):
+                    continue
+                roots = children(doc[1]) if len(doc) > 1 else []
+                stack = [((i,), node) for i, node in reversed(list(enumerate(roots)))]
+                while stack:
+                    path, node = stack.pop()
+                    data = node.get("data") if isinstance(node, dict) else None
+                    if not isinstance(data, dict):
+                        continue
+                    body = data.get("body")
+                    out["fetch_id"].append(fetch_id)
+                    out["link_id"].append(link_id)
+                    out["path"].append(list(path))
+                    out["name"].append(data.get("name") if isinstance(data.get("name"), str) else None)
+                    out["body"].append(body if isinstance(body, str) or body is None else json.dumps(body))
+                    out["has_body"].append("body" in data)
+                    kids = children(data.get("replies"))
+                    stack.extend(((*path, i), kid) for i, kid in reversed(list(enumerate(kids))))
+            if out["fetch_id"]:
+                yield pd.DataFrame(out)
+
+    return walk
+
+
+_NODE_SCHEMA = "fetch_id bigint, link_id string, path array<int>, name string, body string, has_body boolean"
+
+
+def reply_nodes(threads: DataFrame) -> DataFrame:
+    """Every node of every valid reply tree with its position path. Spark
+    spreads the payloads over tasks; each is walked once in Python."""
+    valid = payloads.with_thread(threads).where("valid").select("fetch_id", "link_id", "payload")
+    return valid.mapInPandas(_reply_walker(), _NODE_SCHEMA)
+
+
+def reply_nodes_recursive(threads: DataFrame) -> DataFrame:
+    """The same nodes from a recursive query over the variant payloads: one
+    Spark iteration per tree level (a cross-check of :func:`reply_nodes`)."""
+    spark = threads.sparkSession
+    valid = payloads.with_thread(threads).where("valid").select("fetch_id", "link_id", "v")
+    return spark.sql(_TREE_SQL, threads=valid)
+
+
+def comment_tree(threads: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Every reply tree flattened in pre-order at any depth. A node without a
     ``body`` field emits no row, but its replies are still visited. ``seq``
     numbers the emitted nodes of one fetch in path order."""
-    spark = threads.sparkSession
-    valid = payloads.with_thread(threads).where("valid").select("fetch_id", "link_id", "v")
-    nodes = spark.sql(_TREE_SQL, threads=valid).where("has_body")
+    nodes = (nodes if nodes is not None else reply_nodes(threads)).where("has_body")
     seq = F.row_number().over(Window.partitionBy("fetch_id").orderBy("path")) - 1
     return nodes.select(
         "fetch_id", "link_id", "path", F.size("path").cast("int").alias("depth"), seq.cast("int").alias("seq"),

@@ -88,20 +88,24 @@ def bucket_array(clean: Column, width: int = hashing.DEFAULT_WIDTH) -> Column:
 
 def hashed_tf(clean: DataFrame, keys: list[str] | None = None, width: int = hashing.DEFAULT_WIDTH) -> DataFrame:
     """One row per text and bucket holding at least one of its tokens, with the
-    token count ``tf``. Counting happens inside each row, so no shuffle."""
+    token count ``tf``. Partial aggregation counts a text's tokens before the
+    shuffle, so the shuffle carries about one row per output row."""
     keys = keys or TEXT_KEY
-    sorted_buckets = clean.select(*keys, F.array_sort(bucket_array(F.col("clean"), width)).alias("_s"))
-    counted = sorted_buckets.select(*keys, F.inline(hashing.run_counts(F.col("_s"), "bucket", "int")))
-    return counted.withColumnRenamed("n", "tf")
+    tokens = clean.select(*keys, F.explode(text.split_tokens(F.col("clean"))).alias("_t"))
+    buckets = tokens.select(*keys, hashing.bucket(F.col("_t"), width).alias("bucket"))
+    return buckets.groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def token_frequencies(clean: DataFrame) -> DataFrame:
     """``(token, n, texts)`` over all cleaned texts, empty tokens included.
-    Tokens are counted inside each text first, so the shuffle carries one row
-    per text and distinct token, and partial aggregation absorbs hot tokens."""
-    sorted_tokens = clean.select(F.array_sort(text.split_tokens(F.col("clean"))).alias("_s"))
-    per_text = sorted_tokens.select(F.inline(hashing.run_counts(F.col("_s"), "token", "string")))
-    return per_text.groupBy("token").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("texts"))
+    Tokens are first counted per text, then per token; partial aggregation
+    absorbs hot tokens before each shuffle."""
+    keys = [c for c in TEXT_KEY if c in clean.columns] or ["_row"]
+    source = clean if keys != ["_row"] else clean.withColumn("_row", F.monotonically_increasing_id())
+    per_text = source.select(*keys, F.explode(text.split_tokens(F.col("clean"))).alias("token")).groupBy(
+        *keys, "token"
+    ).agg(F.count(F.lit(1)).alias("k"))
+    return per_text.groupBy("token").agg(F.sum("k").cast("bigint").alias("n"), F.count(F.lit(1)).alias("texts"))
 
 
 def content_frequencies(clean: DataFrame, stop_words: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ def forum_ingest(spark: SparkSession, folder: str, work: str | None = None) -> D
     store.quarantine(payloads.thread_rejects(fetched).select(
         F.lit("forum_threads").alias("source"), F.col("fetch_id").alias("key"), "payload"))
 
-    listed = forum.listing_posts(pages)
+    listed = store.stage(forum.listing_posts(pages), "listed")
     heads = forum.thread_posts(fetched)
     from_feed = forum.feed_comments(comments_feed)
     tree = forum.comment_tree(fetched).select(
@@ -117,7 +117,9 @@ def forum_ingest(spark: SparkSession, folder: str, work: str | None = None) -> D
     tree_first = tree_only.groupBy("id").agg(
         F.max_by(F.struct("post_id", "body", "created_utc", "fetched_at"), F.struct("fetch_id", "seq")).alias("t")
     ).select("id", "t.*")
-    comments = from_feed.select("id", "post_id", "body", "created_utc", "fetched_at").unionByName(tree_first)
+    comments = store.stage(
+        from_feed.select("id", "post_id", "body", "created_utc", "fetched_at").unionByName(tree_first), "comments"
+    )
 
     listed_posts = listed.select("id", F.lit("forum").alias("src"), "title", "body", F.array("topic").alias("topics"))
     pointed = comments.select(F.col("post_id").alias("id")).distinct()

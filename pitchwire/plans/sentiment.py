@@ -128,11 +128,11 @@ def _sentiment_stream(spark: SparkSession, folder: str, model_path: str | None,
     weights, meta, rules_df = nb.load_model(spark, model_path)
     scorer = nb.Scorer(weights, meta["width"])
     rules = texts.rules_map(spark, rules_df)
-    source = replay.stage_replay(msg_plans.messages(spark, folder), f"{work}/replay", slices)
+    source = replay.stage_replay(msg_plans.messages(spark, folder), f"{work}/replay", slices, ordered=False)
     return jobs.run_sentiment_totals(spark, source, jobs.StreamRun(work), scorer, rules)
 
 
-def sentiment_totals(spark: SparkSession, folder: str, model_path: str | None = None, slices: int = 8,
+def sentiment_totals(spark: SparkSession, folder: str, model_path: str | None = None, slices: int = 4,
                      work: str | None = None) -> DataFrame:
     """Streamed running neg/pos counts of stream texts, scored with the model
     saved by training (trained first when no ``model_path`` is given)."""
@@ -141,7 +141,7 @@ def sentiment_totals(spark: SparkSession, folder: str, model_path: str | None =
 
 
 def signed_sentiment_totals(spark: SparkSession, folder: str, negative: list[str] | None = None,
-                            model_path: str | None = None, slices: int = 8, work: str | None = None) -> DataFrame:
+                            model_path: str | None = None, slices: int = 4, work: str | None = None) -> DataFrame:
     """Per-label running totals where the listed labels count negatively."""
     negative = negative if negative is not None else ["neg"]
     totals = sentiment_totals(spark, folder, model_path, slices, work)

@@ -105,6 +105,13 @@ class ArchiveStore:
     def _append(self, rows: DataFrame, path: str) -> None:
         rows.withColumn("run", F.lit(self.run)).write.mode("append").partitionBy("run").parquet(path)
 
+    def stage(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate result of this run once and read it back, so
+        later steps neither recompute it nor depend on its lineage."""
+        path = f"{self.work}/staging/run={self.run}/{name}"
+        rows.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
     def _append_new(self, rows: DataFrame, path: str, keys: list[str]) -> None:
         """Append the rows whose ``keys`` the folder does not hold yet."""
         try:

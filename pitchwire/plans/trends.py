@@ -14,11 +14,11 @@ from pitchwire.streaming import jobs, replay
 DEFAULT_SEEDS = [("worldfinal", 0), ("matchday", 0), ("nosuchtopic", 0)]
 
 
-def _staged(spark: SparkSession, folder: str, work: str, slices: int) -> str:
-    return replay.stage_replay(messages(spark, folder), f"{work}/replay", slices)
+def _staged(spark: SparkSession, folder: str, work: str, slices: int, ordered: bool = False) -> str:
+    return replay.stage_replay(messages(spark, folder), f"{work}/replay", slices, ordered)
 
 
-def trending_topics(spark: SparkSession, folder: str, slices: int = 8, work: str | None = None,
+def trending_topics(spark: SparkSession, folder: str, slices: int = 4, work: str | None = None,
                     trigger: dict | None = None) -> DataFrame:
     """Final snapshot of the streamed running topic counts."""
     work = work or work_folder(spark, "trending_topics")
@@ -26,7 +26,7 @@ def trending_topics(spark: SparkSession, folder: str, slices: int = 8, work: str
     return jobs.run_trending(spark, source, jobs.StreamRun(work), trigger)
 
 
-def trending_topics_resume(spark: SparkSession, folder: str, slices: int = 8, stop_batches: int = 3,
+def trending_topics_resume(spark: SparkSession, folder: str, slices: int = 4, stop_batches: int = 2,
                            work: str | None = None) -> DataFrame:
     """Trending totals of a stream stopped after ``stop_batches`` micro-batches
     and restarted from its checkpoint."""
@@ -66,7 +66,7 @@ def trending_topics_approx(spark: SparkSession, folder: str, k: int = 100, track
     return topics.approx_top_topics(decoded(spark, folder), k, tracked)
 
 
-def topic_heat(spark: SparkSession, folder: str, topic: str = "worldfinal", slices: int = 8,
+def topic_heat(spark: SparkSession, folder: str, topic: str = "worldfinal", slices: int = 4,
                work: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Streamed heat of one topic: postings per millisecond of stream time."""
     work = work or work_folder(spark, "topic_heat")
@@ -82,9 +82,9 @@ def topic_heat_series(spark: SparkSession, folder: str, topic: str = "worldfinal
     return rates.topic_heat_series(spark, messages(spark, folder), topic)
 
 
-def word_count(spark: SparkSession, folder: str, slices: int = 8, delay: str = "10 minutes",
+def word_count(spark: SparkSession, folder: str, slices: int = 4, delay: str = "10 minutes",
                work: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Streamed raw word counts per 2-second tick, state bounded by a watermark."""
     work = work or work_folder(spark, "word_count")
-    source = _staged(spark, folder, work, slices)
+    source = _staged(spark, folder, work, slices, ordered=True)
     return jobs.run_word_count(spark, source, jobs.StreamRun(work), delay, trigger)

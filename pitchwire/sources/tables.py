@@ -15,3 +15,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one captured table with its declared schema (column pruning and
     filter pushdown reach the Parquet scan)."""
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per line of a text file or folder as ``(line_no, line)``:
+    ``line_no`` increases in file order (it is not dense across files)."""
+    from pyspark.sql import functions as F
+
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))

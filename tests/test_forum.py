@@ -57,3 +57,13 @@ def test_feed_comments_latest_wins(spark):
         "cast(f as timestamp) AS fetched_at", "1L AS feed_page")
     got = {r["id"]: r["body"] for r in forum.feed_comments(df).collect()}
     assert got == {"forum_t1_a": "edited", "forum_t1_b": "zz"}
+
+
+def test_walker_equals_recursive_query(spark, sf01):
+    from pitchwire.plans import forum as plans
+
+    threads = plans.threads(spark, sf01)
+    walked = forum.comment_tree(threads)
+    recursive = forum.comment_tree(threads, forum.reply_nodes_recursive(threads))
+    assert rows(walked) == rows(recursive)
+    assert walked.count() > 0
