@@ -18,6 +18,10 @@ JOB_CONF = {
     # Update-mode sinks receive every change in the data batches themselves;
     # state of closed ticks is still evicted by the next data batch.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Streaming state (all-time topic totals, open ticks) lives in RocksDB, off
+    # the JVM heap, so it can grow with the number of keys.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -49,6 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
