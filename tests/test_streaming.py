@@ -43,3 +43,15 @@ def test_sentiment_totals_law(spark, sf01):
     totals = {r["sentiment"]: r["n"] for r in sentiment.sentiment_totals(spark, sf01, slices=3).collect()}
     assert set(totals) == {"neg", "pos"}
     assert totals["neg"] + totals["pos"] == messages.all_texts(spark, sf01).count()
+
+
+def test_streamed_totals_equal_batch_scores_with_same_model(spark, sf01, tmp_path):
+    from pitchwire.operators import sentiment as nb
+
+    path = str(tmp_path / "full_model")
+    nb.save_model(spark, sentiment.nb_fit(spark, sf01), path, messages.rule_table(spark, sf01))
+    streamed = {r["sentiment"]: r["n"] for r in sentiment.sentiment_totals(spark, sf01, model_path=path, slices=3).collect()}
+    batch = {r["sentiment"]: r["count"] for r in sentiment.score_texts(spark, sf01).groupBy("sentiment").count().collect()}
+    assert streamed == {"neg": batch.get("neg", 0), "pos": batch.get("pos", 0)}
+    signed = {r["sentiment"]: r["total"] for r in sentiment.signed_sentiment_totals(spark, sf01, model_path=path, slices=2).collect()}
+    assert signed == {"neg": -streamed["neg"], "pos": streamed["pos"]}
