@@ -103,8 +103,9 @@ def _reply_walker():
 
     def walk(batches):
         """Per payload, the pre-order nodes of its reply tree: ``(path, name,
-        body, has_body)``. Iterative, so any depth is fine; each payload is
-        parsed once, so the work is linear in its size."""
+        body, has_body, seq)``, ``seq`` numbering the nodes with a body. The
+        walk is iterative, so any depth is fine, and parses each payload once,
+        so the work is linear in its size."""
         import json
 
         import pandas as pd
@@ -117,7 +118,7 @@ def _reply_walker():
             return []
 
         for pdf in batches:
-            out = {"fetch_id": [], "link_id": [], "path": [], "name": [], "body": [], "has_body": []}
+            out = {"fetch_id": [], "link_id": [], "path": [], "name": [], "body": [], "has_body": [], "seq": []}
             for fetch_id, link_id, payload in zip(pdf["fetch_id"], pdf["link_id"], pdf["payload"]):
                 try:
                     doc = json.loads(payload)
@@ -127,6 +128,7 @@ def _reply_walker():
                     continue
                 roots = children(doc[1]) if len(doc) > 1 else []
                 stack = [((i,), node) for i, node in reversed(list(enumerate(roots)))]
+                emitted = 0
                 while stack:
                     path, node = stack.pop()
                     data = node.get("data") if isinstance(node, dict) else None
@@ -139,6 +141,8 @@ def _reply_walker():
                     out["name"].append(data.get("name") if isinstance(data.get("name"), str) else None)
                     out["body"].append(body if isinstance(body, str) or body is None else json.dumps(body))
                     out["has_body"].append("body" in data)
+                    out["seq"].append(emitted if "body" in data else None)
+                    emitted += "body" in data
                     kids = children(data.get("replies"))
                     stack.extend(((*path, i), kid) for i, kid in reversed(list(enumerate(kids))))
             if out["fetch_id"]:
@@ -147,7 +151,7 @@ def _reply_walker():
     return walk
 
 
-_NODE_SCHEMA = "fetch_id bigint, link_id string, path array<int>, name string, body string, has_body boolean"
+_NODE_SCHEMA = "fetch_id bigint, link_id string, path array<int>, name string, body string, has_body boolean, seq int"
 
 
 def reply_nodes(threads: DataFrame) -> DataFrame:
@@ -162,17 +166,19 @@ def reply_nodes_recursive(threads: DataFrame) -> DataFrame:
     Spark iteration per tree level (a cross-check of :func:`reply_nodes`)."""
     spark = threads.sparkSession
     valid = payloads.with_thread(threads).where("valid").select("fetch_id", "link_id", "v")
-    return spark.sql(_TREE_SQL, threads=valid)
+    nodes = spark.sql(_TREE_SQL, threads=valid)
+    order = Window.partitionBy("fetch_id", "has_body").orderBy("path")
+    return nodes.withColumn("seq", F.when(F.col("has_body"), F.row_number().over(order) - 1).cast("int"))
 
 
 def comment_tree(threads: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Every reply tree flattened in pre-order at any depth. A node without a
     ``body`` field emits no row, but its replies are still visited. ``seq``
-    numbers the emitted nodes of one fetch in path order."""
+    numbers the emitted nodes of one fetch in path order (pre-order), as the
+    walk emits them, so no window or shuffle is needed."""
     nodes = (nodes if nodes is not None else reply_nodes(threads)).where("has_body")
-    seq = F.row_number().over(Window.partitionBy("fetch_id").orderBy("path")) - 1
     return nodes.select(
-        "fetch_id", "link_id", "path", F.size("path").cast("int").alias("depth"), seq.cast("int").alias("seq"),
+        "fetch_id", "link_id", "path", F.size("path").cast("int").alias("depth"), "seq",
         namespace_id("forum", F.col("name")).alias("id"), "body",
     )
 
