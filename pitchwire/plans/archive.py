@@ -12,10 +12,12 @@ from pitchwire.sources.tables import read_table
 
 
 def stored(spark: SparkSession, folder: str) -> DataFrame:
+    """The captured post archive, one document per post id."""
     return read_table(spark, folder, "post_archive")
 
 
 def all_posts(spark: SparkSession, folder: str, also_comments: bool = False) -> DataFrame:
+    """Full scan of the archive; comments as stored, or [] unless asked for."""
     posts = archive.with_comments(stored(spark, folder), also_comments)
     return posts.select("id", "src", "title", "body", "topics", "type", "comments")
 
@@ -41,14 +43,17 @@ def posts_by_ids(spark: SparkSession, folder: str, ids: list[str] | None = None)
 
 
 def posts_by_sources(spark: SparkSession, folder: str, srcs: list[str] | None = ("forum",)) -> DataFrame:
+    """Archived posts whose source is listed; a null or empty list selects every post."""
     return archive.posts_by_sources(stored(spark, folder), list(srcs) if srcs else srcs).select("id", "src")
 
 
 def uncommented_posts(spark: SparkSession, folder: str, srcs: list[str] | None = ("microblog",)) -> DataFrame:
+    """Archived posts of the listed sources whose comment list is empty."""
     return archive.uncommented(stored(spark, folder), list(srcs) if srcs else srcs)
 
 
 def archive_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """The embedded comments flattened to one row per list element, with its position."""
     return archive.flatten_comments(stored(spark, folder))
 
 
@@ -73,14 +78,17 @@ def comments_by_ids(spark: SparkSession, folder: str, ids: list[str] | None = No
 
 
 def post_comment_text(spark: SparkSession, folder: str, separator: str = " ") -> DataFrame:
+    """All non-null comment bodies of each commented post joined in stored order."""
     return archive.comment_text(stored(spark, folder), separator)
 
 
 def current_cursors(spark: SparkSession, folder: str) -> DataFrame:
+    """The current cursor of each source from the append-only cursor log."""
     return cursors.current(read_table(spark, folder, "ingest_cursors"))
 
 
 def cursor_by_source(spark: SparkSession, folder: str, src: str = "forum") -> DataFrame:
+    """The current cursor of one source, flattened; no row for an unknown source."""
     return cursors.flat(current_cursors(spark, folder).where(F.col("src") == F.lit(src)))
 
 
@@ -135,6 +143,7 @@ def new_comments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def id_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Comment ids fetched from the feed minus every stored comment id, as a set."""
     fetched = read_table(spark, folder, "forum_comments").select(F.concat(F.lit("forum_"), "name").alias("id"))
     kept = archive.flatten_comments(stored(spark, folder)).select("id")
     return fetched.subtract(kept)

@@ -15,51 +15,63 @@ from pitchwire.sources.tables import read_table
 
 
 def listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Captured listing pages."""
     return read_table(spark, folder, "forum_listings")
 
 
 def threads(spark: SparkSession, folder: str) -> DataFrame:
+    """Captured thread payloads."""
     return read_table(spark, folder, "forum_threads")
 
 
 def feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Captured comment-feed entries, one per comment seen in a poll."""
     return read_table(spark, folder, "forum_comments")
 
 
 def listing_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts of the listing pages, one per id, the latest capture winning."""
     return forum.listing_posts(listings(spark, folder))
 
 
 def listing_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing pages whose payload is not valid JSON."""
     return payloads.listing_rejects(listings(spark, folder))
 
 
 def listing_cursor(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the listing backfill has reached per forum: last after token, pages, posts."""
     return forum.listing_cursor(listings(spark, folder))
 
 
 def path_equals(spark: SparkSession, folder: str, path: str = "subreddit", value: str = "keepers") -> DataFrame:
+    """Listing children whose value at a dotted path inside their data equals a string."""
     return forum.path_equals(listings(spark, folder), path, value)
 
 
 def thread_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """The post at the head of each captured thread, the latest fetch winning."""
     return forum.thread_posts(threads(spark, folder))
 
 
 def comment_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Every captured reply tree flattened to comments in pre-order, at any depth."""
     return forum.comment_tree(threads(spark, folder))
 
 
 def thread_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, depth and root count of every captured reply tree."""
     t = threads(spark, folder)
     return forum.thread_shape(t, forum.comment_tree(t))
 
 
 def feed_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct feed comments with their parent post, the latest capture winning."""
     return forum.feed_comments(feed(spark, folder))
 
 
 def comments_per_post(spark: SparkSession, folder: str) -> DataFrame:
+    """Comment activity per post: distinct comments, captures, time span, deletions."""
     return forum.comments_per_post(feed(spark, folder))
 
 
@@ -73,6 +85,7 @@ def nest_comments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_parents(spark: SparkSession, folder: str) -> DataFrame:
+    """For each post that feed comments point to: archive, listing, thread or missing."""
     return forum.resolve_parents(
         feed_comments(spark, folder), stored(spark, folder).select("id"),
         listing_posts(spark, folder).select("id"), thread_posts(spark, folder).select("id"),
@@ -80,6 +93,7 @@ def resolve_parents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed comments whose post is found nowhere."""
     missing = resolve_parents(spark, folder).where(F.col("resolution") == "missing").select("post_id")
     return feed_comments(spark, folder).join(missing, "post_id", "left_semi").select(
         "id", "post_id", "body", "created_utc", "fetched_at"

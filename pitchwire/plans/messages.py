@@ -16,10 +16,12 @@ RECORD_FIELDS = ("id", "src", "title", "body", "type")
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw message stream as a batch table."""
     return read_table(spark, folder, "feed_messages")
 
 
 def decoded(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that decode, as typed post records."""
     return decoded_messages(messages(spark, folder))
 
 
@@ -50,6 +52,7 @@ def text_by_post(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def posts_by_topic(spark: SparkSession, folder: str, topic: str = "matchday") -> DataFrame:
+    """Decoded messages carrying a topic, with their comment count and how often it is listed."""
     rows = decoded(spark, folder).where(F.array_contains("topics", F.lit(topic)))
     return rows.select(
         "msg_partition", "msg_offset", "id",
@@ -59,28 +62,34 @@ def posts_by_topic(spark: SparkSession, folder: str, topic: str = "matchday") ->
 
 
 def duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Post ids published more than once, with copies, time span and largest comment list."""
     return topics.duplicate_posts(decoded(spark, folder))
 
 
 def postings_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages, posts and texts per source and UTC day."""
     return rates.postings_by_source(decoded(spark, folder))
 
 
 def message_texts_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded messages per type with their body volume in characters and empty bodies."""
     return rates.texts_by_type(decoded(spark, folder))
 
 
 # --- rules and word lists ---------------------------------------------------
 
 def rule_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The slang dictionary used for cleaning, one replacement per raw token."""
     return wordlists.rule_table(read_table(spark, folder, "slang_rules"))
 
 
 def rule_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule lines that are not rules."""
     return wordlists.rule_rejects(read_table(spark, folder, "slang_rules"))
 
 
 def stop_word_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct words of the stop-word list."""
     return wordlists.word_list(read_table(spark, folder, "stop_words"))
 
 
@@ -92,22 +101,27 @@ def all_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stream text cleaned with the rule dictionary, as the classifier sees it."""
     return texts.clean_texts(all_texts(spark, folder), rule_table(spark, folder))
 
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of every cleaned stream text with their positions."""
     return texts.tokens(normalize_text(spark, folder))
 
 
 def hashed_tf(spark: SparkSession, folder: str, width: int = 1000) -> DataFrame:
+    """Term-frequency vectors of cleaned stream texts in hash buckets."""
     return texts.hashed_tf(normalize_text(spark, folder), width=width)
 
 
 def cleaned_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency of every cleaned token, and how many texts contain it."""
     return texts.token_frequencies(normalize_text(spark, folder))
 
 
 def content_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned token frequencies without empty tokens and stop words."""
     return texts.content_frequencies(normalize_text(spark, folder), stop_word_list(spark, folder))
 
 

@@ -16,18 +16,22 @@ from pitchwire.streaming import jobs, replay
 
 
 def labeled_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw labelled training lines."""
     return read_table(spark, folder, "labeled_lines")
 
 
 def parse_labeled(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid labelled lines as (line_no, label, text), text uncleaned."""
     return labeled.parse_labeled(labeled_lines(spark, folder))
 
 
 def labeled_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled lines that cannot be read, with the reason."""
     return labeled.labeled_rejects(labeled_lines(spark, folder))
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Reproducible 60/40 assignment of every valid line to train or test."""
     return nb.assign_split(parse_labeled(spark, folder).select("line_no")).select("line_no", "in_train")
 
 
@@ -36,6 +40,7 @@ def _clean_lines(spark: SparkSession, folder: str, rules: DataFrame | None) -> D
 
 
 def labeled_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashed term frequencies of every valid cleaned line, with its label."""
     clean = _clean_lines(spark, folder, msg_plans.rule_table(spark, folder))
     return nb.labeled_features(clean)
 
@@ -67,10 +72,12 @@ def _predict_test(clean: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out line counts per actual and predicted label."""
     return nb.confusion(prediction_pairs(spark, folder))
 
 
 def f1_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """F1 of each actual label on the held-out lines."""
     return nb.f1_by_label(confusion_matrix(spark, folder))
 
 

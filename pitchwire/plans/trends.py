@@ -41,28 +41,34 @@ def trending_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trending_top_ten(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ten most mentioned topics, ties by topic, ranked 1 to 10."""
     return topics.ranked(trending_counts(spark, folder), k)
 
 
 def topic_counts_per_tick(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic mentions per 2-second tick of message time."""
     per_tick = topics.counts_per_tick(decoded(spark, folder))
     return per_tick.select(tick_start_of(F.col("tick")).alias("tick_start"), "topic", "n")
 
 
 def running_topic_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each topic's cumulative mentions after every tick in which it occurs."""
     return topics.running_totals(decoded(spark, folder))
 
 
 def seeded_topic_totals(spark: SparkSession, folder: str, seeds: list[tuple[str, int]] | None = None) -> DataFrame:
+    """Topic totals that start from given values; seeded topics appear even at 0."""
     seeds_df = topics.seeds_frame(spark, seeds if seeds is not None else DEFAULT_SEEDS)
     return topics.seeded_totals(trending_counts(spark, folder), seeds_df)
 
 
 def trending_topics_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic counts with each post id counted once, by its latest published version."""
     return topics.distinct_post_topic_counts(decoded(spark, folder))
 
 
 def trending_topics_approx(spark: SparkSession, folder: str, k: int = 100, tracked: int = 10_000) -> DataFrame:
+    """Top topics with approximate counts from a bounded-memory sketch."""
     return topics.approx_top_topics(decoded(spark, folder), k, tracked)
 
 
@@ -75,10 +81,12 @@ def topic_heat(spark: SparkSession, folder: str, topic: str = "worldfinal", slic
 
 
 def topic_heat_batch(spark: SparkSession, folder: str, topic: str = "worldfinal") -> DataFrame:
+    """Heat of one topic as one batch aggregate."""
     return rates.topic_heat(messages(spark, folder), topic)
 
 
 def topic_heat_series(spark: SparkSession, folder: str, topic: str = "worldfinal") -> DataFrame:
+    """Cumulative heat of one topic after every tick, idle ticks included."""
     return rates.topic_heat_series(spark, messages(spark, folder), topic)
 
 
