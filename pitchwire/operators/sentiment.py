@@ -21,7 +21,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchwire.functions import hashing
+from pitchwire.functions import hashing, text
 from pitchwire.operators import texts
 
 SEED = 11
@@ -53,13 +53,29 @@ def labeled_features(clean: DataFrame, width: int = hashing.DEFAULT_WIDTH) -> Da
     return texts.hashed_tf(clean, keys=["line_no", "label"], width=width)
 
 
-def fit(features: DataFrame, lines: DataFrame, width: int = hashing.DEFAULT_WIDTH, smoothing: float = SMOOTHING) -> DataFrame:
+def bucket_counts(clean: DataFrame, width: int = hashing.DEFAULT_WIDTH) -> DataFrame:
+    """``(label, bucket, count)``: tokens per label and bucket, straight from
+    the cleaned lines. Partial aggregation leaves at most labels x width rows
+    per task, so the shuffle stays small however many lines there are."""
+    tokens = clean.select("label", F.explode(text.split_tokens(F.col("clean"))).alias("_t"))
+    return tokens.groupBy("label", hashing.bucket(F.col("_t"), width).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("count")
+    )
+
+
+def fit(clean: DataFrame, width: int = hashing.DEFAULT_WIDTH, smoothing: float = SMOOTHING) -> DataFrame:
     """Model table ``(label, bucket, prior, weight)`` for every label and every
-    bucket 0..width-1, unseen buckets included. ``lines`` holds one row per
+    bucket 0..width-1, unseen buckets included, from cleaned training lines
+    ``(line_no, label, clean)``."""
+    return fit_counts(bucket_counts(clean, width), clean.select("line_no", "label"), width, smoothing)
+
+
+def fit_counts(counts: DataFrame, lines: DataFrame, width: int = hashing.DEFAULT_WIDTH,
+               smoothing: float = SMOOTHING) -> DataFrame:
+    """The model from token counts per ``(label, bucket)`` and one row per
     training line with its label."""
     lam = F.lit(smoothing)
     class_rows = lines.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
-    counts = features.groupBy("label", "bucket").agg(F.sum("tf").alias("count"))
     tokens = counts.groupBy("label").agg(F.sum("count").alias("tokens"))
     every = Window.partitionBy()
     classes = class_rows.join(tokens, "label", "left").select(

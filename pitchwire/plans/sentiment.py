@@ -45,10 +45,15 @@ def labeled_features(spark: SparkSession, folder: str) -> DataFrame:
     return nb.labeled_features(clean)
 
 
-def nb_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Model tables fitted on every valid labelled line."""
-    clean = _clean_lines(spark, folder, msg_plans.rule_table(spark, folder))
-    return nb.fit(nb.labeled_features(clean), clean.select("line_no", "label"))
+def nb_fit(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Model tables fitted on every valid labelled line, saved with the hash
+    kind, width and rules (below ``model_path``, or a fresh work folder) and
+    returned as read back from the saved model."""
+    rules = msg_plans.rule_table(spark, folder)
+    model_path = model_path or work_folder(spark, "nb_fit")
+    nb.save_model(spark, nb.fit(_clean_lines(spark, folder, rules)), model_path, rules)
+    weights, _meta, _rules = nb.load_model(spark, model_path)
+    return weights
 
 
 def _split_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,8 +66,7 @@ def prediction_pairs(spark: SparkSession, folder: str) -> DataFrame:
     the training side of the split."""
     clean = _split_clean(spark, folder).persist()
     train = clean.where("in_train")
-    model = nb.fit(nb.labeled_features(train), train.select("line_no", "label"))
-    return _predict_test(clean, model)
+    return _predict_test(clean, nb.fit(train))
 
 
 def _predict_test(clean: DataFrame, model: DataFrame) -> DataFrame:
@@ -90,7 +94,7 @@ def train_sentiment(spark: SparkSession, folder: str, model_path: str | None = N
     labeled.labeled_rejects(labeled_lines(spark, folder)).write.mode("errorifexists").parquet(f"{model_path}/rejects")
     clean = nb.assign_split(texts.clean_texts(parse_labeled(spark, folder), rules, keys=["line_no", "label"])).persist()
     train = clean.where("in_train")
-    model = nb.fit(nb.labeled_features(train), train.select("line_no", "label"))
+    model = nb.fit(train)
     nb.save_model(spark, model, model_path, rules, split=clean.select("line_no", "in_train"))
     weights, _meta, _rules = nb.load_model(spark, model_path)
     f1 = nb.f1_by_label(nb.confusion(_predict_test(clean, weights)))

@@ -9,7 +9,7 @@ from pitchwire.plans import sentiment as plans
 def _tiny(spark):
     lines = spark.createDataFrame([(1, 1.0, "great goal"), (2, 1.0, "great happy"), (3, 0.0, "bad bad goal")],
                                   "line_no long, label double, clean string")
-    return nb.fit(nb.labeled_features(lines), lines.select("line_no", "label"))
+    return nb.fit(lines)
 
 
 def test_tiny_model_scores(spark):
@@ -42,7 +42,7 @@ def test_matches_spark_ml(spark, sf01):
     clean = plans._split_clean(spark, sf01)
     feats = nb.labeled_features(clean)
     train_lines = clean.where("in_train")
-    model = nb.fit(nb.labeled_features(train_lines), train_lines.select("line_no", "label"))
+    model = nb.fit(train_lines)
     ours = {r["line_no"]: r["prediction"] for r in plans._predict_test(clean, model).collect()}
 
     split = {r["line_no"]: r["in_train"] for r in clean.select("line_no", "in_train").collect()}
@@ -76,6 +76,16 @@ def test_f1_agrees_with_confusion(spark, sf01):
         assert 0.0 <= f1[c] <= 1.0
 
 
+def test_fit_from_features_equals_fit_from_lines(spark, sf01):
+    clean = plans._split_clean(spark, sf01)
+    feats = nb.labeled_features(clean)
+    counts = feats.groupBy("label", "bucket").agg(F.sum("tf").alias("count"))
+    a = {(r["label"], r["bucket"]): (round(r["prior"], 12), round(r["weight"], 12)) for r in nb.fit(clean).collect()}
+    b = {(r["label"], r["bucket"]): (round(r["prior"], 12), round(r["weight"], 12))
+         for r in nb.fit_counts(counts, clean.select("line_no", "label")).collect()}
+    assert a == b and len(a) == 2000
+
+
 def test_split_is_stable_and_near_share(spark, sf01):
     a = {r["line_no"]: r["in_train"] for r in plans.train_test_split(spark, sf01).collect()}
     b = {r["line_no"]: r["in_train"] for r in plans.train_test_split(spark, sf01).repartition(3).collect()}
