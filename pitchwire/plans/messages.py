@@ -27,7 +27,9 @@ def decoded(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every message that decodes, as a typed post record."""
-    return decoded(spark, folder)
+    return decoded(spark, folder).select(
+        "msg_partition", "msg_offset", "ts", "id", "src", "title", "body", "type", "topics", "comments"
+    )
 
 
 def message_rejects(spark: SparkSession, folder: str) -> DataFrame:
