@@ -203,9 +203,11 @@ def thread_shape(threads: DataFrame, tree: DataFrame) -> DataFrame:
 def feed_comments(feed: DataFrame) -> DataFrame:
     """One row per distinct comment name: the copy with the latest fetch wins
     (an edited body replaces the old one); among copies of that fetch the
-    greatest body wins, null lowest."""
+    greatest body wins, null lowest (then the latest creation time and the
+    greatest post id, so the pick is deterministic)."""
     copy = F.struct("body", "created_utc", "fetched_at", "link_id")
-    latest = feed.groupBy("name").agg(F.max_by(copy, F.struct("fetched_at", "body")).alias("c"))
+    order = F.struct("fetched_at", "body", "created_utc", "link_id")
+    latest = feed.groupBy("name").agg(F.max_by(copy, order).alias("c"))
     return latest.select(
         namespace_id("forum", F.col("name")).alias("id"),
         namespace_id("forum", F.col("c.link_id")).alias("post_id"),

@@ -3,11 +3,12 @@ over the captured tables registered as views under their table names. The
 tests run each statement and compare it with the Spark job."""
 
 # Latest capture per status id: latest fetch, then higher repost count
-# (null lowest), then via ascending.
+# (null lowest), then via ascending; remaining ties to a known language, the
+# smallest language, text and handle.
 _LATEST_STATUSES = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY status_id
-      ORDER BY fetched_at DESC, retweet_count DESC NULLS LAST, via ASC) AS rn
+      ORDER BY fetched_at DESC, retweet_count DESC NULLS LAST, via ASC, lang ASC NULLS LAST, text, user_handle) AS rn
   FROM statuses) WHERE rn = 1
 """
 
@@ -111,7 +112,8 @@ ORACLE_SQL: dict[str, str] = {
     """,
     "feed_comments": """
         SELECT 'forum_' || name AS id, 'forum_' || link_id AS post_id, body, created_utc, fetched_at FROM (
-          SELECT *, row_number() OVER (PARTITION BY name ORDER BY fetched_at DESC, body DESC NULLS LAST) AS rn
+          SELECT *, row_number() OVER (PARTITION BY name
+              ORDER BY fetched_at DESC, body DESC NULLS LAST, created_utc DESC NULLS LAST, link_id DESC) AS rn
           FROM forum_comments) WHERE rn = 1
     """,
     "latest_statuses": f"SELECT status_id, user_handle, created_at, text, lang, retweet_count, hashtags, via, fetched_at FROM ({_LATEST_STATUSES})",
