@@ -64,9 +64,8 @@ def _split_clean(spark: SparkSession, folder: str) -> DataFrame:
 def prediction_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out lines with actual label and the prediction of a model fitted on
     the training side of the split."""
-    clean = _split_clean(spark, folder).persist()
-    train = clean.where("in_train")
-    return _predict_test(clean, nb.fit(train))
+    clean = _split_clean(spark, folder)
+    return _predict_test(clean, nb.fit(clean.where("in_train")))
 
 
 def _predict_test(clean: DataFrame, model: DataFrame) -> DataFrame:
@@ -92,13 +91,15 @@ def train_sentiment(spark: SparkSession, folder: str, model_path: str | None = N
     model_path = model_path or work_folder(spark, "sentiment_model")
     rules = msg_plans.rule_table(spark, folder)
     labeled.labeled_rejects(labeled_lines(spark, folder)).write.mode("errorifexists").parquet(f"{model_path}/rejects")
-    clean = nb.assign_split(texts.clean_texts(parse_labeled(spark, folder), rules, keys=["line_no", "label"])).persist()
-    train = clean.where("in_train")
-    model = nb.fit(train)
+    # the cleaned, split lines are written once beside the model: fit and
+    # evaluation read them back instead of recomputing or caching them
+    cleaned = nb.assign_split(texts.clean_texts(parse_labeled(spark, folder), rules, keys=["line_no", "label"]))
+    cleaned.write.mode("errorifexists").parquet(f"{model_path}/lines")
+    clean = spark.read.parquet(f"{model_path}/lines")
+    model = nb.fit(clean.where("in_train"))
     nb.save_model(spark, model, model_path, rules, split=clean.select("line_no", "in_train"))
     weights, _meta, _rules = nb.load_model(spark, model_path)
-    f1 = nb.f1_by_label(nb.confusion(_predict_test(clean, weights)))
-    return f1
+    return nb.f1_by_label(nb.confusion(_predict_test(clean, weights)))
 
 
 def _scorer_and_rules(spark: SparkSession, folder: str, model_path: str | None):
