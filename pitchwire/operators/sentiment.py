@@ -111,7 +111,8 @@ class Scorer:
             self.labels = sorted(r["label"] for r in model.select("label").distinct().collect())
 
     def _score(self, buckets: Column, label: float) -> Column:
-        w = F.array(*[F.lit(float(x)) for x in self.weights[label]])
+        # one constant array (folded at planning), not width literal nodes
+        w = F.from_json(F.lit(json.dumps([float(x) for x in self.weights[label]])), "array<double>")
         return F.aggregate(buckets, F.lit(float(self.priors[label])), lambda acc, b: acc + F.element_at(w, b + 1))
 
     @staticmethod
