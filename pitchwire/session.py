@@ -22,6 +22,8 @@ JOB_CONF = {
     # the JVM heap, so it can grow with the number of keys.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # checkpoint state changes per batch instead of whole snapshots
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
