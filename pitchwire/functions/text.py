@@ -19,13 +19,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters removed at both ends: everything up to and including the space.
-_EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
-# The ASCII punctuation class of java.util.regex: !"#$%&'()*+,-./:;<=>?@[\]^_`{|}~
-_ASCII_PUNCT = r"\p{Punct}"
+EDGE_CHARACTERS = "".join(chr(c) for c in range(0x21))  # U+0000 to U+0020
+# The 32 ASCII punctuation characters deleted from cleaned text, as the
+# java.util.regex class: !"#$%&'()*+,-./:;<=>?@[\]^_`{|}~
+ASCII_PUNCTUATION = r"\p{Punct}"
 
 
 def squeeze_spaces(text: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(text, _EDGE_CONTROL, ""), " {2,}", " ")
+    """Remove characters up to U+0020 at both ends; collapse runs of spaces."""
+    return F.regexp_replace(F.btrim(text, F.lit(EDGE_CHARACTERS)), " {2,}", " ")
 
 
 def translate_slang(text: Column, rules: Column | None) -> Column:
@@ -39,10 +41,12 @@ def translate_slang(text: Column, rules: Column | None) -> Column:
 
 
 def strip_punctuation(text: Column) -> Column:
-    return F.regexp_replace(text, _ASCII_PUNCT, "")
+    """Delete ASCII punctuation; marks of other scripts stay."""
+    return F.regexp_replace(text, ASCII_PUNCTUATION, "")
 
 
 def lower_rtrim(text: Column) -> Column:
+    """Lower-case and drop trailing spaces."""
     return F.lower(F.rtrim(text))
 
 

@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchwire.functions.text import _EDGE_CONTROL
+from pitchwire.functions.text import EDGE_CHARACTERS
 
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def with_label_parts(lines: DataFrame) -> DataFrame:
     pieces = F.split(F.col("line"), ",", -1)
-    label_text = F.regexp_replace(F.try_element_at(pieces, F.lit(2)), _EDGE_CONTROL, "")
+    label_text = F.btrim(F.try_element_at(pieces, F.lit(2)), F.lit(EDGE_CHARACTERS))
     text = F.try_element_at(pieces, F.lit(3))
     reason = (
         F.when((F.size(pieces) < 3) | (text == ""), F.lit("fields"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchwire.functions.text import _EDGE_CONTROL
+from pitchwire.functions.text import EDGE_CHARACTERS
 
 
 def _rule_pieces(line: Column) -> Column:
@@ -44,5 +44,5 @@ def rule_rejects(lines: DataFrame) -> DataFrame:
 def word_list(lines: DataFrame) -> DataFrame:
     """Distinct words of a one-word-per-line file; edge control characters and
     spaces are removed, blank lines dropped, case kept."""
-    word = F.regexp_replace(F.col("line"), _EDGE_CONTROL, "")
+    word = F.btrim(F.col("line"), F.lit(EDGE_CHARACTERS))
     return lines.select(word.alias("word")).where(F.col("word") != "").distinct()
