@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchwire.functions.records import namespace_id
+from pitchwire.functions.records import list_len, namespace_id
 from pitchwire.sources import payloads
 
 DELETED = ["[deleted]", "[removed]"]
@@ -35,7 +35,7 @@ def listing_cursor(pages: DataFrame) -> DataFrame:
     return valid.groupBy("forum").agg(
         F.max_by(F.col("page.data.after"), F.struct("fetched_at", "page_id")).alias("after"),
         F.count(F.lit(1)).alias("pages"),
-        F.sum(F.coalesce(F.size("page.data.children"), F.lit(0))).cast("bigint").alias("posts"),
+        F.sum(list_len(F.col("page.data.children"))).cast("bigint").alias("posts"),
     )
 
 

@@ -46,8 +46,54 @@ WITH raw AS (
 
 _COUNTS = _DECODED + "SELECT topic, count(*) AS n FROM mentions WHERE topic IS NOT NULL GROUP BY topic"
 
+_LATEST_FEED = """
+SELECT 'forum_' || name AS id, 'forum_' || link_id AS post_id, body, created_utc, fetched_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY name
+      ORDER BY fetched_at DESC, body DESC NULLS LAST, created_utc DESC NULLS LAST, link_id DESC) AS rn
+  FROM forum_comments) WHERE rn = 1
+"""
+
+_STORED_COMMENT_IDS = "SELECT DISTINCT unnest(list_transform(comments, lambda c: c.id)) AS id FROM post_archive"
+
+# Listed post ids: children of the pages whose payload is valid JSON.
+_LISTED_IDS = """
+SELECT DISTINCT 'forum_' || name AS id FROM (
+  SELECT unnest(CAST(json_extract_string(payload, '$.data.children[*].data.name') AS VARCHAR[])) AS name
+  FROM forum_listings WHERE json_valid(payload)) WHERE name IS NOT NULL
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "trending_topics": _COUNTS,
+    "id_difference": f"""
+        SELECT DISTINCT 'forum_' || name AS id FROM forum_comments
+        EXCEPT SELECT id FROM ({_STORED_COMMENT_IDS})
+    """,
+    "new_comments": f"""
+        SELECT id, post_id FROM ({_LATEST_FEED}) f
+        WHERE id NOT IN (SELECT id FROM ({_STORED_COMMENT_IDS}) WHERE id IS NOT NULL)
+    """,
+    "comments_by_ids": f"""
+        SELECT id AS post_id, CAST(i - 1 AS INTEGER) AS position, comments[i].id AS id, comments[i].body AS body
+        FROM post_archive, range(1, len(comments) + 1) t(i)
+        WHERE comments[i].id IN (SELECT id FROM ({_LATEST_FEED}))
+    """,
+    "posts_by_ids": f"""
+        SELECT id, src, CAST(len(comments) AS BIGINT) AS n_comments FROM post_archive
+        WHERE id IN (SELECT id FROM ({_LISTED_IDS}))
+    """,
+    "new_posts": f"""
+        SELECT id, 'forum' AS src FROM ({_LISTED_IDS})
+        WHERE id NOT IN (SELECT id FROM post_archive)
+        UNION ALL
+        SELECT 'microblog_' || CAST(status_id AS VARCHAR) AS id, 'microblog' AS src FROM ({_LATEST_STATUSES})
+        WHERE lang = 'en' AND 'microblog_' || CAST(status_id AS VARCHAR) NOT IN (SELECT id FROM post_archive)
+    """,
+    "listing_cursor": """
+        SELECT forum, arg_max_null(json_extract_string(payload, '$.data.after'), (fetched_at, page_id)) AS after,
+               count(*) AS pages,
+               CAST(sum(coalesce(json_array_length(payload, '$.data.children'), 0)) AS BIGINT) AS posts
+        FROM forum_listings WHERE json_valid(payload) GROUP BY forum
+    """,
     "trending_top_ten": f"""
         SELECT CAST(row_number() OVER (ORDER BY n DESC, topic) AS INTEGER) AS rank, topic, n
         FROM ({_COUNTS}) ORDER BY n DESC, topic LIMIT 10
@@ -110,12 +156,7 @@ ORACLE_SQL: dict[str, str] = {
                count(DISTINCT CASE WHEN body IN ('[deleted]', '[removed]') THEN name END) AS deleted
         FROM forum_comments GROUP BY link_id
     """,
-    "feed_comments": """
-        SELECT 'forum_' || name AS id, 'forum_' || link_id AS post_id, body, created_utc, fetched_at FROM (
-          SELECT *, row_number() OVER (PARTITION BY name
-              ORDER BY fetched_at DESC, body DESC NULLS LAST, created_utc DESC NULLS LAST, link_id DESC) AS rn
-          FROM forum_comments) WHERE rn = 1
-    """,
+    "feed_comments": _LATEST_FEED,
     "latest_statuses": f"SELECT status_id, user_handle, created_at, text, lang, retweet_count, hashtags, via, fetched_at FROM ({_LATEST_STATUSES})",
     "language_filter": f"SELECT status_id, created_at, text FROM ({_LATEST_STATUSES}) WHERE lang = 'en'",
     "reposted_filter": f"SELECT status_id, retweet_count FROM ({_LATEST_STATUSES}) WHERE retweet_count > 0",
