@@ -11,6 +11,7 @@ from pitchwire.session import work_folder
 
 from conftest import rows
 
+# archive documents made up for the test
 POSTS = [
     ("post1", "reddit", [("comment1", "post1.comment1"), ("comment2", "post1.comment2")]),
     ("post2", "reddit", [("comment3", "post2.comment3"), ("comment4", "post2.comment4")]),

@@ -17,6 +17,7 @@ def _listing(*children):
 
 
 def test_reply_tree_preorder(spark):
+    # thread payloads made up for the test
     c = _node("c", "C")
     b = _node("b", "B", _listing(c))
     a = _node("a", "A", _listing(b))
@@ -46,6 +47,7 @@ def test_deep_chain(spark):
 
 
 def test_feed_comments_latest_wins(spark):
+    # feed entries made up for the test
     rows_in = [
         ("t1_a", "t3_p", "old", "2026-06-10 00:00:00", "2026-06-10 01:00:00"),
         ("t1_a", "t3_p", "edited", "2026-06-10 00:00:00", "2026-06-11 01:00:00"),

@@ -19,6 +19,7 @@ def _statuses(spark, data):
 
 
 def test_latest_capture_and_filters(spark):
+    # statuses made up for the test
     s = _statuses(spark, [
         (1, "old", "en", 1, ["Final", "final"], "search", "2026-06-10 00:00:00"),
         (1, "new", "en", 5, ["Final", "final"], "stream", "2026-06-11 00:00:00"),

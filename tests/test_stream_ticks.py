@@ -21,6 +21,7 @@ def _post(pid, body, topics, comments):
 
 @pytest.fixture(scope="module")
 def ticks(spark):
+    # stream messages made up for the test
     p1 = _post("p1", "great", ["a", "b"], ["bad", "goal"])
     rows = [
         (0, 0, 0.5, p1),
