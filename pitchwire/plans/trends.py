@@ -19,11 +19,12 @@ def _staged(spark: SparkSession, folder: str, work: str, slices: int, ordered: b
 
 
 def trending_topics(spark: SparkSession, folder: str, slices: int = 4, work: str | None = None,
-                    trigger: dict | None = None) -> DataFrame:
-    """Final snapshot of the streamed running topic counts."""
+                    trigger: dict | None = None, mode: str = "complete") -> DataFrame:
+    """Final snapshot of the streamed running topic counts (``mode="update"``
+    keeps only changed topics per batch)."""
     work = work or work_folder(spark, "trending_topics")
     source = _staged(spark, folder, work, slices)
-    return jobs.run_trending(spark, source, jobs.StreamRun(work), trigger)
+    return jobs.run_trending(spark, source, jobs.StreamRun(work), trigger, mode)
 
 
 def trending_topics_resume(spark: SparkSession, folder: str, slices: int = 4, stop_batches: int = 2,

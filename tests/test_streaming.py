@@ -11,6 +11,11 @@ def test_streamed_trending_equals_batch(spark, sf01):
     assert rows(streamed) == rows(trends.trending_counts(spark, sf01))
 
 
+def test_update_mode_trending_equals_batch(spark, sf01):
+    streamed = trends.trending_topics(spark, sf01, slices=3, mode="update")
+    assert rows(streamed) == rows(trends.trending_counts(spark, sf01))
+
+
 def test_resume_counts_each_message_once(spark, sf01):
     batch = rows(trends.trending_counts(spark, sf01))
     for stop in (1, 3):
