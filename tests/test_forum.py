@@ -69,3 +69,19 @@ def test_walker_equals_recursive_query(spark, sf01):
     recursive = forum.comment_tree(threads, forum.reply_nodes_recursive(threads))
     assert rows(walked) == rows(recursive)
     assert walked.count() > 0
+
+
+def test_path_equals_needs_a_json_string(spark):
+    # listing pages made up for the test
+    page = {"data": {"children": [
+        {"data": {"name": "t3_a", "subreddit": "keepers", "meta": {"flair": "x"}}},
+        {"data": {"name": "t3_b", "subreddit": None, "meta": {"flair": 5}}},
+        {"data": {"name": "t3_c", "meta": None}},
+        {"data": {"name": "t3_d", "subreddit": "Keepers", "meta": {"flair": "5"}}},
+    ]}}
+    df = spark.createDataFrame([(1, "f", json.dumps(page)), (2, "f", '{"data": {"chil')],
+                               "page_id long, forum string, payload string").selectExpr(
+        "page_id", "forum", "timestamp'2026-06-10 00:00:00' AS fetched_at", "payload")
+    assert rows(forum.path_equals(df, "subreddit", "keepers")) == [(1, 0, "t3_a")]
+    assert rows(forum.path_equals(df, "meta.flair", "5")) == [(1, 3, "t3_d")]
+    assert forum.path_equals(df, "meta.flair.deeper", "x").count() == 0
