@@ -77,3 +77,21 @@ def nest(posts: DataFrame, comments: DataFrame) -> DataFrame:
 
 def n_comments(archive: DataFrame) -> DataFrame:
     return archive.select("id", "src", "title", "body", "topics", list_len(F.col("comments")).cast("bigint").alias("n_comments"))
+
+
+def encode_posts(posts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(id, value)``: each post as one JSON message with exactly the post
+    fields, nulls written as null; title and body default to "" and type to
+    "post". Comments carry no parent link."""
+    comments = F.transform(
+        "comments", lambda c: F.struct(c["id"].alias("id"), c["body"].alias("body"), c["type"].alias("type"))
+    )
+    record = F.struct(
+        F.col("id"), F.col("src"),
+        F.coalesce("title", F.lit("")).alias("title"),
+        F.coalesce("body", F.lit("")).alias("body"),
+        comments.alias("comments"),
+        F.col("topics"),
+        F.coalesce("type", F.lit("post")).alias("type"),
+    )
+    return posts.select("id", *keep, F.to_json(record, {"ignoreNullFields": "false"}).alias("value"))

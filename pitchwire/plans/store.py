@@ -155,10 +155,9 @@ class ArchiveStore:
     def publish(self, changed_ids: DataFrame) -> DataFrame:
         """Publish each new or changed post once: one message per post and
         version (comment count), skipping versions already in the outbox."""
-        from pitchwire.plans.archive import encode_posts
-
         current = self.nested().join(changed_ids.select("id").distinct(), "id", "left_semi")
-        msgs = encode_posts(current).withColumn("version", F.size(F.from_json("value", "struct<comments:array<string>>")["comments"]).cast("bigint"))
+        versioned = current.withColumn("version", F.size("comments").cast("bigint"))
+        msgs = archive.encode_posts(versioned, keep=("version",))
         sent = self._read(self.outbox_dir, OUTBOX).select("id", "version")
         todo = msgs.join(sent, ["id", "version"], "left_anti")
         self._append(todo.select("id", "version", "value"), self.outbox_dir)
