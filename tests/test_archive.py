@@ -126,3 +126,28 @@ def test_orphans_resolve_nowhere(spark, sf01):
 
 def test_data_root_is_set():
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_ingest_side_outputs_written_once(spark, sf01):
+    from pitchwire.plans.store import ArchiveStore
+
+    work = work_folder(spark, "test_side_outputs")
+    forum_plans.forum_ingest(spark, sf01, work=work)
+    store = ArchiveStore(spark, sf01, work)
+    first = {name: spark.read.parquet(path).count()
+             for name, path in [("cursors", store.cursors_dir), ("outbox", store.outbox_dir),
+                                ("orphans", store.orphans_dir), ("quarantine", store.quarantine_dir)]}
+    forum_plans.forum_ingest(spark, sf01, work=work)
+    again = {name: spark.read.parquet(path).count()
+             for name, path in [("cursors", store.cursors_dir), ("outbox", store.outbox_dir),
+                                ("orphans", store.orphans_dir), ("quarantine", store.quarantine_dir)]}
+    assert first == again and first["cursors"] == 1 and first["outbox"] > 0
+    log = store.cursor_log()
+    top = log.agg(F.max("write_seq")).first()[0]
+    assert top == read_max_seq(spark, sf01) + 1
+    current = {r["src"]: r for r in cursors.current(log.drop("run")).collect()}
+    assert current["forum"]["write_seq"] == top
+
+
+def read_max_seq(spark, folder):
+    return spark.read.parquet(os.path.join(folder, "ingest_cursors.parquet")).agg(F.max("write_seq")).first()[0]

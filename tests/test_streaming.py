@@ -1,4 +1,3 @@
-from pitchwire.operators import texts
 from pitchwire.plans import messages, sentiment, trends
 from pitchwire.session import work_folder
 from pitchwire.streaming import jobs, replay
