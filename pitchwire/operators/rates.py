@@ -59,7 +59,8 @@ def topic_heat_series(spark: SparkSession, messages: DataFrame, topic: str, bloc
 
 
 def postings_by_source(decoded: DataFrame) -> DataFrame:
-    day = F.to_date(F.col("ts"))
+    # the UTC calendar day, whatever the session time zone
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("int"))
     return decoded.groupBy(F.col("src"), day.alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum(F.when(F.col("type") == "post", 1).otherwise(0)).cast("bigint").alias("posts"),
