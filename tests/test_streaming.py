@@ -59,3 +59,18 @@ def test_streamed_totals_equal_batch_scores_with_same_model(spark, sf01, tmp_pat
     assert streamed == {"neg": batch.get("neg", 0), "pos": batch.get("pos", 0)}
     signed = {r["sentiment"]: r["total"] for r in sentiment.signed_sentiment_totals(spark, sf01, model_path=path, slices=2).collect()}
     assert signed == {"neg": -streamed["neg"], "pos": streamed["pos"]}
+
+
+def test_live_follow_on_processing_time(spark, sf001):
+    from pitchwire.streaming import live
+
+    work = work_folder(spark, "test_live")
+    source = replay.stage_replay(messages.messages(spark, sf001), f"{work}/replay", 2)
+    queries = live.follow_trending(replay.file_stream(spark, source), work, interval="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    assert rows(live.current_snapshot(spark, work, jobs.TRENDING_SCHEMA)) == rows(trends.trending_counts(spark, sf001))
