@@ -74,3 +74,14 @@ def test_live_follow_on_processing_time(spark, sf001):
         for q in queries:
             q.stop()
     assert rows(live.current_snapshot(spark, work, jobs.TRENDING_SCHEMA)) == rows(trends.trending_counts(spark, sf001))
+
+
+def test_streamed_jobs_on_dirty_tables(spark, data_root):
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    assert rows(trends.trending_topics(spark, odd, slices=3)) == rows(trends.trending_counts(spark, odd))
+    got = trends.topic_heat(spark, odd, slices=2).first()
+    want = trends.topic_heat_batch(spark, odd).first()
+    assert (got["postings"], got["millis"]) == (want["postings"], want["millis"])
+    assert rows(trends.word_count(spark, odd, slices=2)) == rows(messages.word_count_batch(spark, odd))
