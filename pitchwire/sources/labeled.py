@@ -17,8 +17,16 @@ from pitchwire.functions.text import EDGE_CHARACTERS
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def with_label_parts(lines: DataFrame) -> DataFrame:
-    pieces = F.split(F.col("line"), ",", -1)
+def with_label_parts(lines: DataFrame, quoted: bool = False) -> DataFrame:
+    """Lines with ``label``, ``text`` and the reject ``reason`` (null when
+    valid). ``quoted=True`` reads each line as CSV instead, so a quoted text
+    may hold commas."""
+    if quoted:
+        fields = F.from_csv(F.col("line"), "f0 string, f1 string, f2 string", {"mode": "PERMISSIVE"})
+        pieces = F.when(fields["f2"].isNotNull(), F.array(fields["f0"], fields["f1"], fields["f2"])).otherwise(
+            F.array(fields["f0"]))
+    else:
+        pieces = F.split(F.col("line"), ",", -1)
     label_text = F.btrim(F.try_element_at(pieces, F.lit(2)), F.lit(EDGE_CHARACTERS))
     text = F.try_element_at(pieces, F.lit(3))
     reason = (
@@ -34,10 +42,11 @@ def with_label_parts(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_labeled(lines: DataFrame) -> DataFrame:
+def parse_labeled(lines: DataFrame, quoted: bool = False) -> DataFrame:
     """``(line_no, label, text)`` of the valid lines, text uncleaned."""
-    return with_label_parts(lines).where(F.col("reason").isNull()).select("line_no", "label", "text")
+    return with_label_parts(lines, quoted).where(F.col("reason").isNull()).select("line_no", "label", "text")
 
 
-def labeled_rejects(lines: DataFrame) -> DataFrame:
-    return with_label_parts(lines).where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
+def labeled_rejects(lines: DataFrame, quoted: bool = False) -> DataFrame:
+    """The lines that are not training examples, with the reason."""
+    return with_label_parts(lines, quoted).where(F.col("reason").isNotNull()).select("line_no", "line", "reason")

@@ -123,3 +123,15 @@ def test_score_totals_law(spark, sf01):
 
     scored = plans.score_texts(spark, sf01)
     assert scored.count() == texts.all_texts(messages.decoded(spark, sf01)).count()
+
+
+def test_quoted_labeled_lines(spark):
+    # made-up training lines with quoted text
+    lines = ['7,1,"great goal, really"', '8,0,plain', '9,x,"a,b"', '10,1']
+    df = spark.createDataFrame(list(enumerate(lines)), "line_no long, line string")
+    from pitchwire.sources import labeled
+
+    ok = {r["line_no"]: (r["label"], r["text"]) for r in labeled.parse_labeled(df, quoted=True).collect()}
+    assert ok == {0: (1.0, "great goal, really"), 1: (0.0, "plain")}
+    bad = {r["line_no"]: r["reason"] for r in labeled.labeled_rejects(df, quoted=True).collect()}
+    assert bad == {2: "label", 3: "fields"}
