@@ -75,3 +75,57 @@ def test_rule_lines(spark):
     assert table == {"a": "c", "x": "y", "": "empty key", "lol": "laughing out loud", " s ": " t "}
     rejected = sorted(r["line_no"] for r in wordlists.rule_rejects(df).collect())
     assert rejected == [3, 4, 5, 7]
+
+
+def test_join_translation_matches_inline_on_stream_texts(spark, sf01, monkeypatch):
+    from pitchwire.plans import messages
+
+    inline = messages.normalize_text(spark, sf01).collect()
+    monkeypatch.setattr(texts, "MAX_INLINE_RULES", 1)
+    joined = messages.normalize_text(spark, sf01).collect()
+    assert sorted(map(tuple, inline)) == sorted(map(tuple, joined))
+
+
+def test_cleaning_against_python_statement(spark, sf01):
+    """The cleaning chain restated in plain Python over every stream text."""
+    import re
+
+    from pitchwire.plans import messages
+
+    rules = {r["raw"]: r["replacement"] for r in messages.rule_table(spark, sf01).collect()}
+
+    def clean(t):
+        t = re.sub(r"\A[\x00-\x20]+|[\x00-\x20]+\Z", "", t)
+        t = re.sub(" {2,}", " ", t)
+        t = " ".join(rules.get(w, w) for w in t.split(" "))
+        t = re.sub(r"[!\"#$%&'()*+,\-./:;<=>?@\[\\\]^_`{|}~]", "", t)
+        return t.rstrip(" ").lower()
+
+    got = {(r["msg_partition"], r["msg_offset"], r["pos"]): r["clean"] for r in messages.normalize_text(spark, sf01).collect()}
+    want = {(r["msg_partition"], r["msg_offset"], r["pos"]): clean(r["text"]) for r in messages.all_texts(spark, sf01).collect()}
+    assert got == want
+
+
+def java_bucket(token, width=1000):
+    """The JVM string hash over UTF-16 code units, folded to a bucket."""
+    data = token.encode("utf-16-be")
+    h = 0
+    for i in range(0, len(data), 2):
+        h = (31 * h + int.from_bytes(data[i:i + 2], "big")) & 0xFFFFFFFF
+    if h >= 2 ** 31:
+        h -= 2 ** 32
+    return h % width
+
+
+def test_hashed_tf_against_python_statement(spark, sf01):
+    from collections import Counter
+
+    from pitchwire.plans import messages
+
+    want = Counter()
+    for r in messages.normalize_text(spark, sf01).collect():
+        words = [""] if r["clean"] == "" else r["clean"].rstrip(" ").split(" ")
+        for w in words:
+            want[(r["msg_partition"], r["msg_offset"], r["pos"], java_bucket(w))] += 1
+    got = {(r["msg_partition"], r["msg_offset"], r["pos"], r["bucket"]): r["tf"] for r in messages.hashed_tf(spark, sf01).collect()}
+    assert got == dict(want)
