@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchwire.operators import archive, cursors, forum, microblog
+from pitchwire.plans.forum import LATEST_FEED_COMMENTS_SQL, LISTED_POST_IDS_SQL
+from pitchwire.plans.microblog import LATEST_STATUS_ROWS_SQL
 from pitchwire.plans.store import ArchiveStore
 from pitchwire.session import work_folder
 from pitchwire.sources.tables import read_table
@@ -154,3 +156,75 @@ def append_comments(spark: SparkSession, folder: str, work: str | None = None) -
         "id", "before", F.col("added").cast("bigint"), (F.col("before") + F.col("added")).cast("bigint").alias("after")
     )
 
+
+# --- results stated in DuckDB SQL, over the captured tables as views of their
+# table names; the tests compare each job with its statement ---
+
+# Every comment id held in a stored list.
+STORED_COMMENT_IDS_SQL = """SELECT DISTINCT unnest(list_transform(comments, lambda c: c.id)) AS id FROM post_archive"""
+
+CURRENT_CURSORS_SQL = """
+SELECT src, write_seq, written_at, post_state, comment_state FROM (
+  SELECT *, row_number() OVER (PARTITION BY src ORDER BY written_at DESC, write_seq DESC) AS rn
+  FROM ingest_cursors) WHERE rn = 1
+"""
+
+FORUM_CURSOR_SQL = f"""
+        SELECT src, post_state.newest_post_id AS newest_post_id,
+               post_state.last_fetched_post_id AS last_fetched_post_id,
+               comment_state.newest_scraped_post_id AS newest_scraped_post_id,
+               comment_state.last_scraped_post_id AS last_scraped_post_id
+        FROM ({CURRENT_CURSORS_SQL}) WHERE src = 'forum'
+    """
+
+UNSTORED_COMMENT_IDS_SQL = f"""
+        SELECT DISTINCT 'forum_' || name AS id FROM forum_comments
+        EXCEPT SELECT id FROM ({STORED_COMMENT_IDS_SQL})
+    """
+
+NEW_FEED_COMMENTS_SQL = f"""
+        SELECT id, post_id FROM ({LATEST_FEED_COMMENTS_SQL}) f
+        WHERE id NOT IN (SELECT id FROM ({STORED_COMMENT_IDS_SQL}) WHERE id IS NOT NULL)
+    """
+
+STORED_FEED_COMMENTS_SQL = f"""
+        SELECT id AS post_id, CAST(i - 1 AS INTEGER) AS position, comments[i].id AS id, comments[i].body AS body
+        FROM post_archive, range(1, len(comments) + 1) t(i)
+        WHERE comments[i].id IN (SELECT id FROM ({LATEST_FEED_COMMENTS_SQL}))
+    """
+
+STORED_LISTED_POSTS_SQL = f"""
+        SELECT id, src, CAST(len(comments) AS BIGINT) AS n_comments FROM post_archive
+        WHERE id IN (SELECT id FROM ({LISTED_POST_IDS_SQL}))
+    """
+
+UNSTORED_POSTS_SQL = f"""
+        SELECT id, 'forum' AS src FROM ({LISTED_POST_IDS_SQL})
+        WHERE id NOT IN (SELECT id FROM post_archive)
+        UNION ALL
+        SELECT 'microblog_' || CAST(status_id AS VARCHAR) AS id, 'microblog' AS src FROM ({LATEST_STATUS_ROWS_SQL})
+        WHERE lang = 'en' AND 'microblog_' || CAST(status_id AS VARCHAR) NOT IN (SELECT id FROM post_archive)
+    """
+
+FORUM_POSTS_SQL = "SELECT id, src FROM post_archive WHERE src IN ('forum')"
+
+UNCOMMENTED_MICROBLOG_POSTS_SQL = "SELECT id, src FROM post_archive WHERE src IN ('microblog') AND len(comments) = 0"
+
+FLAT_COMMENTS_SQL = """
+        SELECT id AS post_id, CAST(i - 1 AS INTEGER) AS position, comments[i].id AS id,
+               comments[i].body AS body, comments[i].type AS type
+        FROM post_archive, range(1, len(comments) + 1) t(i)
+    """
+
+JOINED_COMMENT_TEXT_SQL = """
+        SELECT id AS post_id,
+               array_to_string(list_transform(list_filter(comments, lambda c: c.body IS NOT NULL), lambda c: c.body), ' ') AS text,
+               CAST(len(list_filter(comments, lambda c: c.body IS NOT NULL)) AS BIGINT) AS n
+        FROM post_archive WHERE len(comments) > 0
+    """
+
+POSTS_WITHOUT_COMMENTS_SQL = """
+        SELECT id, src, title, body, topics, type,
+               CAST([] AS STRUCT(id VARCHAR, body VARCHAR, type VARCHAR)[]) AS comments
+        FROM post_archive
+    """

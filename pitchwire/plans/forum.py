@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchwire.operators import archive, forum
-from pitchwire.plans.archive import stored
 from pitchwire.plans.store import ArchiveStore
 from pitchwire.session import work_folder
 from pitchwire.sources import payloads
@@ -87,7 +86,7 @@ def nest_comments(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_parents(spark: SparkSession, folder: str) -> DataFrame:
     """For each post that feed comments point to: archive, listing, thread or missing."""
     return forum.resolve_parents(
-        feed_comments(spark, folder), stored(spark, folder).select("id"),
+        feed_comments(spark, folder), read_table(spark, folder, "post_archive").select("id"),
         listing_posts(spark, folder).select("id"), thread_posts(spark, folder).select("id"),
     )
 
@@ -154,3 +153,38 @@ def forum_ingest(spark: SparkSession, folder: str, work: str | None = None) -> D
         ("forum_" + after["after"]) if after and after["after"] else None,
     )
     return store.summary(body_default="")
+
+
+# --- results stated in DuckDB SQL, over the captured tables as views of their
+# table names; the tests compare each job with its statement ---
+
+LATEST_FEED_COMMENTS_SQL = """
+SELECT 'forum_' || name AS id, 'forum_' || link_id AS post_id, body, created_utc, fetched_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY name
+      ORDER BY fetched_at DESC, body DESC NULLS LAST, created_utc DESC NULLS LAST, link_id DESC) AS rn
+  FROM forum_comments) WHERE rn = 1
+"""
+
+# Listed post ids: children of the pages whose payload is valid JSON.
+LISTED_POST_IDS_SQL = """
+SELECT DISTINCT 'forum_' || name AS id FROM (
+  SELECT unnest(CAST(json_extract_string(payload, '$.data.children[*].data.name') AS VARCHAR[])) AS name
+  FROM forum_listings WHERE json_valid(payload)) WHERE name IS NOT NULL
+"""
+
+COMMENT_ACTIVITY_SQL = """
+        SELECT link_id,
+               count(DISTINCT name) AS comments,
+               count(*) AS captures,
+               min(created_utc) AS first_created,
+               max(created_utc) AS last_created,
+               count(DISTINCT CASE WHEN body IN ('[deleted]', '[removed]') THEN name END) AS deleted
+        FROM forum_comments GROUP BY link_id
+    """
+
+LISTING_PROGRESS_SQL = """
+        SELECT forum, arg_max_null(json_extract_string(payload, '$.data.after'), (fetched_at, page_id)) AS after,
+               count(*) AS pages,
+               CAST(sum(coalesce(json_array_length(payload, '$.data.children'), 0)) AS BIGINT) AS posts
+        FROM forum_listings WHERE json_valid(payload) GROUP BY forum
+    """

@@ -130,3 +130,68 @@ def content_word_count(spark: SparkSession, folder: str) -> DataFrame:
 def word_count_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Per-tick raw word counts computed as one batch aggregate."""
     return texts.word_count(messages(spark, folder))
+
+
+# --- results stated in DuckDB SQL, over the captured tables as views of their
+# table names; the tests compare each job with its statement ---
+
+# Stream messages that decode (one JSON object whose topics and comments, when
+# present and not null, are a list and a list of objects), and their topic mentions.
+DECODED_MESSAGES_SQL = """
+WITH raw AS (
+  SELECT msg_partition, msg_offset, ts,
+         CASE WHEN value IS NOT NULL AND value <> '' AND json_valid(value) THEN CAST(value AS JSON) END AS j
+  FROM feed_messages
+), decoded AS (
+  SELECT msg_partition, msg_offset, ts, j,
+         json_extract_string(j, '$.id') AS id, json_extract_string(j, '$.src') AS src,
+         json_extract_string(j, '$.body') AS body, json_extract_string(j, '$.type') AS type,
+         CASE WHEN json_type(j, '$.topics') = 'ARRAY'
+              THEN CAST(json_extract_string(j, '$.topics[*]') AS VARCHAR[]) END AS topics,
+         CASE WHEN json_type(j, '$.comments') = 'ARRAY'
+              THEN CAST(json_array_length(j, '$.comments') AS INTEGER) END AS n_comments
+  FROM raw
+  WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
+    AND coalesce(json_type(j, '$.topics') IN ('ARRAY', 'NULL'), true)
+    AND coalesce(json_type(j, '$.comments') IN ('ARRAY', 'NULL'), true)
+    AND coalesce(json_type(j, '$.comments') <> 'ARRAY'
+                 OR list_bool_and(list_transform(json_extract(j, '$.comments[*]'), lambda c: json_type(c) = 'OBJECT')), true)
+), mentions AS (
+  SELECT msg_partition, msg_offset, ts, unnest(topics) AS topic FROM decoded
+)
+"""
+
+REJECTED_MESSAGES_SQL = DECODED_MESSAGES_SQL + """
+        SELECT f.msg_partition, f.msg_offset, f.ts, f.value FROM feed_messages f
+        ANTI JOIN decoded d ON d.msg_partition = f.msg_partition AND d.msg_offset = f.msg_offset
+    """
+
+TOPIC_POSTS_SQL = DECODED_MESSAGES_SQL + """
+        SELECT msg_partition, msg_offset, id, coalesce(n_comments, 0) AS n_comments,
+               CAST(len(list_filter(topics, lambda t: t = 'matchday')) AS INTEGER) AS times
+        FROM decoded WHERE list_contains(topics, 'matchday')
+    """
+
+REPUBLISHED_POSTS_SQL = DECODED_MESSAGES_SQL + """
+        SELECT id, count(*) AS copies, min(ts) AS first_ts, max(ts) AS last_ts,
+               CAST(max(coalesce(n_comments, 0)) AS INTEGER) AS max_comments
+        FROM decoded WHERE type = 'post' AND id IS NOT NULL GROUP BY id HAVING count(*) >= 2
+    """
+
+SOURCE_DAY_VOLUMES_SQL = DECODED_MESSAGES_SQL + """
+        SELECT src, CAST(ts AS DATE) AS day, count(*) AS messages,
+               CAST(sum(CASE WHEN type = 'post' THEN 1 ELSE 0 END) AS BIGINT) AS posts,
+               CAST(sum(1 + coalesce(n_comments, 0)) AS BIGINT) AS texts
+        FROM decoded GROUP BY ALL
+    """
+
+TYPE_TEXT_VOLUMES_SQL = DECODED_MESSAGES_SQL + """
+        SELECT type, count(*) AS messages, CAST(coalesce(sum(length(body)), 0) AS BIGINT) AS chars,
+               CAST(sum(CASE WHEN body IS NULL OR body = '' THEN 1 ELSE 0 END) AS BIGINT) AS empty_bodies
+        FROM decoded GROUP BY type
+    """
+
+STOP_WORDS_SQL = """
+        SELECT DISTINCT regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS word
+        FROM stop_words WHERE regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') <> ''
+    """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchwire.operators import rates, topics
 from pitchwire.operators.ticks import tick_start_of
-from pitchwire.plans.messages import decoded, messages
+from pitchwire.plans.messages import DECODED_MESSAGES_SQL, decoded, messages
 from pitchwire.session import work_folder
 from pitchwire.streaming import jobs, replay
 
@@ -97,3 +97,42 @@ def word_count(spark: SparkSession, folder: str, slices: int = 4, delay: str = "
     work = work or work_folder(spark, "word_count")
     source = _staged(spark, folder, work, slices, ordered=True)
     return jobs.run_word_count(spark, source, jobs.StreamRun(work), delay, trigger)
+
+
+# --- results stated in DuckDB SQL, over the captured tables as views of their
+# table names; the tests compare each job with its statement ---
+
+TOPIC_MENTION_COUNTS_SQL = DECODED_MESSAGES_SQL + "SELECT topic, count(*) AS n FROM mentions WHERE topic IS NOT NULL GROUP BY topic"
+
+TOP_TEN_TOPICS_SQL = f"""
+        SELECT CAST(row_number() OVER (ORDER BY n DESC, topic) AS INTEGER) AS rank, topic, n
+        FROM ({TOPIC_MENTION_COUNTS_SQL}) ORDER BY n DESC, topic LIMIT 10
+    """
+
+TOPIC_TICK_COUNTS_SQL = DECODED_MESSAGES_SQL + """
+        SELECT make_timestamptz(CAST(floor(epoch_us(ts) / 2000000) * 2000000 AS BIGINT)) AS tick_start, topic,
+               count(*) AS n
+        FROM mentions WHERE topic IS NOT NULL GROUP BY ALL
+    """
+
+TOPIC_RUNNING_TOTALS_SQL = DECODED_MESSAGES_SQL + """
+        SELECT tick_start, topic, n, CAST(sum(n) OVER (PARTITION BY topic ORDER BY tick_start) AS BIGINT) AS total
+        FROM (SELECT make_timestamptz(CAST(floor(epoch_us(ts) / 2000000) * 2000000 AS BIGINT)) AS tick_start, topic,
+                     count(*) AS n
+              FROM mentions WHERE topic IS NOT NULL GROUP BY ALL)
+    """
+
+SEEDED_TOPIC_COUNTS_SQL = f"""
+        SELECT coalesce(c.topic, s.topic) AS topic, CAST(coalesce(s.start, 0) + coalesce(c.n, 0) AS BIGINT) AS n
+        FROM ({TOPIC_MENTION_COUNTS_SQL}) c
+        FULL OUTER JOIN (VALUES ('worldfinal', 0), ('matchday', 0), ('nosuchtopic', 0)) s(topic, start)
+          ON c.topic = s.topic
+    """
+
+LATEST_POST_TOPIC_COUNTS_SQL = DECODED_MESSAGES_SQL + """
+        SELECT topic, count(*) AS n FROM (
+          SELECT unnest(topics) AS topic FROM (
+            SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts DESC, msg_partition DESC, msg_offset DESC) AS rn
+            FROM decoded WHERE type = 'post' AND id IS NOT NULL) WHERE rn = 1)
+        WHERE topic IS NOT NULL GROUP BY topic
+    """
