@@ -13,10 +13,10 @@ from conftest import rows
 
 # archive documents made up for the test
 POSTS = [
-    ("post1", "reddit", [("comment1", "post1.comment1"), ("comment2", "post1.comment2")]),
-    ("post2", "reddit", [("comment3", "post2.comment3"), ("comment4", "post2.comment4")]),
-    ("post3", "fb", []),
-    ("post4", "fb", []),
+    ("post1", "forum", [("comment1", "post1.comment1"), ("comment2", "post1.comment2")]),
+    ("post2", "forum", [("comment3", "post2.comment3"), ("comment4", "post2.comment4")]),
+    ("post3", "social", []),
+    ("post4", "social", []),
 ]
 
 
@@ -54,9 +54,9 @@ def test_posts_by_ids_and_sources(spark, store):
     assert sorted(r["id"] for r in archive.posts_by_ids(store, ids("post1", "post2")).collect()) == ["post1", "post2"]
     assert [r["id"] for r in archive.posts_by_ids(store, ids("post1", "post1", "post5")).collect()] == ["post1"]
     assert store.count() == 4
-    assert sorted(r["id"] for r in archive.posts_by_sources(store, ["reddit"]).collect()) == ["post1", "post2"]
+    assert sorted(r["id"] for r in archive.posts_by_sources(store, ["forum"]).collect()) == ["post1", "post2"]
     assert archive.posts_by_sources(store, []).count() == 4
-    assert sorted(r["id"] for r in archive.uncommented(store, ["fb"]).collect()) == ["post3", "post4"]
+    assert sorted(r["id"] for r in archive.uncommented(store, ["social"]).collect()) == ["post3", "post4"]
 
 
 def test_nest_then_flatten_is_identity(spark, store):
@@ -71,15 +71,15 @@ def test_nest_then_flatten_is_identity(spark, store):
 
 def test_cursor_replaces_whole_structs(spark):
     log = spark.createDataFrame(
-        [(1, "reddit", "2026-06-01 00:00:00", ("reddit_002", "reddit_001"), ("reddit_002", "reddit_001")),
-         (2, "twitter", "2026-06-01 00:00:00", ("twitter_002", "twitter_001"), ("twitter_002", "twitter_001")),
-         (3, "reddit", "2026-06-02 00:00:00", ("reddit_003", "reddit_002"), None)],
+        [(1, "forum", "2026-06-01 00:00:00", ("forum_002", "forum_001"), ("forum_002", "forum_001")),
+         (2, "microblog", "2026-06-01 00:00:00", ("microblog_002", "microblog_001"), ("microblog_002", "microblog_001")),
+         (3, "forum", "2026-06-02 00:00:00", ("forum_003", "forum_002"), None)],
         "write_seq long, src string, w string, post_state struct<newest_post_id:string,last_fetched_post_id:string>, "
         "comment_state struct<newest_scraped_post_id:string,last_scraped_post_id:string>",
     ).withColumn("written_at", F.col("w").cast("timestamp")).drop("w")
     now = {r["src"]: r for r in cursors.current(log).collect()}
-    assert now["reddit"]["write_seq"] == 3 and now["reddit"]["comment_state"] is None
-    assert now["twitter"]["post_state"]["newest_post_id"] == "twitter_002"
+    assert now["forum"]["write_seq"] == 3 and now["forum"]["comment_state"] is None
+    assert now["microblog"]["post_state"]["newest_post_id"] == "microblog_002"
 
 
 def test_publish_round_trip(spark, sf01):
