@@ -7,6 +7,7 @@ run's folder and ``current_*`` reads the newest one while the queries run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchwire.operators import sentiment as nb
 from pitchwire.operators import texts
@@ -24,6 +25,14 @@ def follow_trending(stream: DataFrame, work: str, interval: str = INTERVAL, mode
     return jobs.start_trending(stream, jobs.StreamRun(work), _trigger(interval), mode)
 
 
+def follow_top_topics(stream: DataFrame, work: str, k: int = 10, interval: str = INTERVAL):
+    """The ``k`` most mentioned topics after every batch (a sorted, limited
+    aggregate in complete mode), ties broken by topic."""
+    run = jobs.StreamRun(work)
+    top = jobs.trending_aggregate(stream).orderBy(F.desc("n"), F.asc("topic")).limit(k)
+    return [runner.start_snapshots(top, run.snapshots, run.totals_ckpt, trigger=_trigger(interval))]
+
+
 def follow_sentiment(spark: SparkSession, stream: DataFrame, work: str, model_path: str, interval: str = INTERVAL):
     """Load the saved model once, then count stream texts by sentiment."""
     weights, meta, rules_df = nb.load_model(spark, model_path)

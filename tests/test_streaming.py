@@ -85,3 +85,19 @@ def test_streamed_jobs_on_dirty_tables(spark, data_root):
     want = trends.topic_heat_batch(spark, odd).first()
     assert (got["postings"], got["millis"]) == (want["postings"], want["millis"])
     assert rows(trends.word_count(spark, odd, slices=2)) == rows(messages.word_count_batch(spark, odd))
+
+
+def test_live_top_topics(spark, sf001):
+    from pitchwire.streaming import live
+
+    work = work_folder(spark, "test_live_top")
+    source = replay.stage_replay(messages.messages(spark, sf001), f"{work}/replay", 2)
+    queries = live.follow_top_topics(replay.file_stream(spark, source), work, k=10, interval="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    got = rows(live.current_snapshot(spark, work, jobs.TRENDING_SCHEMA))
+    assert got == rows(trends.trending_top_ten(spark, sf001).select("topic", "n"))
