@@ -63,9 +63,7 @@ def latest_posts(decoded: DataFrame) -> DataFrame:
     offset). ``max_by`` aggregates partially, so a hot id is merged map-side."""
     posts = decoded.where((F.col("type") == "post") & F.col("id").isNotNull())
     order = F.struct("ts", "msg_partition", "msg_offset")
-    return posts.groupBy("id").agg(F.max_by(F.struct("topics", "comments"), order).alias("latest")).select(
-        "id", "latest.topics", "latest.comments"
-    )
+    return posts.groupBy("id").agg(F.max_by("topics", order).alias("topics"))
 
 
 def distinct_post_topic_counts(decoded: DataFrame) -> DataFrame:
