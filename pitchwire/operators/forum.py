@@ -20,7 +20,7 @@ def listing_posts(pages: DataFrame) -> DataFrame:
         F.coalesce("title", F.lit("")).alias("title"),
         F.coalesce("selftext", F.lit("")).alias("body"),
         F.col("subreddit").alias("topic"),
-        F.timestamp_seconds("created").alias("created"),
+        F.timestamp_seconds(F.col("created").try_cast("double")).alias("created"),
         "page_id",
     )
     latest = children.groupBy(namespace_id("forum", F.col("name")).alias("id")).agg(

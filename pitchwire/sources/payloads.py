@@ -12,17 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-S, D = T.StringType(), T.DoubleType()
+S = T.StringType()
 
+# Scalar fields are read as strings (a number becomes its JSON text), so an
+# unexpected type never turns a well-formed page into a reject; numbers are
+# cast where they are used.
 LISTING_CHILD = T.StructType([
     T.StructField("name", S), T.StructField("id", S), T.StructField("title", S),
-    T.StructField("selftext", S), T.StructField("subreddit", S), T.StructField("created", D),
-    T.StructField("created_utc", D), T.StructField("num_comments", T.LongType()), T.StructField("author", S),
+    T.StructField("selftext", S), T.StructField("subreddit", S), T.StructField("created", S),
+    T.StructField("created_utc", S), T.StructField("num_comments", S), T.StructField("author", S),
 ])
 LISTING = T.StructType([
     T.StructField("kind", S),
     T.StructField("data", T.StructType([
-        T.StructField("after", S), T.StructField("before", S), T.StructField("dist", T.LongType()),
+        T.StructField("after", S), T.StructField("before", S), T.StructField("dist", S),
         T.StructField("children", T.ArrayType(T.StructType([
             T.StructField("kind", S), T.StructField("data", LISTING_CHILD),
         ]))),
