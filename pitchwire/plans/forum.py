@@ -38,6 +38,11 @@ def listing_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return payloads.listing_rejects(listings(spark, folder))
 
 
+def thread_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Thread fetches whose payload is not a JSON array."""
+    return payloads.thread_rejects(threads(spark, folder))
+
+
 def listing_cursor(spark: SparkSession, folder: str) -> DataFrame:
     """How far the listing backfill has reached per forum: last after token, pages, posts."""
     return forum.listing_cursor(listings(spark, folder))

@@ -91,3 +91,12 @@ def test_key_unique_on_dirty_tables(spark, data_root, module, name):
     key = KEYS[(module, name)]
     dupes = df.groupBy(*key).count().where(F.col("count") > 1)
     assert dupes.count() == 0
+
+
+def test_thread_rejects_complement_valid_threads(spark, data_root):
+    from pitchwire.sources import payloads
+
+    folder = os.path.join(data_root, "odd")
+    threads = forum.threads(spark, folder)
+    valid = payloads.with_thread(threads).where("valid").count()
+    assert forum.thread_rejects(spark, folder).count() + valid == threads.count()
