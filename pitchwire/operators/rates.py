@@ -58,9 +58,13 @@ def topic_heat_series(spark: SparkSession, messages: DataFrame, topic: str, bloc
     ).withColumn("rate", F.col("postings") / F.col("millis"))
 
 
+def utc_day(ts) -> F.Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def postings_by_source(decoded: DataFrame) -> DataFrame:
-    # the UTC calendar day, whatever the session time zone
-    day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("int"))
+    day = utc_day(F.col("ts"))
     return decoded.groupBy(F.col("src"), day.alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum(F.when(F.col("type") == "post", 1).otherwise(0)).cast("bigint").alias("posts"),

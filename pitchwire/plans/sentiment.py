@@ -133,6 +133,19 @@ def topic_sentiment(spark: SparkSession, folder: str, model_path: str | None = N
     return per_topic.groupBy("topic", "sentiment").agg(F.count(F.lit(1)).alias("n"))
 
 
+def sentiment_by_source_day(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """neg/pos text counts per message source and UTC day, scored like
+    ``score_texts``: how the mood of each feed moves over the tournament."""
+    from pitchwire.operators.rates import utc_day
+
+    scorer, rules = _scorer_and_rules(spark, folder, model_path)
+    decoded = msg_plans.decoded(spark, folder).withColumn("day", utc_day(F.col("ts")))
+    text_rows = texts.all_texts(decoded, keep=("msg_partition", "msg_offset", "src", "day"))
+    keys = [*texts.TEXT_KEY, "src", "day"]
+    scored = scorer.score(texts.clean_texts(text_rows, rules, keys=keys), keys)
+    return scored.groupBy("src", "day", "sentiment").agg(F.count(F.lit(1)).alias("n"))
+
+
 def _sentiment_stream(spark: SparkSession, folder: str, model_path: str | None, slices: int, work: str):
     if model_path is None:
         model_path = f"{work}/model"

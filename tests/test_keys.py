@@ -45,6 +45,7 @@ KEYS = {
     (sentiment, "f1_by_label"): ["label"],
     (sentiment, "score_texts"): ["msg_partition", "msg_offset", "pos"],
     (sentiment, "topic_sentiment"): ["topic", "sentiment"],
+    (sentiment, "sentiment_by_source_day"): ["src", "day", "sentiment"],
     (archive, "all_posts"): ["id"],
     (archive, "post_by_id"): ["id"],
     (archive, "posts_by_ids"): ["id"],

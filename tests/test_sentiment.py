@@ -135,3 +135,15 @@ def test_quoted_labeled_lines(spark):
     assert ok == {0: (1.0, "great goal, really"), 1: (0.0, "plain")}
     bad = {r["line_no"]: r["reason"] for r in labeled.labeled_rejects(df, quoted=True).collect()}
     assert bad == {2: "label", 3: "fields"}
+
+
+def test_sentiment_by_source_day_adds_up(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from pitchwire.plans import messages
+
+    per_day = plans.sentiment_by_source_day(spark, sf01)
+    by_label = {r["sentiment"]: r["n"] for r in per_day.groupBy("sentiment").agg(F.sum("n").alias("n")).collect()}
+    scored = {r["sentiment"]: r["count"] for r in plans.score_texts(spark, sf01).groupBy("sentiment").count().collect()}
+    assert by_label == scored
+    assert sum(by_label.values()) == messages.all_texts(spark, sf01).count()
