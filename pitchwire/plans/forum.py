@@ -79,6 +79,28 @@ def comments_per_post(spark: SparkSession, folder: str) -> DataFrame:
     return forum.comments_per_post(feed(spark, folder))
 
 
+def comment_latency(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+    """How quickly each forum answers: per forum and UTC day of the comment,
+    the number of distinct comments on listed posts and the median and 95th
+    percentile of seconds from the post's creation to the comment's. The
+    percentiles come from a bounded-memory approximate aggregate."""
+    from pitchwire.operators.rates import utc_day
+
+    copy = F.struct("link_id", "forum", "created_utc")
+    latest = feed(spark, folder).groupBy("name").agg(
+        F.max_by(copy, F.struct("fetched_at", "body", "created_utc", "link_id")).alias("c")
+    ).select(F.concat(F.lit("forum_"), "c.link_id").alias("id"), "c.forum", "c.created_utc")
+    posts = listing_posts(spark, folder).select("id", "created")
+    timed = latest.join(posts, "id").where(F.col("created_utc").isNotNull() & F.col("created").isNotNull())
+    delay = ((F.unix_micros("created_utc") - F.unix_micros("created")) / F.lit(1_000_000.0)).alias("delay")
+    per_day = timed.select("forum", utc_day(F.col("created_utc")).alias("day"), delay)
+    return per_day.groupBy("forum", "day").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.percentile_approx("delay", 0.5, accuracy).alias("median_seconds"),
+        F.percentile_approx("delay", 0.95, accuracy).alias("p95_seconds"),
+    )
+
+
 def nest_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Listed posts in the post model with their feed comments attached."""
     posts = listing_posts(spark, folder).select(

@@ -1,5 +1,7 @@
 import json
 
+from pyspark.sql import functions as F
+
 from pitchwire.operators import forum
 
 from conftest import rows
@@ -85,3 +87,25 @@ def test_path_equals_needs_a_json_string(spark):
     assert rows(forum.path_equals(df, "subreddit", "keepers")) == [(1, 0, "t3_a")]
     assert rows(forum.path_equals(df, "meta.flair", "5")) == [(1, 3, "t3_d")]
     assert forum.path_equals(df, "meta.flair.deeper", "x").count() == 0
+
+
+def test_comment_latency_against_exact_quantiles(spark, sf01):
+    import pandas as pd
+
+    from pitchwire.plans import forum as plans
+
+    got = {(r["forum"], r["day"]): r for r in plans.comment_latency(spark, sf01).collect()}
+    fc = plans.feed_comments(spark, sf01).join(
+        plans.feed(spark, sf01).select(F.concat(F.lit("forum_"), "name").alias("id"), "forum").distinct(), "id")
+    posts = plans.listing_posts(spark, sf01).select(F.col("id").alias("post_id"), "created")
+    pdf = fc.join(posts, "post_id").where("created_utc IS NOT NULL AND created IS NOT NULL").toPandas()
+    pdf["delay"] = (pdf["created_utc"] - pdf["created"]).dt.total_seconds()
+    pdf["day"] = pdf["created_utc"].dt.tz_localize(None).dt.date if pdf["created_utc"].dt.tz is not None else pdf["created_utc"].dt.date
+    for (forum_name, day), grp in pdf.groupby(["forum", "day"]):
+        row = got[(forum_name, day)]
+        assert row["comments"] == len(grp)
+        values = sorted(grp["delay"])
+        assert row["median_seconds"] in values and row["p95_seconds"] in values
+        rank = values.index(row["median_seconds"])
+        assert abs(rank - 0.5 * len(values)) <= 1 + len(values) / 1000
+    assert len(got) == pdf.groupby(["forum", "day"]).ngroups

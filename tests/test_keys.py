@@ -70,6 +70,7 @@ KEYS = {
     (forum, "thread_shape"): ["fetch_id"],
     (forum, "feed_comments"): ["id"],
     (forum, "comments_per_post"): ["link_id"],
+    (forum, "comment_latency"): ["forum", "day"],
     (forum, "nest_comments"): ["id"],
     (forum, "resolve_parents"): ["post_id"],
     (forum, "orphan_comments"): ["id"],
