@@ -101,3 +101,10 @@ def test_live_top_topics(spark, sf001):
             q.stop()
     got = rows(live.current_snapshot(spark, work, jobs.TRENDING_SCHEMA))
     assert got == rows(trends.trending_top_ten(spark, sf001).select("topic", "n"))
+
+
+def test_resume_after_time_bounded_run(spark, sf001):
+    work = work_folder(spark, "test_resume_time")
+    source = replay.stage_replay(messages.messages(spark, sf001), f"{work}/replay", 4)
+    got = jobs.run_trending_with_restart(spark, source, jobs.StreamRun(work), stop_batches=None, stop_seconds=1.0)
+    assert rows(got) == rows(trends.trending_counts(spark, sf001))
