@@ -215,3 +215,26 @@ LISTING_PROGRESS_SQL = """
                CAST(sum(coalesce(json_array_length(payload, '$.data.children'), 0)) AS BIGINT) AS posts
         FROM forum_listings WHERE json_valid(payload) GROUP BY forum
     """
+
+# One post per listed id from the pages whose payload is valid JSON; the copy
+# from the latest fetch wins, ties to the higher page id.
+LISTED_POSTS_SQL = """
+WITH pages AS (
+  SELECT page_id, fetched_at, payload FROM forum_listings WHERE json_valid(payload)
+), kids AS (
+  SELECT page_id, fetched_at, k.i - 1 AS child,
+         json_extract(payload, '$.data.children[' || CAST(k.i - 1 AS VARCHAR) || '].data') AS d
+  FROM pages, range(1, CAST(coalesce(json_array_length(payload, '$.data.children'), 0) AS BIGINT) + 1) k(i)
+)
+SELECT id, title, body, topic, created, page_id FROM (
+  SELECT 'forum_' || json_extract_string(d, '$.name') AS id,
+         coalesce(json_extract_string(d, '$.title'), '') AS title,
+         coalesce(json_extract_string(d, '$.selftext'), '') AS body,
+         json_extract_string(d, '$.subreddit') AS topic,
+         to_timestamp(CAST(json_extract_string(d, '$.created') AS DOUBLE)) AS created,
+         page_id,
+         row_number() OVER (PARTITION BY json_extract_string(d, '$.name')
+                            ORDER BY fetched_at DESC, page_id DESC, child DESC) AS rn
+  FROM kids WHERE json_extract_string(d, '$.name') IS NOT NULL)
+WHERE rn = 1
+"""
