@@ -238,3 +238,20 @@ SELECT id, title, body, topic, created, page_id FROM (
   FROM kids WHERE json_extract_string(d, '$.name') IS NOT NULL)
 WHERE rn = 1
 """
+
+# The post at the head of each valid thread payload (a JSON array); the latest
+# fetch wins, ties to the higher fetch id.
+THREAD_HEADS_SQL = """
+SELECT id, title, body, topic, fetch_id FROM (
+  SELECT 'forum_' || json_extract_string(payload, '$[0].data.children[0].data.name') AS id,
+         json_extract_string(payload, '$[0].data.children[0].data.title') AS title,
+         coalesce(json_extract_string(payload, '$[0].data.children[0].data.selftext'), '') AS body,
+         json_extract_string(payload, '$[0].data.children[0].data.subreddit') AS topic,
+         fetch_id,
+         row_number() OVER (PARTITION BY json_extract_string(payload, '$[0].data.children[0].data.name')
+                            ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM forum_threads
+  WHERE json_valid(payload) AND json_type(CAST(payload AS JSON)) = 'ARRAY'
+    AND json_extract_string(payload, '$[0].data.children[0].data.name') IS NOT NULL)
+WHERE rn = 1
+"""
