@@ -255,3 +255,16 @@ SELECT id, title, body, topic, fetch_id FROM (
     AND json_extract_string(payload, '$[0].data.children[0].data.name') IS NOT NULL)
 WHERE rn = 1
 """
+
+# Listed posts in the post model with their feed comments nested in arrival
+# order (created time, nulls last, then fetch time, then id).
+NESTED_LISTED_POSTS_SQL = f"""
+SELECT p.id, 'forum' AS src, p.title, p.body, [p.topic] AS topics, 'post' AS type,
+       coalesce(c.comments, CAST([] AS STRUCT(id VARCHAR, body VARCHAR, type VARCHAR)[])) AS comments
+FROM ({LISTED_POSTS_SQL}) p
+LEFT JOIN (
+  SELECT post_id,
+         list({{'id': id, 'body': body, 'type': 'comment'}} ORDER BY created_utc NULLS LAST, fetched_at, id) AS comments
+  FROM ({LATEST_FEED_COMMENTS_SQL}) GROUP BY post_id
+) c ON c.post_id = p.id
+"""
