@@ -268,3 +268,20 @@ LEFT JOIN (
   FROM ({LATEST_FEED_COMMENTS_SQL}) GROUP BY post_id
 ) c ON c.post_id = p.id
 """
+
+# Where each commented post comes from: archive, listing, thread or missing.
+PARENT_SOURCES_SQL = f"""
+SELECT f.post_id,
+       CASE WHEN f.post_id IN (SELECT id FROM post_archive) THEN 'archive'
+            WHEN f.post_id IN (SELECT id FROM ({LISTED_POSTS_SQL})) THEN 'listing'
+            WHEN f.post_id IN (SELECT id FROM ({THREAD_HEADS_SQL})) THEN 'thread'
+            ELSE 'missing' END AS resolution,
+       count(*) AS comments
+FROM ({LATEST_FEED_COMMENTS_SQL}) f GROUP BY f.post_id
+"""
+
+# Feed comments whose post is found nowhere.
+ORPHAN_COMMENTS_SQL = f"""
+SELECT f.* FROM ({LATEST_FEED_COMMENTS_SQL}) f
+WHERE f.post_id IN (SELECT post_id FROM ({PARENT_SOURCES_SQL}) WHERE resolution = 'missing')
+"""
