@@ -195,3 +195,19 @@ STOP_WORDS_SQL = """
         SELECT DISTINCT regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS word
         FROM stop_words WHERE regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') <> ''
     """
+
+ALL_TEXTS_SQL = DECODED_MESSAGES_SQL + """
+SELECT msg_partition, msg_offset, 0 AS pos, coalesce(body, '') AS text FROM decoded
+UNION ALL
+SELECT msg_partition, msg_offset, CAST(i AS INTEGER) AS pos,
+       coalesce(json_extract_string(j, '$.comments[' || CAST(i - 1 AS VARCHAR) || '].body'), '') AS text
+FROM decoded, range(1, CAST(coalesce(n_comments, 0) AS BIGINT) + 1) t(i)
+"""
+
+POST_TYPED_MESSAGES_SQL = DECODED_MESSAGES_SQL + """
+SELECT msg_partition, msg_offset, id FROM decoded WHERE coalesce(type, 'post') = 'post'
+"""
+
+KEYED_MESSAGES_SQL = DECODED_MESSAGES_SQL + """
+SELECT msg_partition, msg_offset, id AS key, body, CAST(coalesce(len(topics), 0) AS INTEGER) AS n_topics FROM decoded
+"""
