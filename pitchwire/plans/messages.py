@@ -211,3 +211,18 @@ SELECT msg_partition, msg_offset, id FROM decoded WHERE coalesce(type, 'post') =
 KEYED_MESSAGES_SQL = DECODED_MESSAGES_SQL + """
 SELECT msg_partition, msg_offset, id AS key, body, CAST(coalesce(len(topics), 0) AS INTEGER) AS n_topics FROM decoded
 """
+
+# Rule lines split at "=" after dropping one trailing carriage return and the
+# trailing "=" characters (the trailing empty pieces).
+_RULE_PIECES_SQL = """
+SELECT line_no, line, string_split(rtrim(regexp_replace(line, '\\r$', ''), '='), '=') AS pieces FROM slang_rules
+"""
+
+RULE_DICTIONARY_SQL = f"""
+SELECT pieces[1] AS raw, arg_max(pieces[2], line_no) AS replacement
+FROM ({_RULE_PIECES_SQL}) WHERE len(pieces) >= 2 GROUP BY pieces[1]
+"""
+
+BAD_RULE_LINES_SQL = f"""
+SELECT line_no, line FROM ({_RULE_PIECES_SQL}) WHERE len(pieces) < 2
+"""

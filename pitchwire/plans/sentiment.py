@@ -172,3 +172,29 @@ def signed_sentiment_totals(spark: SparkSession, folder: str, negative: list[str
     totals = sentiment_totals(spark, folder, model_path, slices, work)
     sign = F.when(F.col("sentiment").isin(negative), F.lit(-1)).otherwise(F.lit(1))
     return totals.select("sentiment", (sign * F.col("n")).cast("bigint").alias("total"))
+
+
+# --- results stated in DuckDB SQL, over the captured tables as views of their
+# table names; the tests compare each job with its statement ---
+
+# Labelled lines split at every comma, with the label's edge white space removed
+# and the reason a line is not a training example (null when it is one).
+_LABELED_PARTS_SQL = """
+SELECT line_no, line, label_text, text,
+       CASE WHEN len(pieces) < 3 OR text = '' THEN 'fields'
+            WHEN NOT regexp_full_match(coalesce(label_text, ''), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN 'label' END AS reason
+FROM (
+  SELECT line_no, line, pieces,
+         regexp_replace(pieces[2], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS label_text,
+         pieces[3] AS text
+  FROM (SELECT line_no, line, string_split(line, ',') AS pieces FROM labeled_lines))
+"""
+
+TRAINING_EXAMPLES_SQL = f"""
+SELECT line_no, CAST(label_text AS DOUBLE) AS label, text FROM ({_LABELED_PARTS_SQL}) WHERE reason IS NULL
+"""
+
+UNREADABLE_LINES_SQL = f"""
+SELECT line_no, line, reason FROM ({_LABELED_PARTS_SQL}) WHERE reason IS NOT NULL
+"""
