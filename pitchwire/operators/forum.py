@@ -62,13 +62,9 @@ def thread_posts(threads: DataFrame) -> DataFrame:
     """The post at the head of each valid thread payload; a thread fetched
     more than once keeps its latest fetch (ties to the higher fetch id)."""
     t = payloads.with_thread(threads).where("valid")
-    head = "$[0].data.children[0].data"
     rows = t.select(
-        "fetch_id", "fetched_at",
-        F.try_variant_get("v", f"{head}.name", "string").alias("name"),
-        F.try_variant_get("v", f"{head}.title", "string").alias("title"),
-        F.coalesce(F.try_variant_get("v", f"{head}.selftext", "string"), F.lit("")).alias("body"),
-        F.try_variant_get("v", f"{head}.subreddit", "string").alias("topic"),
+        "fetch_id", "fetched_at", "head.name", "head.title",
+        F.coalesce("head.selftext", F.lit("")).alias("body"), F.col("head.subreddit").alias("topic"),
     ).where(F.col("name").isNotNull())
     latest = rows.groupBy(namespace_id("forum", F.col("name")).alias("id")).agg(
         F.max_by(F.struct("title", "body", "topic", "fetch_id"), F.struct("fetched_at", "fetch_id")).alias("p")
@@ -97,17 +93,20 @@ FROM nodes
 """
 
 
+#: Path steps and characters of reply nodes that a task gathers before it hands them on.
+PIECE_SIZE = 1_000_000
+
+
 def _reply_walker():
     """The per-partition tree walker, built as a closure so that tasks receive
     it by value and need no installed copy of this package."""
+    read, write, piece = payloads.json_reader(), payloads.text_writer(), PIECE_SIZE
 
     def walk(batches):
         """Per payload, the pre-order nodes of its reply tree: ``(path, name,
         body, has_body, seq)``, ``seq`` numbering the nodes with a body. The
         walk is iterative, so any depth is fine, and parses each payload once,
         so the work is linear in its size."""
-        import json
-
         import pandas as pd
 
         def children(listing):
@@ -117,11 +116,14 @@ def _reply_walker():
                     return kids
             return []
 
+        def empty():
+            return {"fetch_id": [], "link_id": [], "path": [], "name": [], "body": [], "has_body": [], "seq": []}
+
+        out, held = empty(), 0
         for pdf in batches:
-            out = {"fetch_id": [], "link_id": [], "path": [], "name": [], "body": [], "has_body": [], "seq": []}
             for fetch_id, link_id, payload in zip(pdf["fetch_id"], pdf["link_id"], pdf["payload"]):
                 try:
-                    doc = json.loads(payload)
+                    doc = read(payload)
                 except (TypeError, ValueError):
                     continue
                 if not isinstance(doc, list):
@@ -134,19 +136,23 @@ def _reply_walker():
                     data = node.get("data") if isinstance(node, dict) else None
                     if not isinstance(data, dict):
                         continue
-                    body = data.get("body")
+                    body = write(data.get("body"))
                     out["fetch_id"].append(fetch_id)
                     out["link_id"].append(link_id)
                     out["path"].append(list(path))
-                    out["name"].append(data.get("name") if isinstance(data.get("name"), str) else None)
-                    out["body"].append(body if isinstance(body, str) or body is None else json.dumps(body))
+                    out["name"].append(write(data["name"]) if isinstance(data.get("name"), str) else None)
+                    out["body"].append(body)
                     out["has_body"].append("body" in data)
                     out["seq"].append(emitted if "body" in data else None)
                     emitted += "body" in data
+                    held += len(path) + len(body or "")
+                    if held > piece:
+                        yield pd.DataFrame(out)
+                        out, held = empty(), 0
                     kids = children(data.get("replies"))
                     stack.extend(((*path, i), kid) for i, kid in reversed(list(enumerate(kids))))
-            if out["fetch_id"]:
-                yield pd.DataFrame(out)
+        if out["fetch_id"]:
+            yield pd.DataFrame(out)
 
     return walk
 
@@ -157,15 +163,15 @@ _NODE_SCHEMA = "fetch_id bigint, link_id string, path array<int>, name string, b
 def reply_nodes(threads: DataFrame) -> DataFrame:
     """Every node of every valid reply tree with its position path. Spark
     spreads the payloads over tasks; each is walked once in Python."""
-    valid = payloads.with_thread(threads).where("valid").select("fetch_id", "link_id", "payload")
-    return valid.mapInPandas(_reply_walker(), _NODE_SCHEMA)
+    return threads.select("fetch_id", "link_id", "payload").mapInPandas(_reply_walker(), _NODE_SCHEMA)
 
 
 def reply_nodes_recursive(threads: DataFrame) -> DataFrame:
     """The same nodes from a recursive query over the variant payloads: one
-    Spark iteration per tree level (a cross-check of :func:`reply_nodes`)."""
+    Spark iteration per tree level (a cross-check of :func:`reply_nodes` for
+    trees that are not too deep for a variant)."""
     spark = threads.sparkSession
-    valid = payloads.with_thread(threads).where("valid").select("fetch_id", "link_id", "v")
+    valid = threads.select("fetch_id", "link_id", F.try_parse_json("payload").alias("v"))
     nodes = spark.sql(_TREE_SQL, threads=valid)
     order = Window.partitionBy("fetch_id", "has_body").orderBy("path")
     return nodes.withColumn("seq", F.when(F.col("has_body"), F.row_number().over(order) - 1).cast("int"))

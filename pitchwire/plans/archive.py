@@ -103,7 +103,7 @@ def publish_messages(spark: SparkSession, folder: str, work: str | None = None)
     """Encode every stored post as a stream message and write the messages to
     an outbox folder; a rerun publishes nothing twice."""
     store = ArchiveStore(spark, folder, work or work_folder(spark, "publish_messages"))
-    store.publish(store.base().select("id"))
+    store.publish(everything=True)
     return store._read(store.outbox_dir, "id string, version bigint, value string, run string").select("id", "value")
 
 

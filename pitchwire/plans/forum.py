@@ -167,9 +167,9 @@ def forum_ingest(spark: SparkSession, folder: str, work: str | None = None) -> D
         heads.join(listed.select("id"), "id", "left_anti").join(pointed, "id", "left_semi")
         .select("id", F.lit("forum").alias("src"), "title", "body", F.array("topic").alias("topics"))
     )
-    new_ids = store.append_posts(listed_posts.unionByName(head_posts))
-    grown = store.append_comments(comments)
-    store.publish(new_ids.unionByName(grown.select(F.col("post_id").alias("id"))))
+    store.append_posts(listed_posts.unionByName(head_posts))
+    store.append_comments(comments)
+    store.publish()
 
     # cursor: the newest listed post, and the page token where the backfill stopped
     newest = listed.orderBy(F.desc("created"), F.desc("id")).select("id").first()

@@ -3,9 +3,10 @@
 The captured archive table is the read-only base. Each ingest run appends
 its new posts and its new comments as a folder of its own (``run=<id>``),
 after an anti-join against everything already stored, so a rerun after a
-failure finds its rows present and writes nothing twice. Spark's commit
-protocol makes each append all-or-nothing. The current archive is the base
-plus every committed run; nothing is ever overwritten or deleted.
+failure finds its rows present and writes only what is missing, even if the
+failed append left some of its files behind. What to publish follows from the
+stored state as well. The current archive is the base plus every run; nothing
+is ever overwritten or deleted.
 
 Side outputs live beside it: published messages (``outbox``), comments whose
 post is unknown (``orphans``), undecodable payloads (``quarantine``) and the
@@ -16,8 +17,10 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitchwire.functions.records import EMPTY_COMMENTS
 from pitchwire.operators import archive, cursors
@@ -47,10 +50,12 @@ class ArchiveStore:
 
     # --- reading ------------------------------------------------------------
 
-    def _read(self, path: str, schema: str) -> DataFrame:
+    def _read(self, path: str, schema: str | StructType) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(path)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
     def base(self) -> DataFrame:
@@ -81,18 +86,19 @@ class ArchiveStore:
             (F.col("n") + F.coalesce("k", F.lit(0))).cast("bigint").alias("n_comments"),
         )
 
-    def nested(self) -> DataFrame:
-        """The current archive in the post model, appended comments after the
-        stored ones in rank order."""
-        base = self.base().select(*archive.POST_COLUMNS)
-        added = self.added_posts().select(
+    def nested(self, ids: DataFrame) -> DataFrame:
+        """The archived posts of ``ids`` in the post model, appended comments
+        after the stored ones in rank order."""
+        base = self.base().select(*archive.POST_COLUMNS).join(ids, "id", "left_semi")
+        added = self.added_posts().join(ids, "id", "left_semi").select(
             "id", "src", "title", "body", F.array().cast(EMPTY_COMMENTS).alias("comments"), "topics", "type"
         )
         order = F.struct(
             "stored_at", F.col("created_utc").isNull().alias("_late"), "created_utc", "fetched_at", "id",
             F.struct("id", "body", "type").alias("c"),
         )
-        grown = self.added_comments().groupBy("post_id").agg(F.sort_array(F.collect_list(order)).alias("_l")).select(
+        wanted = self.added_comments().join(ids.withColumnRenamed("id", "post_id"), "post_id", "left_semi")
+        grown = wanted.groupBy("post_id").agg(F.sort_array(F.collect_list(order)).alias("_l")).select(
             F.col("post_id").alias("id"), F.transform("_l", lambda x: x["c"]).alias("_more")
         )
         posts = base.unionByName(added).join(grown, "id", "left")
@@ -114,11 +120,8 @@ class ArchiveStore:
 
     def _append_new(self, rows: DataFrame, path: str, keys: list[str]) -> None:
         """Append the rows whose ``keys`` the folder does not hold yet."""
-        try:
-            held = self.spark.read.parquet(path).select(*keys)
-        except Exception:
-            held = None
-        self._append(rows if held is None else rows.join(held, keys, "left_anti"), path)
+        held = self._read(path, rows.select(*keys).schema)
+        self._append(rows.join(held, keys, "left_anti"), path)
 
     def append_posts(self, incoming: DataFrame) -> DataFrame:
         """Append posts ``(id, src, title, body, topics)`` not stored yet; one
@@ -152,15 +155,17 @@ class ArchiveStore:
         """Keep undecodable payloads ``(source, key, payload)``, each once."""
         self._append_new(rejects, self.quarantine_dir, ["source", "key"])
 
-    def publish(self, changed_ids: DataFrame) -> DataFrame:
-        """Publish each new or changed post once: one message per post and
-        version (comment count), skipping versions already in the outbox."""
-        current = self.nested().join(changed_ids.select("id").distinct(), "id", "left_semi")
-        versioned = current.withColumn("version", F.size("comments").cast("bigint"))
-        msgs = archive.encode_posts(versioned, keep=("version",))
-        sent = self._read(self.outbox_dir, OUTBOX).select("id", "version")
-        todo = msgs.join(sent, ["id", "version"], "left_anti")
-        self._append(todo.select("id", "version", "value"), self.outbox_dir)
+    def publish(self, everything: bool = False) -> DataFrame:
+        """Publish each post that was added or has grown, or every post, once
+        per version (comment count). What is due follows from the archive and
+        the outbox, so a run makes up for one that stopped before publishing."""
+        posts = self.summary().select("id", F.col("n_comments").alias("version"))
+        if not everything:
+            changed = self.added_posts().select("id").union(self.added_comments().select("post_id"))
+            posts = posts.join(changed.distinct(), "id", "left_semi")
+        due = posts.join(self._read(self.outbox_dir, OUTBOX).select("id", "version"), ["id", "version"], "left_anti")
+        versioned = self.nested(due.select("id")).withColumn("version", F.size("comments").cast("bigint"))
+        self._append(archive.encode_posts(versioned, keep=("version",)).select("id", "version", "value"), self.outbox_dir)
         return self._read(self.outbox_dir, OUTBOX).where(F.col("run") == self.run)
 
     def cursor_log(self) -> DataFrame:

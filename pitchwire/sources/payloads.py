@@ -1,13 +1,14 @@
 """Raw forum payloads: listing pages and thread fetches.
 
 Listing pages are decoded with a fixed schema (invalid JSON goes to a reject
-output). Threads nest replies to any depth, which no fixed schema can
-describe, so they are parsed into Spark's ``VARIANT`` type and walked with a
-recursive query.
+output). Threads nest replies to any depth, which no fixed schema can describe
+and which parsers that call themselves give up on, so they are read in Python
+tasks by a parser that keeps its own stack.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,12 +55,124 @@ def listing_rejects(pages: DataFrame) -> DataFrame:
     return with_listing(pages).where(~F.col("valid")).select("page_id", "forum", "fetched_at", "payload")
 
 
+def json_reader():
+    """A JSON parser for payloads of any depth and size, which raises
+    ``ValueError`` for anything else. Built as a closure, so that tasks receive
+    it by value and need no installed copy of this package."""
+    import json
+    import re
+
+    space = re.compile(r"[ \t\n\r]*").match
+    scalar = re.compile(r"true|false|null|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?").match
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def key_at(text, at):
+        at = space(text, at).end()
+        if text[at : at + 1] != '"':
+            raise ValueError("a key must be a string")
+        key, at = json.decoder.scanstring(text, at + 1, True)
+        at = space(text, at).end()
+        if text[at : at + 1] != ":":
+            raise ValueError("a key needs a value")
+        return key, at + 1
+
+    def read_deep(text):
+        at, inside = 0, []  # open containers, each with the key of the value to come
+        while True:
+            at = space(text, at).end()
+            mark = text[at : at + 1]
+            if mark and mark in "{[":
+                value, end = ({}, "}") if mark == "{" else ([], "]")
+                at = space(text, at + 1).end()
+                if text[at : at + 1] != end:
+                    key, at = key_at(text, at) if mark == "{" else (None, at)
+                    inside.append((value, key))
+                    continue
+                at += 1
+            elif mark == '"':
+                value, at = json.decoder.scanstring(text, at + 1, True)
+            else:
+                found = scalar(text, at)
+                if not found:
+                    raise ValueError("no value")
+                value, at = json.loads(found.group()), found.end()
+            while inside:
+                container, key = inside[-1]
+                named = isinstance(container, dict)
+                if named:
+                    container[key] = value
+                else:
+                    container.append(value)
+                at = space(text, at).end()
+                mark = text[at : at + 1]
+                at += 1
+                if mark == ",":
+                    if named:
+                        key, at = key_at(text, at)
+                        inside[-1] = (container, key)
+                    break
+                if mark != ("}" if named else "]"):
+                    raise ValueError("a container is not closed")
+                value = inside.pop()[0]
+            else:
+                if space(text, at).end() != len(text):
+                    raise ValueError("text after the value")
+                return value
+
+    def read(text):
+        try:
+            return json.loads(text, parse_constant=refuse)
+        except RecursionError:
+            return read_deep(text)
+
+    return read
+
+
+def text_writer():
+    """How a JSON value is read into a string column: strings as they are, with
+    lone surrogates replaced, other values as their JSON text."""
+    import json
+
+    def write(value):
+        if value is None:
+            return None
+        text = value if isinstance(value, str) else json.dumps(value)
+        return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+    return write
+
+
+_HEAD = ("name", "title", "selftext", "subreddit")
+
+
+def _thread_reader():
+    read, write, fields = json_reader(), text_writer(), _HEAD
+
+    def head(payload):
+        try:
+            thread = read(payload)
+        except (TypeError, ValueError):
+            return (False, *[None] * len(fields))
+        at = thread
+        for step in (0, "data", "children", 0, "data"):
+            kind = list if isinstance(step, int) else dict
+            at = at[step] if isinstance(at, kind) and (step in at if kind is dict else len(at) > step) else None
+        at = at if isinstance(at, dict) else {}
+        return (isinstance(thread, list), *[write(at.get(f)) for f in fields])
+
+    def heads(payloads: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([head(p) for p in payloads], columns=["valid", *fields])
+
+    return heads
+
+
 def with_thread(threads: DataFrame) -> DataFrame:
-    """Add ``v`` (the payload as a variant) and ``valid`` (a JSON array)."""
-    v = F.try_parse_json(F.col("payload"))
-    return threads.withColumn("v", v).withColumn(
-        "valid", F.try_variant_get(F.col("v"), "$", "array<variant>").isNotNull()
-    )
+    """Add ``valid`` (the payload is a JSON array) and ``head`` (name, title,
+    selftext and subreddit of the post that the thread starts with)."""
+    reader = F.pandas_udf(_thread_reader(), f"valid boolean, {', '.join(f'{f} string' for f in _HEAD)}")
+    return threads.withColumn("head", reader("payload")).withColumn("valid", F.col("head.valid"))
 
 
 def thread_rejects(threads: DataFrame) -> DataFrame:

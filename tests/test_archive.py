@@ -11,52 +11,49 @@ from pitchwire.session import work_folder
 
 from conftest import rows
 
-# archive documents made up for the test
-POSTS = [
-    ("post1", "forum", [("comment1", "post1.comment1"), ("comment2", "post1.comment2")]),
-    ("post2", "forum", [("comment3", "post2.comment3"), ("comment4", "post2.comment4")]),
-    ("post3", "social", []),
-    ("post4", "social", []),
+# Archived posts made up for the test: one comment is stored twice in a list,
+# one appears under two posts, one post has a null body, one has no comments.
+POST = ("id string, src string, title string, body string, "
+        "comments array<struct<id:string,body:string,type:string>>, topics array<string>, type string")
+STORED = [
+    ("forum_t3_kickoff", "forum", "Kick-off", None, [("forum_t1_x", "early", "comment"), ("forum_t1_x", "early", "comment")], ["final"], "post"),
+    ("forum_t3_rain", "forum", "Rain delay", "wet", [("forum_t1_x", "early", "comment"), ("forum_t1_z", None, "comment")], [], "post"),
+    ("microblog_77", "microblog", "", "goal!", [], None, "post"),
+    ("wire_9", "wire", "Line-up", "", [("wire_c", "late", "comment")], ["squad"], "post"),
 ]
 
 
 @pytest.fixture(scope="module")
 def store(spark):
-    data = [(pid, src, pid, pid, [(cid, body, "comment") for cid, body in cs], [], "post") for pid, src, cs in POSTS]
-    return spark.createDataFrame(
-        data, "id string, src string, title string, body string, "
-              "comments array<struct<id:string,body:string,type:string>>, topics array<string>, type string")
+    return spark.createDataFrame(STORED, POST)
 
 
-def test_post_by_id(store):
-    hit = archive.with_comments(store.where(F.col("id") == "post1"), True).first()
-    assert hit["title"] == "post1" and [c["id"] for c in hit["comments"]] == ["comment1", "comment2"]
-    bare = archive.with_comments(store.where(F.col("id") == "post1"), False).first()
-    assert bare["comments"] == []
-    assert store.where(F.col("id") == "nope").count() == 0
+def test_one_post_with_and_without_comments(store):
+    hit = store.where(F.col("id") == "forum_t3_rain")
+    assert [c["body"] for c in archive.with_comments(hit, True).first()["comments"]] == ["early", None]
+    assert archive.with_comments(hit, False).first()["comments"] == []
 
 
-def test_comment_lookups(spark, store):
-    flat = archive.flatten_comments(store)
-    assert [r["body"] for r in flat.where(F.col("id") == "comment1").collect()] == ["post1.comment1"]
-    assert [r["body"] for r in flat.where(F.col("id") == "comment3").collect()] == ["post2.comment3"]
-    assert flat.where(F.col("id") == "comment9").count() == 0
-    ids = spark.createDataFrame([("comment1",), ("comment2",), ("comment4",), ("comment5",)], "id string")
-    assert sorted(r["id"] for r in flat.join(ids, "id", "left_semi").collect()) == ["comment1", "comment2", "comment4"]
-    second = flat.where(F.col("id") == "comment2").first()
-    assert (second["post_id"], second["position"]) == ("post1", 1)
+def test_comments_keep_their_post_and_place(store):
+    flat = [(r["id"], r["post_id"], r["position"]) for r in archive.flatten_comments(store).collect()]
+    assert sorted(flat) == [
+        ("forum_t1_x", "forum_t3_kickoff", 0), ("forum_t1_x", "forum_t3_kickoff", 1), ("forum_t1_x", "forum_t3_rain", 0),
+        ("forum_t1_z", "forum_t3_rain", 1), ("wire_c", "wire_9", 0),
+    ]
+
 
+@pytest.mark.parametrize("wanted,found", [
+    (["wire_9", "wire_9", "wire_10"], ["wire_9"]), ([None, "microblog_77"], ["microblog_77"]), ([], []),
+])
+def test_posts_of_a_set_of_ids(spark, store, wanted, found):
+    ids = spark.createDataFrame([(i,) for i in wanted], "id string")
+    assert [r["id"] for r in archive.posts_by_ids(store, ids).collect()] == found
 
-def test_posts_by_ids_and_sources(spark, store):
-    def ids(*xs):
-        return spark.createDataFrame([(x,) for x in xs], "id string")
 
-    assert sorted(r["id"] for r in archive.posts_by_ids(store, ids("post1", "post2")).collect()) == ["post1", "post2"]
-    assert [r["id"] for r in archive.posts_by_ids(store, ids("post1", "post1", "post5")).collect()] == ["post1"]
-    assert store.count() == 4
-    assert sorted(r["id"] for r in archive.posts_by_sources(store, ["forum"]).collect()) == ["post1", "post2"]
-    assert archive.posts_by_sources(store, []).count() == 4
-    assert sorted(r["id"] for r in archive.uncommented(store, ["social"]).collect()) == ["post3", "post4"]
+@pytest.mark.parametrize("sources,n_posts,n_bare", [([], 4, 1), (["wire", "microblog"], 2, 1), (["forum"], 2, 0), (["print"], 0, 0)])
+def test_posts_of_sources(store, sources, n_posts, n_bare):
+    assert archive.posts_by_sources(store, sources).count() == n_posts
+    assert archive.uncommented(store, sources).count() == n_bare
 
 
 def test_nest_then_flatten_is_identity(spark, store):
@@ -69,17 +66,40 @@ def test_nest_then_flatten_is_identity(spark, store):
     assert rows(archive.flatten_comments(nested)) == rows(flat)
 
 
-def test_cursor_replaces_whole_structs(spark):
+def test_latest_cursor_write_counts_whole(spark):
+    # cursor writes made up for the test: equal times, and a later write that clears a state
     log = spark.createDataFrame(
-        [(1, "forum", "2026-06-01 00:00:00", ("forum_002", "forum_001"), ("forum_002", "forum_001")),
-         (2, "microblog", "2026-06-01 00:00:00", ("microblog_002", "microblog_001"), ("microblog_002", "microblog_001")),
-         (3, "forum", "2026-06-02 00:00:00", ("forum_003", "forum_002"), None)],
-        "write_seq long, src string, w string, post_state struct<newest_post_id:string,last_fetched_post_id:string>, "
+        [(11, "microblog", 50, ("microblog_8", None), ("microblog_5", "microblog_4")),
+         (12, "microblog", 50, ("microblog_9", "microblog_8"), None),
+         (7, "forum", 90, None, ("forum_t3_b", "forum_t3_a")),
+         (15, "forum", 40, ("forum_t3_c", "forum_t3_c"), None)],
+        "write_seq long, src string, at long, post_state struct<newest_post_id:string,last_fetched_post_id:string>, "
         "comment_state struct<newest_scraped_post_id:string,last_scraped_post_id:string>",
-    ).withColumn("written_at", F.col("w").cast("timestamp")).drop("w")
-    now = {r["src"]: r for r in cursors.current(log).collect()}
-    assert now["forum"]["write_seq"] == 3 and now["forum"]["comment_state"] is None
-    assert now["microblog"]["post_state"]["newest_post_id"] == "microblog_002"
+    ).withColumn("written_at", F.timestamp_seconds("at")).drop("at")
+    now = {r["src"]: (r["write_seq"], r["post_state"], r["comment_state"]) for r in cursors.current(log).collect()}
+    assert now == {"microblog": (12, ("microblog_9", "microblog_8"), None), "forum": (7, None, ("forum_t3_b", "forum_t3_a"))}
+
+
+@pytest.mark.parametrize("job,step", [
+    (job, step) for job in (forum_plans.forum_ingest, microblog_plans.microblog_ingest) for step in ("append_comments", "publish", "advance_cursor")
+])
+def test_a_rerun_makes_up_for_a_stopped_ingest(spark, sf001, monkeypatch, job, step):
+    from pitchwire.plans.store import OUTBOX, ArchiveStore
+
+    def outcome(work):
+        result = rows(job(spark, sf001, work=work))
+        return result, rows(spark.read.schema(OUTBOX).parquet(f"{work}/outbox").drop("run"))
+
+    def stop(*_, **__):
+        raise KeyboardInterrupt
+
+    work = work_folder(spark, "test_stopped")
+    with monkeypatch.context() as patch:
+        patch.setattr(ArchiveStore, step, stop)
+        with pytest.raises(KeyboardInterrupt):
+            job(spark, sf001, work=work)
+    again = outcome(work)
+    assert again == outcome(work_folder(spark, "test_undisturbed")) and again[1]
 
 
 def test_publish_round_trip(spark, sf01):

@@ -1,8 +1,10 @@
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitchwire.operators import forum
+from pitchwire.sources.payloads import thread_rejects
 
 from conftest import rows
 
@@ -36,16 +38,20 @@ def test_reply_tree_preorder(spark):
     assert shape == [(1, "t3_p", 4, 3, 1), (2, "t3_q", 0, 0, 0)]
 
 
-def test_deep_chain(spark):
-    node = _node("leaf", "x")
-    for k in range(120):
-        node = _node(f"n{k}", "b", _listing(node))
-    payload = json.dumps([_listing(), _listing(node)])
-    df = spark.createDataFrame([(1, "t3_z", payload)], "fetch_id long, link_id string, payload string").selectExpr(
-        "fetch_id", "link_id", "timestamp'2026-06-10 00:00:00' AS fetched_at", "payload")
+@pytest.mark.parametrize("depth", [250, 5000])
+def test_threads_of_any_depth(spark, depth):
+    # threads made up for the test: one chain of replies, one with a lone surrogate, one cut short
+    opening = '{"data": {"children": [{"data": {"name": "n", "body": "b", "replies": '
+    chain = opening * depth + '""' + "}}]}}" * depth
+    head = '{"data": {"children": [{"data": {"name": "t3_z", "title": "deep"}}]}}'
+    payloads = [f"[{head}, {chain}]", '[{}, {"data": {"children": [{"data": {"name": "s", "body": "\\ud83d!"}}]}}]', f"[{head}, {chain[:-1]}]"]
+    df = spark.createDataFrame(list(enumerate(payloads)), "fetch_id long, payload string").selectExpr(
+        "fetch_id", "'t3_z' AS link_id", "timestamp'2026-06-10 00:00:00' AS fetched_at", "payload")
     tree = forum.comment_tree(df)
-    assert tree.count() == 121
-    assert tree.agg({"depth": "max"}).first()[0] == 121
+    assert tree.where("fetch_id = 0").agg({"depth": "max", "seq": "max"}).first()[:] == (depth, depth - 1)
+    assert [r["body"] for r in tree.where("fetch_id = 1").collect()] == ["\ufffd!"]
+    assert {r["fetch_id"] for r in thread_rejects(df).collect()} == {2}
+    assert [r["title"] for r in forum.thread_posts(df).collect()] == ["deep"]
 
 
 def test_feed_comments_latest_wins(spark):
