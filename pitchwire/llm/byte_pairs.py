@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 
 import ahocorasick
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 
 from pitchwire.llm.corpus import slices, text_of
 
-_SPACE = r"\t-\r \x85\xa0  -     　"
+#: White space as Unicode has it, which the pattern module counts a little wider.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Pieces that a space begins and none crosses; each splits into pre-tokens alone.
 _COARSE = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _PRE_TOKENS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -159,7 +161,7 @@ def coder(vocabulary: str) -> BytePairs:
     return _open[key]
 
 
-def _encoder(shared) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+def _encoder(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = coder(shared.value)
         for batch in batches:
@@ -172,11 +174,11 @@ def _encoder(shared) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
     return encode
 
 
-def _decoder(shared) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+def _decoder(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = coder(shared.value)
         for batch in batches:
-            for start, stop in slices(pa.compute.list_value_length(batch.column("ids")).to_pylist(), 1 << 20):
+            for start, stop in slices(pc.list_value_length(batch.column("ids")).to_pylist(), 1 << 20):
                 part = batch.slice(start, stop - start)
                 texts = pa.array([pairs.decode(i) for i in part.column("ids").to_pylist()], pa.string())
                 yield pa.RecordBatch.from_arrays([part.column("record"), part.column("ids"), texts], ["record", "ids", "decoded"])
