@@ -33,9 +33,9 @@ def listing_cursor(pages: DataFrame) -> DataFrame:
     """Per forum: the ``after`` token of its latest valid page, pages and posts seen."""
     valid = payloads.with_listing(pages).where("valid")
     return valid.groupBy("forum").agg(
-        F.max_by(F.col("page.data.after"), F.struct("fetched_at", "page_id")).alias("after"),
+        F.max_by(F.col("page.after"), F.struct("fetched_at", "page_id")).alias("after"),
         F.count(F.lit(1)).alias("pages"),
-        F.sum(list_len(F.col("page.data.children"))).cast("bigint").alias("posts"),
+        F.sum(list_len(F.col("page.children"))).cast("bigint").alias("posts"),
     )
 
 

@@ -174,7 +174,7 @@ def forum_ingest(spark: SparkSession, folder: str, work: str | None = None) -> D
     # cursor: the newest listed post, and the page token where the backfill stopped
     newest = listed.orderBy(F.desc("created"), F.desc("id")).select("id").first()
     valid_pages = payloads.with_listing(pages).where("valid")
-    after = valid_pages.agg(F.max_by("page.data.after", F.struct("fetched_at", "page_id")).alias("after")).first()
+    after = valid_pages.agg(F.max_by("page.after", F.struct("fetched_at", "page_id")).alias("after")).first()
     store.advance_cursor(
         "forum", newest["id"] if newest else None,
         ("forum_" + after["after"]) if after and after["after"] else None,

@@ -1,9 +1,9 @@
 """Raw forum payloads: listing pages and thread fetches.
 
-Listing pages are decoded with a fixed schema (invalid JSON goes to a reject
-output). Threads nest replies to any depth, which no fixed schema can describe
-and which parsers that call themselves give up on, so they are read in Python
-tasks by a parser that keeps its own stack.
+Payloads that are not JSON go to a reject output. Threads nest replies to any
+depth, which no fixed schema can describe and which parsers that call themselves
+give up on, and Spark's own reader takes text after the first value; so payloads
+are read in Python tasks by a strict parser that keeps its own stack.
 """
 
 from __future__ import annotations
@@ -13,45 +13,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-S = T.StringType()
-
-# Scalar fields are read as strings (a number becomes its JSON text), so an
-# unexpected type never turns a well-formed page into a reject; numbers are
-# cast where they are used.
-LISTING_CHILD = T.StructType([
-    T.StructField("name", S), T.StructField("id", S), T.StructField("title", S),
-    T.StructField("selftext", S), T.StructField("subreddit", S), T.StructField("created", S),
-    T.StructField("created_utc", S), T.StructField("num_comments", S), T.StructField("author", S),
-])
-LISTING = T.StructType([
-    T.StructField("kind", S),
-    T.StructField("data", T.StructType([
-        T.StructField("after", S), T.StructField("before", S), T.StructField("dist", S),
-        T.StructField("children", T.ArrayType(T.StructType([
-            T.StructField("kind", S), T.StructField("data", LISTING_CHILD),
-        ]))),
-    ])),
-    T.StructField("_corrupt_record", S),
+_POST = ("name", "id", "title", "selftext", "subreddit", "created", "created_utc", "num_comments", "author")
+_PAGE = T.StructType([
+    T.StructField("valid", T.BooleanType()), T.StructField("after", T.StringType()),
+    T.StructField("children", T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in _POST]))),
 ])
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+
+
+def _listing_reader():
+    read, write, fields = json_reader(), text_writer(), _POST
+
+    def page(payload):
+        try:
+            listing = read(payload)
+        except (TypeError, ValueError):
+            return False, None, None
+        data = listing.get("data") if isinstance(listing, dict) else None
+        data = data if isinstance(data, dict) else {}
+        children = data.get("children")
+        posts = [c.get("data") if isinstance(c, dict) else None for c in children] if isinstance(children, list) else []
+        return True, write(data.get("after")), [{f: write(p.get(f)) if isinstance(p, dict) else None for f in fields} for p in posts]
+
+    def pages(payloads: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([page(p) for p in payloads], columns=["valid", "after", "children"])
+
+    return pages
 
 
 def with_listing(pages: DataFrame) -> DataFrame:
-    """Add ``page`` (decoded payload) and ``valid`` to listing pages."""
-    page = F.from_json(F.col("payload"), LISTING, _OPTIONS)
-    return pages.withColumn("page", page).withColumn(
-        "valid", F.col("page").isNotNull() & F.col("page._corrupt_record").isNull()
-    )
+    """Add ``valid`` (the payload is JSON) and ``page`` (its ``after`` token and
+    the fields of its posts as strings, numbers as their JSON text). JSON of
+    another shape is a page without posts."""
+    reader = F.pandas_udf(_listing_reader(), _PAGE).asNondeterministic()  # else each use parses again
+    return pages.withColumn("page", reader("payload")).withColumn("valid", F.col("page.valid"))
 
 
 def listing_children(pages: DataFrame) -> DataFrame:
     """One row per child of every valid page, with its 0-based position."""
     return with_listing(pages).where("valid").select(
-        "page_id", "forum", "fetched_at", F.posexplode("page.data.children").alias("child", "c")
-    ).select("page_id", "forum", "fetched_at", F.col("child").cast("int"), "c.data.*")
+        "page_id", "forum", "fetched_at", F.posexplode("page.children").alias("child", "c")
+    ).select("page_id", "forum", "fetched_at", F.col("child").cast("int"), "c.*")
 
 
 def listing_rejects(pages: DataFrame) -> DataFrame:
+    """Listing pages whose payload is not JSON, as stored."""
     return with_listing(pages).where(~F.col("valid")).select("page_id", "forum", "fetched_at", "payload")
 
 

@@ -115,3 +115,16 @@ def test_comment_latency_against_exact_quantiles(spark, sf01):
         rank = values.index(row["median_seconds"])
         assert abs(rank - 0.5 * len(values)) <= 1 + len(values) / 1000
     assert len(got) == pdf.groupby(["forum", "day"]).ngroups
+
+
+def test_listings_must_be_one_json_value(spark):
+    # made-up payloads: two pages that are JSON without posts, four that are no JSON, one odd page with a post
+    payloads = ["[]", '{"data": 5}', '{"data": {}} more', "{'data': {}}", "", None,
+                '{"data": {"after": 1, "children": [null, {"data": {"name": "t3_a", "created": 1780000000.0}}]}}']
+    pages = spark.createDataFrame([(i, "f", p) for i, p in enumerate(payloads)], "page_id long, forum string, payload string")
+    pages = pages.selectExpr("page_id", "forum", "timestamp'2026-06-05 00:00:00' AS fetched_at", "payload")
+    from pitchwire.operators import forum as operators
+    from pitchwire.sources import payloads as source
+
+    assert sorted(r["page_id"] for r in source.listing_rejects(pages).collect()) == [2, 3, 4, 5]
+    assert [(r["id"], r["title"], r["created"].timestamp()) for r in operators.listing_posts(pages).collect()] == [("forum_t3_a", "", 1780000000.0)]
