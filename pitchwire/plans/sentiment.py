@@ -11,8 +11,8 @@ from pitchwire.operators import texts
 from pitchwire.plans import messages as msg_plans
 from pitchwire.session import work_folder
 from pitchwire.sources import labeled
-from pitchwire.sources.tables import read_table
-from pitchwire.streaming import jobs, replay
+from pitchwire.sources.tables import read_table, table_path
+from pitchwire.streaming import jobs
 
 
 def labeled_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,30 +146,30 @@ def sentiment_by_source_day(spark: SparkSession, folder: str, model_path: str |
     return scored.groupBy("src", "day", "sentiment").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _sentiment_stream(spark: SparkSession, folder: str, model_path: str | None, slices: int, work: str):
+def _sentiment_stream(spark: SparkSession, folder: str, model_path: str | None, files_per_batch: int | None, work: str):
     if model_path is None:
         model_path = f"{work}/model"
         train_sentiment(spark, folder, model_path)
     weights, meta, rules_df = nb.load_model(spark, model_path)
     scorer = nb.Scorer(weights, meta["width"])
     rules = texts.rules_map(spark, rules_df)
-    source = replay.stage_replay(msg_plans.messages(spark, folder), f"{work}/replay", slices, ordered=False)
-    return jobs.run_sentiment_totals(spark, source, jobs.StreamRun(work), scorer, rules)
+    source = table_path(folder, "feed_messages")
+    return jobs.run_sentiment_totals(spark, source, jobs.StreamRun(work), scorer, rules, files_per_batch=files_per_batch)
 
 
-def sentiment_totals(spark: SparkSession, folder: str, model_path: str | None = None, slices: int = 4,
+def sentiment_totals(spark: SparkSession, folder: str, model_path: str | None = None, files_per_batch: int | None = None,
                      work: str | None = None) -> DataFrame:
     """Streamed running neg/pos counts of stream texts, scored with the model
     saved by training (trained first when no ``model_path`` is given)."""
     work = work or work_folder(spark, "sentiment_totals")
-    return _sentiment_stream(spark, folder, model_path, slices, work)
+    return _sentiment_stream(spark, folder, model_path, files_per_batch, work)
 
 
 def signed_sentiment_totals(spark: SparkSession, folder: str, negative: list[str] | None = None,
-                            model_path: str | None = None, slices: int = 4, work: str | None = None) -> DataFrame:
+                            model_path: str | None = None, files_per_batch: int | None = None, work: str | None = None) -> DataFrame:
     """Per-label running totals where the listed labels count negatively."""
     negative = negative if negative is not None else ["neg"]
-    totals = sentiment_totals(spark, folder, model_path, slices, work)
+    totals = sentiment_totals(spark, folder, model_path, files_per_batch, work)
     sign = F.when(F.col("sentiment").isin(negative), F.lit(-1)).otherwise(F.lit(1))
     return totals.select("sentiment", (sign * F.col("n")).cast("bigint").alias("total"))
 

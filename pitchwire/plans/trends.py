@@ -9,31 +9,38 @@ from pitchwire.operators import rates, topics
 from pitchwire.operators.ticks import tick_start_of
 from pitchwire.plans.messages import DECODED_MESSAGES_SQL, decoded, messages
 from pitchwire.session import work_folder
+from pitchwire.sources.messages import decoded_messages
+from pitchwire.sources.tables import table_path
 from pitchwire.streaming import jobs, replay
 
 DEFAULT_SEEDS = [("worldfinal", 0), ("matchday", 0), ("nosuchtopic", 0)]
 
 
-def _staged(spark: SparkSession, folder: str, work: str, slices: int, ordered: bool = False) -> str:
-    return replay.stage_replay(messages(spark, folder), f"{work}/replay", slices, ordered)
-
-
-def trending_topics(spark: SparkSession, folder: str, slices: int = 4, work: str | None = None,
+def trending_topics(spark: SparkSession, folder: str, files_per_batch: int | None = None, work: str | None = None,
                     trigger: dict | None = None, mode: str = "complete") -> DataFrame:
     """Final snapshot of the streamed running topic counts (``mode="update"``
     keeps only changed topics per batch)."""
-    work = work or work_folder(spark, "trending_topics")
-    source = _staged(spark, folder, work, slices)
-    return jobs.run_trending(spark, source, jobs.StreamRun(work), trigger, mode)
+    run = jobs.StreamRun(work or work_folder(spark, "trending_topics"))
+    return jobs.run_trending(spark, table_path(folder, "feed_messages"), run, trigger, mode, files_per_batch)
 
 
-def trending_topics_resume(spark: SparkSession, folder: str, slices: int = 4, stop_batches: int = 2,
+def trending_topics_resume(spark: SparkSession, folder: str, slices: int = 2, stop_seconds: float = 60,
                            work: str | None = None) -> DataFrame:
-    """Trending totals of a stream stopped after ``stop_batches`` micro-batches
-    and restarted from its checkpoint."""
-    work = work or work_folder(spark, "trending_topics_resume")
-    source = _staged(spark, folder, work, slices)
-    return jobs.run_trending_with_restart(spark, source, jobs.StreamRun(work), stop_batches=stop_batches)
+    """Trending totals of a stream that is stopped after each of ``slices`` portions
+    of the messages, or after ``stop_seconds``, and restarted from its checkpoint."""
+    run = jobs.StreamRun(work or work_folder(spark, "trending_topics_resume"))
+    return jobs.run_trending_in_parts(replay.time_slices(messages(spark, folder), slices), run, stop_seconds)
+
+
+def trending_topics_carryover(spark: SparkSession, folder: str, cut: str = "2026-06-25T00:00:00Z",
+                              work: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Topic totals of an earlier period, carried on by a stream of the messages
+    from ``cut`` on: per topic its initial total, what the stream added, and both."""
+    run = jobs.StreamRun(work or work_folder(spark, "trending_topics_carryover"))
+    start = F.to_timestamp(F.lit(cut))
+    before = decoded_messages(messages(spark, folder).where(F.col("ts") < start))
+    stream = replay.file_stream(spark, table_path(folder, "feed_messages")).where(F.col("ts") >= start)
+    return jobs.run_carried_topics(stream, topics.topic_counts(before).withColumnRenamed("n", "initial"), run, trigger)
 
 
 def trending_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,12 +80,11 @@ def trending_topics_approx(spark: SparkSession, folder: str, k: int = 100, track
     return topics.approx_top_topics(decoded(spark, folder), k, tracked)
 
 
-def topic_heat(spark: SparkSession, folder: str, topic: str = "worldfinal", slices: int = 4,
+def topic_heat(spark: SparkSession, folder: str, topic: str = "worldfinal", files_per_batch: int | None = None,
                work: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Streamed heat of one topic: postings per millisecond of stream time."""
-    work = work or work_folder(spark, "topic_heat")
-    source = _staged(spark, folder, work, slices)
-    return jobs.run_topic_heat(spark, source, jobs.StreamRun(work), topic, trigger)
+    run = jobs.StreamRun(work or work_folder(spark, "topic_heat"))
+    return jobs.run_topic_heat(spark, table_path(folder, "feed_messages"), run, topic, trigger, files_per_batch)
 
 
 def topic_heat_batch(spark: SparkSession, folder: str, topic: str = "worldfinal") -> DataFrame:
@@ -94,9 +100,8 @@ def topic_heat_series(spark: SparkSession, folder: str, topic: str = "worldfinal
 def word_count(spark: SparkSession, folder: str, slices: int = 4, delay: str = "10 minutes",
                work: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Streamed raw word counts per 2-second tick, state bounded by a watermark."""
-    work = work or work_folder(spark, "word_count")
-    source = _staged(spark, folder, work, slices, ordered=True)
-    return jobs.run_word_count(spark, source, jobs.StreamRun(work), delay, trigger)
+    run = jobs.StreamRun(work or work_folder(spark, "word_count"))
+    return jobs.run_word_count(replay.time_slices(messages(spark, folder), slices), run, delay, trigger)
 
 
 # --- results stated in DuckDB SQL, over the captured tables as views of their

@@ -15,9 +15,6 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.cteRecursionLevelLimit": "-1",
     "spark.sql.cteRecursionRowLimit": "-1",
-    # Update-mode sinks receive every change in the data batches themselves;
-    # state of closed ticks is still evicted by the next data batch.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Streaming state (all-time topic totals, open ticks) lives in RocksDB, off
     # the JVM heap, so it can grow with the number of keys.
     "spark.sql.streaming.stateStore.providerClass":

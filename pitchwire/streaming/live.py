@@ -60,5 +60,10 @@ def follow_word_count(stream: DataFrame, work: str, delay: str = "10 minutes", i
 
 
 def current_snapshot(spark: SparkSession, work: str, schema: str) -> DataFrame:
-    """The newest complete snapshot written under ``work`` so far."""
+    """The newest finished snapshot of totals written under ``work`` so far."""
     return runner.final_snapshot(spark, jobs.StreamRun(work).snapshots, schema)
+
+
+def current_word_counts(spark: SparkSession, work: str) -> DataFrame:
+    """The counts per tick and word so far: that stream writes only what changed."""
+    return runner.latest_updates(spark, jobs.StreamRun(work).snapshots, ["tick_start", "word"], jobs.WORDS_SCHEMA)

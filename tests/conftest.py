@@ -30,6 +30,12 @@ def sf001(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
+def in_files(df, folder, files):
+    """``df`` written as a table of about so many files, for streams that take one at a time."""
+    df.repartition(files).write.parquet(folder)
+    return folder
+
+
 def rows(df, *order):
     """Collected rows as sorted tuples."""
     out = [tuple(r) for r in df.collect()]

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pitchwire.operators import rates
 from pitchwire.operators import sentiment as nb
 from pitchwire.session import work_folder
-from pitchwire.streaming import jobs, replay
+from pitchwire.streaming import jobs
+
+from conftest import in_files
 
 
 def _post(pid, body, topics, comments):
@@ -37,20 +39,20 @@ def ticks(spark):
 
 def _source(spark, ticks, slices):
     work = work_folder(spark, "test_ticks")
-    return work, replay.stage_replay(ticks, f"{work}/replay", slices)
+    return work, in_files(ticks, f"{work}/replay", slices)
 
 
 @pytest.mark.parametrize("slices", [1, 4])
 def test_trending(spark, ticks, slices):
     work, source = _source(spark, ticks, slices)
-    got = {r["topic"]: r["n"] for r in jobs.run_trending(spark, source, jobs.StreamRun(work)).collect()}
+    got = {r["topic"]: r["n"] for r in jobs.run_trending(spark, source, jobs.StreamRun(work), files_per_batch=1).collect()}
     assert got == {"a": 4, "b": 2, "A": 1}
 
 
 @pytest.mark.parametrize("slices", [1, 4])
 def test_heat(spark, ticks, slices):
     work, source = _source(spark, ticks, slices)
-    got = jobs.run_topic_heat(spark, source, jobs.StreamRun(work), "a").first()
+    got = jobs.run_topic_heat(spark, source, jobs.StreamRun(work), "a", files_per_batch=1).first()
     assert (got["postings"], got["millis"]) == (7, 8000)
     assert got["rate"] == pytest.approx(7 / 8000)
 
@@ -65,5 +67,5 @@ def test_sentiment(spark, ticks):
                                   "line_no long, label double, clean string")
     scorer = nb.Scorer(nb.fit(lines))
     work, source = _source(spark, ticks, 3)
-    got = {r["sentiment"]: r["n"] for r in jobs.run_sentiment_totals(spark, source, jobs.StreamRun(work), scorer, None).collect()}
+    got = {r["sentiment"]: r["n"] for r in jobs.run_sentiment_totals(spark, source, jobs.StreamRun(work), scorer, None, files_per_batch=1).collect()}
     assert got == {"neg": 3, "pos": 5}

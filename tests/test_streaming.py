@@ -2,36 +2,58 @@ from pitchwire.plans import messages, sentiment, trends
 from pitchwire.session import work_folder
 from pitchwire.streaming import jobs, replay
 
-from conftest import rows
+from conftest import in_files, rows
 
 
 def test_streamed_trending_equals_batch(spark, sf01):
-    streamed = trends.trending_topics(spark, sf01, slices=4)
+    streamed = trends.trending_topics(spark, sf01)
     assert rows(streamed) == rows(trends.trending_counts(spark, sf01))
 
 
 def test_update_mode_trending_equals_batch(spark, sf01):
-    streamed = trends.trending_topics(spark, sf01, slices=3, mode="update")
+    streamed = trends.trending_topics(spark, sf01, mode="update")
     assert rows(streamed) == rows(trends.trending_counts(spark, sf01))
 
 
 def test_resume_counts_each_message_once(spark, sf01):
     batch = rows(trends.trending_counts(spark, sf01))
-    for stop in (1, 3):
-        assert rows(trends.trending_topics_resume(spark, sf01, slices=5, stop_batches=stop)) == batch
+    for slices, seconds in ((3, 60), (4, 0.7)):
+        assert rows(trends.trending_topics_resume(spark, sf01, slices=slices, stop_seconds=seconds)) == batch
+
+
+def test_initial_totals_are_added_once(spark, sf01):
+    total = rows(trends.trending_counts(spark, sf01))
+    work = work_folder(spark, "test_carryover")
+    for cut in ("2026-06-25T00:00:00Z", "2026-06-25T00:00:00Z", "2030-01-01T00:00:00Z"):
+        # the second run is a restart of the first
+        got = trends.trending_topics_carryover(spark, sf01, cut, work=work if cut < "2030" else None)
+        assert rows(got.select("topic", "n")) == total
+        assert got.where("n <> initial + added").isEmpty()
+        assert got.where("added > 0").isEmpty() == (cut > "2030")
+
+
+def test_unfinished_snapshots_are_not_read(spark):
+    from pitchwire.streaming import runner
+
+    out = work_folder(spark, "test_snapshots")
+    whole = spark.createDataFrame([("a", 1), ("b", 2)], "topic string, n long")
+    runner.snapshot_sink(out)(whole, 7)
+    # a copy of a later batch that a failure cut short
+    whole.limit(1).selectExpr("*", "8L AS batch", "'0' AS run").write.mode("append").partitionBy("batch", "run").parquet(out)
+    assert rows(runner.final_snapshot(spark, out, jobs.TRENDING_SCHEMA)) == [("a", 1), ("b", 2)]
 
 
 def test_quarantine_holds_rejects(spark, sf01):
     work = work_folder(spark, "test_trending")
-    source = replay.stage_replay(messages.messages(spark, sf01), f"{work}/replay", 3)
+    source = in_files(messages.messages(spark, sf01), f"{work}/replay", 3)
     run = jobs.StreamRun(work)
-    jobs.run_trending(spark, source, run)
+    jobs.run_trending(spark, source, run, files_per_batch=1)
     held = spark.read.parquet(run.quarantine).select("msg_partition", "msg_offset")
     assert rows(held) == rows(messages.message_rejects(spark, sf01).select("msg_partition", "msg_offset"))
 
 
 def test_streamed_heat_equals_batch(spark, sf01):
-    got = trends.topic_heat(spark, sf01, slices=3).collect()[0]
+    got = trends.topic_heat(spark, sf01).collect()[0]
     want = trends.topic_heat_batch(spark, sf01).collect()[0]
     assert (got["postings"], got["millis"]) == (want["postings"], want["millis"])
     series = trends.topic_heat_series(spark, sf01).orderBy("tick_start")
@@ -44,7 +66,7 @@ def test_streamed_word_count_equals_batch(spark, sf001):
 
 
 def test_sentiment_totals_law(spark, sf01):
-    totals = {r["sentiment"]: r["n"] for r in sentiment.sentiment_totals(spark, sf01, slices=3).collect()}
+    totals = {r["sentiment"]: r["n"] for r in sentiment.sentiment_totals(spark, sf01).collect()}
     assert set(totals) == {"neg", "pos"}
     assert totals["neg"] + totals["pos"] == messages.all_texts(spark, sf01).count()
 
@@ -54,10 +76,10 @@ def test_streamed_totals_equal_batch_scores_with_same_model(spark, sf01, tmp_pat
 
     path = str(tmp_path / "full_model")
     nb.save_model(spark, sentiment.nb_fit(spark, sf01), path, messages.rule_table(spark, sf01))
-    streamed = {r["sentiment"]: r["n"] for r in sentiment.sentiment_totals(spark, sf01, model_path=path, slices=3).collect()}
+    streamed = {r["sentiment"]: r["n"] for r in sentiment.sentiment_totals(spark, sf01, model_path=path).collect()}
     batch = {r["sentiment"]: r["count"] for r in sentiment.score_texts(spark, sf01).groupBy("sentiment").count().collect()}
     assert streamed == {"neg": batch.get("neg", 0), "pos": batch.get("pos", 0)}
-    signed = {r["sentiment"]: r["total"] for r in sentiment.signed_sentiment_totals(spark, sf01, model_path=path, slices=2).collect()}
+    signed = {r["sentiment"]: r["total"] for r in sentiment.signed_sentiment_totals(spark, sf01, model_path=path).collect()}
     assert signed == {"neg": -streamed["neg"], "pos": streamed["pos"]}
 
 
@@ -65,8 +87,8 @@ def test_live_follow_on_processing_time(spark, sf001):
     from pitchwire.streaming import live
 
     work = work_folder(spark, "test_live")
-    source = replay.stage_replay(messages.messages(spark, sf001), f"{work}/replay", 2)
-    queries = live.follow_trending(replay.file_stream(spark, source), work, interval="1 second")
+    source = in_files(messages.messages(spark, sf001), f"{work}/replay", 2)
+    queries = live.follow_trending(replay.file_stream(spark, source, 1), work, interval="1 second")
     try:
         for q in queries:
             q.processAllAvailable()
@@ -80,8 +102,8 @@ def test_streamed_jobs_on_dirty_tables(spark, data_root):
     import os
 
     odd = os.path.join(data_root, "odd")
-    assert rows(trends.trending_topics(spark, odd, slices=3)) == rows(trends.trending_counts(spark, odd))
-    got = trends.topic_heat(spark, odd, slices=2).first()
+    assert rows(trends.trending_topics(spark, odd)) == rows(trends.trending_counts(spark, odd))
+    got = trends.topic_heat(spark, odd).first()
     want = trends.topic_heat_batch(spark, odd).first()
     assert (got["postings"], got["millis"]) == (want["postings"], want["millis"])
     assert rows(trends.word_count(spark, odd, slices=2)) == rows(messages.word_count_batch(spark, odd))
@@ -91,8 +113,8 @@ def test_live_top_topics(spark, sf001):
     from pitchwire.streaming import live
 
     work = work_folder(spark, "test_live_top")
-    source = replay.stage_replay(messages.messages(spark, sf001), f"{work}/replay", 2)
-    queries = live.follow_top_topics(replay.file_stream(spark, source), work, k=10, interval="1 second")
+    source = in_files(messages.messages(spark, sf001), f"{work}/replay", 2)
+    queries = live.follow_top_topics(replay.file_stream(spark, source, 1), work, k=10, interval="1 second")
     try:
         for q in queries:
             q.processAllAvailable()
@@ -103,8 +125,14 @@ def test_live_top_topics(spark, sf001):
     assert got == rows(trends.trending_top_ten(spark, sf001).select("topic", "n"))
 
 
-def test_resume_after_time_bounded_run(spark, sf001):
-    work = work_folder(spark, "test_resume_time")
-    source = replay.stage_replay(messages.messages(spark, sf001), f"{work}/replay", 4)
-    got = jobs.run_trending_with_restart(spark, source, jobs.StreamRun(work), stop_batches=None, stop_seconds=1.0)
-    assert rows(got) == rows(trends.trending_counts(spark, sf001))
+def test_live_word_counts(spark, sf001):
+    from pitchwire.streaming import live
+
+    work = work_folder(spark, "test_live_words")
+    source = in_files(messages.messages(spark, sf001), f"{work}/replay", 1)
+    (query,) = live.follow_word_count(replay.file_stream(spark, source), work, interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(live.current_word_counts(spark, work)) == rows(messages.word_count_batch(spark, sf001))
