@@ -109,8 +109,9 @@ def token_frequencies(clean: DataFrame) -> DataFrame:
 
 
 def content_frequencies(clean: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Token frequencies without empty tokens and without listed stop words."""
-    freq = token_frequencies(clean).where(F.col("token") != "")
+    """``(token, n)`` without empty tokens and without listed stop words."""
+    words = clean.select(F.explode(text.split_tokens(F.col("clean"))).alias("token")).where(F.col("token") != "")
+    freq = words.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     return freq.join(stop_words, freq["token"] == stop_words["word"], "left_anti").select("token", "n")
 
 

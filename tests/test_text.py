@@ -129,3 +129,11 @@ def test_hashed_tf_against_python_statement(spark, sf01):
             want[(r["msg_partition"], r["msg_offset"], r["pos"], java_bucket(w))] += 1
     got = {(r["msg_partition"], r["msg_offset"], r["pos"], r["bucket"]): r["tf"] for r in messages.hashed_tf(spark, sf01).collect()}
     assert got == dict(want)
+
+
+def test_content_words_are_cleaned_words_without_stop_words(spark, sf001):
+    from pitchwire.plans import messages
+
+    stop = {r["word"] for r in messages.stop_word_list(spark, sf001).collect()}
+    want = {r["token"]: r["n"] for r in messages.cleaned_word_count(spark, sf001).collect() if r["token"] and r["token"] not in stop}
+    assert {r["token"]: r["n"] for r in messages.content_word_count(spark, sf001).collect()} == want
