@@ -115,3 +115,19 @@ def test_chains_ascend_in_both_texts():
     links = [(0, 100), (5, 105), (10, 20), (11, 111), (400, 300)]
     best = max(passages.chains(links), key=len)
     assert best == [(0, 100), (5, 105), (11, 111)]
+
+
+def test_each_link_is_in_one_chain():
+    links = [(0, 0), (5, 5), (10, 10), (6, 40), (12, 46)]
+    assert sorted(x for chain in passages.chains(links) for x in chain) == sorted(links)
+
+
+def test_passages_around_different_text(spark):
+    rng = random.Random(11)
+    texts, expected = [], set()
+    for i, (size, between) in enumerate([(60, 60), (100, 100), (200, 250), (60, 40), (300, 90)] * 4):
+        header, footer = words(rng, size), words(rng, size)
+        texts += [" ".join(header + words(rng, between) + footer) for _ in range(2)]
+        expected |= {(2 * i + 1, 2 * i, 0, size), (2 * i + 1, 2 * i, size + between, size)}
+    found = passages.repeated_passages(table(spark, texts)).collect()
+    assert {tuple(r)[:4] for r in found} == expected and len(found) == len(expected)
