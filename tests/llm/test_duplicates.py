@@ -131,3 +131,18 @@ def test_passages_around_different_text(spark):
         expected |= {(2 * i + 1, 2 * i, 0, size), (2 * i + 1, 2 * i, size + between, size)}
     found = passages.repeated_passages(table(spark, texts)).collect()
     assert {tuple(r)[:4] for r in found} == expected and len(found) == len(expected)
+
+
+def test_passages_of_frequent_lines(spark):
+    rng = random.Random(12)
+    texts, expected = [], {}
+    for count, size in [(2, 40), (3, 30), (5, 30), (2, 45)] * 5:
+        lines = [words(rng, size) for _ in range(count)]
+        texts += [" ".join(words(rng, 30) + line + words(rng, 30)) for line in lines]
+        texts += [" ".join(words(rng, 30) + sum(lines, []) + words(rng, 30)) for _ in range(2)]
+        expected[len(texts) - 1] = (len(texts) - 2, set(range(30, 30 + count * size)))
+    covered = {i: set() for i in expected}
+    for r in passages.repeated_passages(table(spark, texts)).collect():
+        assert r["source_id"] == expected[r["doc_id"]][0]
+        covered[r["doc_id"]] |= set(range(r["first_word"], r["first_word"] + r["n_words"]))
+    assert covered == {i: span for i, (_, span) in expected.items()}
