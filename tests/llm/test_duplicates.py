@@ -146,3 +146,13 @@ def test_passages_of_frequent_lines(spark):
         assert r["source_id"] == expected[r["doc_id"]][0]
         covered[r["doc_id"]] |= set(range(r["first_word"], r["first_word"] + r["n_words"]))
     assert covered == {i: span for i, (_, span) in expected.items()}
+
+
+def test_passages_with_one_changed_word(spark):
+    rng = random.Random(13)
+    texts = []
+    for i in range(300):
+        shared = words(rng, 51 + i % 5)
+        texts += [" ".join(words(rng, 40) + copy + words(rng, 40)) for copy in (shared, [*shared[:25], "changed", *shared[26:]])]
+    found = [tuple(r)[:4] for r in passages.repeated_passages(table(spark, texts)).collect()]
+    assert sorted(found) == [(2 * i + 1, 2 * i, 40, 51 + i % 5) for i in range(300)]
