@@ -40,6 +40,18 @@ def test_rule_counts_and_verdicts(spark):
     assert quality_rules.quality_report(docs.limit(0)).count() == 0
 
 
+def test_groups_with_much_junk(spark):
+    rng = random.Random(10)
+    plain = lambda: " ".join("".join(rng.choice("aeinrst") for _ in range(5)) for _ in range(90))
+    rows = []
+    for source, share, least in [("some", 0.1, 0.07), ("much", 0.4, 0.07), ("most", 0.7, 0.12)]:
+        for i in range(300):
+            rate = rng.uniform(least, 0.39) if i < 300 * share else 0.0  # made up symbol rates
+            rows.append((len(rows), plain() + "#" * round(450 * rate / (1 - rate)), "en", source, rate == 0))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, good boolean")
+    assert {r["doc_id"] for r in quality_rules.quality_report(docs).filter("kept").collect()} == {r[0] for r in rows if r[4]}
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     folder = f"{data_root}/sf0.01"
     scores = jobs.quality_scores(spark, folder)
