@@ -156,3 +156,13 @@ def test_passages_with_one_changed_word(spark):
         texts += [" ".join(words(rng, 40) + copy + words(rng, 40)) for copy in (shared, [*shared[:25], "changed", *shared[26:]])]
     found = [tuple(r)[:4] for r in passages.repeated_passages(table(spark, texts)).collect()]
     assert sorted(found) == [(2 * i + 1, 2 * i, 40, 51 + i % 5) for i in range(300)]
+
+
+def test_few_passages_cover_all_words():
+    rng = random.Random(14)
+    for _ in range(500):
+        found = [(low, low + rng.randint(1, 30), 1.0) for low in rng.choices(range(120), k=rng.randint(0, 20))]
+        chosen = passages.covering(found)
+        words_in = lambda spans: {w for low, high, _ in spans for w in range(low, high)}
+        assert set(chosen) <= set(found) and words_in(chosen) == words_in(found)
+        assert all(a[1] <= c[0] for a, c in zip(chosen, chosen[2:]))
