@@ -1,5 +1,5 @@
 """Corpus jobs over one data folder: functions of ``(spark, folder)`` that read
-``documents``, ``pages`` or ``labels`` and return a DataFrame. Vocabulary files
+``documents``, ``pages``, ``labels`` or ``embeddings`` and return a DataFrame. Vocabulary files
 are looked up in ``tokenizers``, by default the folder in ``TOKENIZER_DIR``."""
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchwire.llm import (
-    byte_pairs, exact_duplicates, near_duplicates, packing, page_language, page_text, passages, quality_model, quality_rules, token_counts,
+    byte_pairs, exact_duplicates, near_duplicates, packing, page_language, page_text, passages, quality_model, quality_rules, secret_scan,
+    token_alignment, token_counts, whitening,
 )
 from pitchwire.sources.tables import table_path
 
@@ -55,10 +56,14 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
     return packing.pack(_table(spark, folder, "documents"), vocabulary(tokenizers))
 
 
+def pieces(tokenizers: str | None = None) -> bytes:
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], PIECES), "rb") as file:
+        return file.read()
+
+
 def token_totals(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Words and unigram tokens of every document."""
-    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], PIECES), "rb") as file:
-        return token_counts.token_counts(_table(spark, folder, "documents"), file.read())
+    return token_counts.token_counts(_table(spark, folder, "documents"), pieces(tokenizers))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,3 +84,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return page_text.page_texts(_table(spark, folder, "pages"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the byte-pair tokens of every document correspond to its SentencePiece tokens."""
+    return token_alignment.token_alignment(_table(spark, folder, "documents"), vocabulary(tokenizers), pieces(tokenizers))
+
+
+def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and random strings in every document."""
+    return secret_scan.secret_report(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the first principal components, scaled to unit variance."""
+    return whitening.whitened(_table(spark, folder, "embeddings"))
