@@ -79,6 +79,56 @@ def n_comments(archive: DataFrame) -> DataFrame:
     return archive.select("id", "src", "title", "body", "topics", list_len(F.col("comments")).cast("bigint").alias("n_comments"))
 
 
+MESSAGE_ORDER = ["ts", "msg_partition", "msg_offset"]
+
+
+def posts_of_messages(decoded: DataFrame) -> DataFrame:
+    """The archive that the post messages of a stream add up to, one row per id.
+
+    Title, body, source and topics are those of the last message. Comments gather
+    over all messages, so that one which carries a shorter list removes nothing: each
+    comes once, at the place where it was first listed, with the text it was last
+    given. Both picks aggregate before the shuffle, however often a post is sent
+    again."""
+    posts = decoded.where((F.col("type") == "post") & F.col("id").isNotNull())
+    order = F.struct(*MESSAGE_ORDER)
+    last = posts.groupBy("id").agg(F.max_by(F.struct("src", "title", "body", "topics"), order).alias("p"))
+    listed = posts.select("id", order.alias("message"), F.posexplode("comments").alias("at", "c")).where("c.id IS NOT NULL")
+    place = F.struct("message", "at")
+    merged = listed.groupBy("id", F.col("c.id").alias("comment")).agg(
+        F.min(place).alias("first"), F.max_by(F.struct("c.body", "c.type"), place).alias("last")
+    )
+    entry = F.struct("first", F.struct(F.col("comment").alias("id"), "last.body", "last.type").alias("c"))
+    lists = merged.groupBy("id").agg(F.transform(F.array_sort(F.collect_list(entry)), lambda e: e["c"]).alias("comments"))
+    return last.join(lists, "id", "left").select(
+        "id", "p.src", F.coalesce("p.title", F.lit("")).alias("title"), F.coalesce("p.body", F.lit("")).alias("body"),
+        F.coalesce("p.topics", F.array().cast("array<string>")).alias("topics"), F.coalesce("comments", empty_comments()).alias("comments"),
+    )
+
+
+def unlisted_comments(decoded: DataFrame) -> DataFrame:
+    """Messages that are bare comments which no post message lists."""
+    listed = decoded.where((F.col("type") == "post") & F.col("id").isNotNull()).select(F.explode("comments.id").alias("id"))
+    return decoded.where("type = 'comment'").select(*MESSAGE_ORDER, "id", "body").join(listed, "id", "left_anti")
+
+
+def unpublished(archive: DataFrame, decoded: DataFrame) -> DataFrame:
+    """``(id, published, missing)`` of the stored posts that the stream lacks or has
+    without some comment: whether the post itself was sent, and how many of its
+    comments never were, by themselves or with any post. All ids are looked up in one
+    join, posts and comments together."""
+    sent = decoded.select("id", F.lit(True).alias("itself")).unionByName(
+        decoded.select(F.explode("comments.id").alias("id"), F.lit(False).alias("itself"))
+    ).where("id IS NOT NULL").groupBy("id").agg(F.max("itself").alias("itself"))
+    held = archive.select(F.col("id").alias("post"), "id", F.lit(True).alias("post_itself")).unionByName(
+        flatten_comments(archive).where("id IS NOT NULL").select(F.col("post_id").alias("post"), "id", F.lit(False).alias("post_itself")).distinct()
+    )
+    found = held.join(sent, "id", "left")
+    published = F.max(F.col("post_itself") & F.coalesce("itself", F.lit(False)))
+    missing = F.sum((~F.col("post_itself") & F.col("itself").isNull()).cast("bigint"))
+    return found.groupBy(F.col("post").alias("id")).agg(published.alias("published"), missing.alias("missing")).where("NOT published OR missing > 0")
+
+
 def encode_posts(posts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(id, value)``: each post as one JSON message with exactly the post
     fields, nulls written as null; title and body default to "" and type to

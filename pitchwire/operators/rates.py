@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchwire.functions.records import list_len
-from pitchwire.operators.ticks import TICK_MILLIS, tick_number, tick_start_of
+from pitchwire.operators.ticks import TICK_MILLIS, tick_number, tick_start_of, utc_day
 from pitchwire.operators.windows import running_total
 from pitchwire.sources.messages import with_decoded
 
@@ -58,11 +58,6 @@ def topic_heat_series(spark: SparkSession, messages: DataFrame, topic: str, bloc
     ).withColumn("rate", F.col("postings") / F.col("millis"))
 
 
-def utc_day(ts) -> F.Column:
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def postings_by_source(decoded: DataFrame) -> DataFrame:
     day = utc_day(F.col("ts"))
     return decoded.groupBy(F.col("src"), day.alias("day")).agg(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchwire.functions.records import list_len
-from pitchwire.operators.ticks import tick_number, tick_start_of
+from pitchwire.operators.ticks import tick_number, tick_start_of, utc_day
 from pitchwire.operators.windows import running_total
 
 
@@ -70,12 +70,36 @@ def distinct_post_topic_counts(decoded: DataFrame) -> DataFrame:
     return topic_counts(latest_posts(decoded))
 
 
-def approx_top_topics(decoded: DataFrame, k: int = 100, tracked: int = 10_000) -> DataFrame:
-    """Top topics from a mergeable frequent-items sketch of bounded size
-    (``tracked`` counters per partial aggregate)."""
-    sketch = mentions(decoded).agg(F.expr(f"approx_top_k(topic, {k}, {tracked})").alias("top"))
-    items = sketch.select(F.inline("top")).select(F.col("item").alias("topic"), F.col("count").cast("bigint").alias("n_est"))
-    return ranked(items, k, "n_est")
+SKETCHES = 64
+
+
+def approx_top_topics(decoded: DataFrame, k: int = 100, tracked: int = 3_000) -> DataFrame:
+    """Top topics in bounded memory, the same rows for the same mentions.
+
+    Topics are dealt to 64 frequent-items sketches by their hash, so that sketches of
+    tasks merge side by side. Which rare topics a sketch still holds depends on the
+    order of its input, so they only propose candidates. Those are counted exactly, and
+    only topics that no sketch can have missed are ranked: those with at least
+    ``6 / tracked`` of their sketch's mentions, by default 0.2%."""
+    mentioned = mentions(decoded).withColumn("sketch", F.pmod(F.xxhash64("topic"), F.lit(SKETCHES)))
+    tops = mentioned.groupBy("sketch").agg(F.expr(f"approx_top_k(topic, {tracked}, {tracked})").alias("top"), F.count(F.lit(1)).alias("all"))
+    candidates = tops.select("all", F.inline("top")).select(F.col("item").alias("topic"), "all")
+    counts = mentioned.join(F.broadcast(candidates), "topic").groupBy("topic", "all").agg(F.count(F.lit(1)).alias("n_est"))  # at most SKETCHES * tracked candidates
+    return ranked(counts.where(F.col("n_est") * tracked >= F.col("all") * 6).select("topic", "n_est"), k, "n_est")
+
+
+def breakouts(decoded: DataFrame, k: int = 10, days: int = 7) -> DataFrame:
+    """For each day the ``k`` topics that rise most above their own mean of the
+    ``days`` calendar days before, days without mentions counting 0: ``(day, rank,
+    topic, n, prior, rise)``. A topic's window holds one row per day at most."""
+    daily = mentions(decoded, keep=("ts",)).groupBy("topic", utc_day(F.col("ts")).alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("topic").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    risen = daily.withColumn("prior", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    above = F.col("n") * days - F.col("prior")  # in whole numbers, so that equal rises tie
+    best = F.row_number().over(Window.partitionBy("day").orderBy(above.desc(), "topic"))
+    return risen.where(above > 0).withColumn("rank", best.cast("int")).where(F.col("rank") <= k).select(
+        "day", "rank", "topic", "n", "prior", (F.col("n") - F.col("prior") / days).alias("rise")
+    )
 
 
 def duplicate_posts(decoded: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from pitchwire.operators import archive, cursors, forum, microblog
 from pitchwire.plans.forum import LATEST_FEED_COMMENTS_SQL, LISTED_POST_IDS_SQL
+from pitchwire.plans.messages import DECODED_MESSAGES_SQL, decoded, messages
 from pitchwire.plans.microblog import LATEST_STATUS_ROWS_SQL
 from pitchwire.plans.store import ArchiveStore
 from pitchwire.session import work_folder
+from pitchwire.sources.messages import RECORD_FIELDS, with_decoded
 from pitchwire.sources.tables import read_table
 
 
@@ -107,6 +109,29 @@ def publish_messages(spark: SparkSession, folder: str, work: str | None = None)
     return store._read(store.outbox_dir, "id string, version bigint, value string, run string").select("id", "value")
 
 
+def republish_missing(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Stored posts that never reached the message stream, or not with all their
+    comments, and how many comments are missing. Each is sent again, as a message in
+    the outbox folder; running it again on the same work folder sends nothing twice."""
+    store = ArchiveStore(spark, folder, work or work_folder(spark, "republish_missing"))
+    gaps = store.stage(archive.unpublished(stored(spark, folder), decoded(spark, folder)), "gaps")
+    store.publish_posts(gaps.select("id"))
+    return gaps
+
+
+def archive_from_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """The post archive rebuilt from the message stream alone, written as the table
+    ``rebuilt`` of a staging folder. Beside it, ``unlisted`` keeps bare comments that
+    no post lists and ``rejected`` the messages that can't be decoded. Messages are
+    decoded once for all three."""
+    store = ArchiveStore(spark, folder, work or work_folder(spark, "archive_from_stream"))
+    read = store.stage(with_decoded(messages(spark, folder)).withColumn("value", F.expr("CASE WHEN NOT decodes THEN value END")), "decoded")
+    records = read.where("decodes").select(*archive.MESSAGE_ORDER, *[F.col(f"rec.{f}").alias(f) for f in RECORD_FIELDS])
+    store.stage(read.where("NOT decodes").select(*archive.MESSAGE_ORDER, "value"), "rejected")
+    store.stage(archive.unlisted_comments(records), "unlisted")
+    return store.stage(archive.posts_of_messages(records), "rebuilt")
+
+
 # --- appends ----------------------------------------------------------------
 
 def _incoming_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,3 +253,40 @@ POSTS_WITHOUT_COMMENTS_SQL = """
                CAST([] AS STRUCT(id VARCHAR, body VARCHAR, type VARCHAR)[]) AS comments
         FROM post_archive
     """
+
+# Posts of the stream, comments merged over all messages of a post: in the order
+# in which they were first listed, with the text that they were last given.
+POSTS_OF_STREAM_SQL = DECODED_MESSAGES_SQL + """,
+posts AS (
+  SELECT *, row_number() OVER (ORDER BY ts, msg_partition, msg_offset) AS message FROM decoded
+  WHERE type = 'post' AND id IS NOT NULL
+), listed AS (
+  SELECT id, message, k, json_extract(j, '$.comments[' || CAST(k AS VARCHAR) || ']') AS c
+  FROM posts, range(0, CAST(coalesce(json_array_length(j, '$.comments'), 0) AS BIGINT)) t(k)
+), merged AS (
+  SELECT id, json_extract_string(c, '$.id') AS comment, min((message, k)) AS first,
+         arg_max({'body': json_extract_string(c, '$.body'), 'type': json_extract_string(c, '$.type')}, (message, k)) AS last
+  FROM listed WHERE json_extract_string(c, '$.id') IS NOT NULL GROUP BY ALL
+), lists AS (
+  SELECT id, list({'id': comment, 'body': last.body, 'type': last.type} ORDER BY first) AS comments FROM merged GROUP BY id
+)
+SELECT p.id, json_extract_string(j, '$.src') AS src, coalesce(json_extract_string(j, '$.title'), '') AS title,
+       coalesce(p.body, '') AS body, coalesce(p.topics, []) AS topics,
+       coalesce(l.comments, CAST([] AS STRUCT(id VARCHAR, body VARCHAR, type VARCHAR)[])) AS comments
+FROM (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY id ORDER BY message DESC) = 1) p
+LEFT JOIN lists l USING (id)
+"""
+
+# Stored posts that no message carries, or whose stored comments no message carries.
+UNPUBLISHED_POSTS_SQL = DECODED_MESSAGES_SQL + """,
+sent AS (
+  SELECT id FROM decoded WHERE id IS NOT NULL
+  UNION SELECT unnest(CAST(json_extract_string(j, '$.comments[*].id') AS VARCHAR[])) FROM decoded
+), gaps AS (
+  SELECT id, id IN (SELECT id FROM decoded WHERE id IS NOT NULL) AS published,
+         (SELECT count(DISTINCT c.id) FROM (SELECT unnest(comments) AS c)
+          WHERE c.id IS NOT NULL AND c.id NOT IN (SELECT id FROM sent WHERE id IS NOT NULL)) AS missing
+  FROM post_archive
+)
+SELECT * FROM gaps WHERE NOT published OR missing > 0
+"""

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchwire.operators import archive, forum
+from pitchwire.functions.records import namespace_id
+from pitchwire.operators import archive, conversations, forum
 from pitchwire.plans.store import ArchiveStore
 from pitchwire.session import work_folder
 from pitchwire.sources import payloads
@@ -74,6 +75,15 @@ def feed_comments(spark: SparkSession, folder: str) -> DataFrame:
     return forum.feed_comments(feed(spark, folder))
 
 
+def reply_threads(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole conversations rebuilt from the comment feed: where each comment's
+    thread starts, how deep it sits and how many replies it set off."""
+    threads = conversations.threads(conversations.reply_parents(feed(spark, folder)))
+    return threads.select(
+        namespace_id("forum", F.col("name")).alias("id"), namespace_id("forum", F.col("root")).alias("root_id"), "depth", "replies"
+    )
+
+
 def comments_per_post(spark: SparkSession, folder: str) -> DataFrame:
     """Comment activity per post: distinct comments, captures, time span, deletions."""
     return forum.comments_per_post(feed(spark, folder))
@@ -84,7 +94,7 @@ def comment_latency(spark: SparkSession, folder: str, accuracy: int = 10_000) ->
     the number of distinct comments on listed posts and the median and 95th
     percentile of seconds from the post's creation to the comment's. The
     percentiles come from a bounded-memory approximate aggregate."""
-    from pitchwire.operators.rates import utc_day
+    from pitchwire.operators.ticks import utc_day
 
     copy = F.struct("link_id", "forum", "created_utc")
     latest = feed(spark, folder).groupBy("name").agg(
@@ -285,3 +295,21 @@ ORPHAN_COMMENTS_SQL = f"""
 SELECT f.* FROM ({LATEST_FEED_COMMENTS_SQL}) f
 WHERE f.post_id IN (SELECT post_id FROM ({PARENT_SOURCES_SQL}) WHERE resolution = 'missing')
 """
+
+# Conversations of feed comments, walked down from their starts; comments that no
+# start leads to hang on a circle of parents.
+REPLY_THREADS_SQL = """
+WITH RECURSIVE latest AS (
+  SELECT name, parent_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY name ORDER BY fetched_at DESC, parent_id) AS rn FROM forum_comments)
+  WHERE rn = 1
+), reached AS (
+  SELECT name, [name] AS path FROM latest WHERE parent_id NOT IN (SELECT name FROM latest)
+  UNION ALL
+  SELECT l.name, list_append(r.path, l.name) FROM latest l JOIN reached r ON l.parent_id = r.name
+), below AS (
+  SELECT unnest(path) AS name, count(*) - 1 AS replies FROM reached GROUP BY 1
+)
+SELECT 'forum_' || name AS id, 'forum_' || r.path[1] AS root_id, CAST(len(r.path) AS INTEGER) AS depth, replies
+FROM latest LEFT JOIN reached r USING (name) LEFT JOIN below USING (name)
+"""

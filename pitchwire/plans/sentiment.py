@@ -136,7 +136,7 @@ def topic_sentiment(spark: SparkSession, folder: str, model_path: str | None = N
 def sentiment_by_source_day(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """neg/pos text counts per message source and UTC day, scored like
     ``score_texts``: how the mood of each feed moves over the tournament."""
-    from pitchwire.operators.rates import utc_day
+    from pitchwire.operators.ticks import utc_day
 
     scorer, rules = _scorer_and_rules(spark, folder, model_path)
     decoded = msg_plans.decoded(spark, folder).withColumn("day", utc_day(F.col("ts")))

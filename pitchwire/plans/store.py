@@ -163,6 +163,13 @@ class ArchiveStore:
         if not everything:
             changed = self.added_posts().select("id").union(self.added_comments().select("post_id"))
             posts = posts.join(changed.distinct(), "id", "left_semi")
+        return self._send(posts)
+
+    def publish_posts(self, ids: DataFrame) -> DataFrame:
+        """Publish the archived posts of ``ids`` as :meth:`publish` does."""
+        return self._send(self.summary().join(ids, "id", "left_semi").select("id", F.col("n_comments").alias("version")))
+
+    def _send(self, posts: DataFrame) -> DataFrame:
         due = posts.join(self._read(self.outbox_dir, OUTBOX).select("id", "version"), ["id", "version"], "left_anti")
         versioned = self.nested(due.select("id")).withColumn("version", F.size("comments").cast("bigint"))
         self._append(archive.encode_posts(versioned, keep=("version",)).select("id", "version", "value"), self.outbox_dir)

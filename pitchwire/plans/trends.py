@@ -75,9 +75,14 @@ def trending_topics_distinct(spark: SparkSession, folder: str) -> DataFrame:
     return topics.distinct_post_topic_counts(decoded(spark, folder))
 
 
-def trending_topics_approx(spark: SparkSession, folder: str, k: int = 100, tracked: int = 10_000) -> DataFrame:
-    """Top topics with approximate counts from a bounded-memory sketch."""
-    return topics.approx_top_topics(decoded(spark, folder), k, tracked)
+def trending_topics_approx(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """Top topics, found in bounded memory by sketches."""
+    return topics.approx_top_topics(decoded(spark, folder), k)
+
+
+def breakout_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day the ten topics that rise most above their own level of the week before."""
+    return topics.breakouts(decoded(spark, folder))
 
 
 def topic_heat(spark: SparkSession, folder: str, topic: str = "worldfinal", files_per_batch: int | None = None,
@@ -141,3 +146,18 @@ LATEST_POST_TOPIC_COUNTS_SQL = DECODED_MESSAGES_SQL + """
             FROM decoded WHERE type = 'post' AND id IS NOT NULL) WHERE rn = 1)
         WHERE topic IS NOT NULL GROUP BY topic
     """
+
+# Per UTC day, the ten topics with the greatest rise above a seventh of their
+# mentions on the seven days before.
+BREAKOUT_TOPICS_SQL = DECODED_MESSAGES_SQL + """,
+daily AS (
+  SELECT topic, CAST(m.ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n
+  FROM mentions m WHERE topic IS NOT NULL GROUP BY ALL
+), risen AS (
+  SELECT a.day, a.topic, a.n, CAST(coalesce(sum(b.n), 0) AS BIGINT) AS prior
+  FROM daily a LEFT JOIN daily b ON b.topic = a.topic AND b.day BETWEEN a.day - 7 AND a.day - 1 GROUP BY ALL
+)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY 7 * n - prior DESC, topic) AS INTEGER) AS rank,
+       topic, n, prior, n - prior / 7 AS rise
+FROM risen WHERE 7 * n > prior QUALIFY rank <= 10
+"""
