@@ -26,6 +26,22 @@ def native_id(ns_id: Column) -> Column:
     return F.substring_index(ns_id, "_", -1)
 
 
+def status_id(native: Column) -> Column:
+    """A native id of the microblog as a number; null for anything but digits, and
+    for numbers beyond 64 bits."""
+    return F.when(native.rlike(r"\A[0-9]+\z"), native.try_cast("bigint"))
+
+
+def day_start(date: str) -> Column:
+    """Midnight UTC of a ``dd/MM/yyyy`` date, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(F.to_date(F.lit(date), "dd/MM/yyyy")).cast("bigint") * 86_400)
+
+
+def year_before(instant: Column) -> Column:
+    """The same instant of the calendar year before."""
+    return instant - F.expr("INTERVAL 1 YEAR")
+
+
 EMPTY_COMMENTS = "array<struct<id:string,body:string,type:string>>"
 
 

@@ -31,13 +31,20 @@ def squeeze_spaces(text: Column) -> Column:
 
 
 def translate_slang(text: Column, rules: Column | None) -> Column:
-    """Replace each token that is a key of the ``rules`` map column by its value."""
+    """Replace each token that is a key of ``rules`` by its value. The dictionary is a
+    list of small maps, a key being in the one that :func:`rule_place` gives, so that
+    a token is compared with a few keys however many rules there are."""
     if rules is None:
         return text
-    tokens = F.split(text, " ", -1)
-    return F.array_join(
-        F.transform(tokens, lambda w: F.coalesce(F.try_element_at(rules, w), w)), " "
-    )
+
+    def replaced(token: Column) -> Column:
+        return F.coalesce(F.try_element_at(F.get(rules, rule_place(token, F.size(rules))), token), token)
+
+    return F.array_join(F.transform(F.split(text, " ", -1), replaced), " ")
+
+
+def rule_place(token: Column, places: Column) -> Column:
+    return F.pmod(F.xxhash64(token), places).cast("int")
 
 
 def strip_punctuation(text: Column) -> Column:

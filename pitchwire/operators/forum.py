@@ -39,23 +39,10 @@ def listing_cursor(pages: DataFrame) -> DataFrame:
     )
 
 
-def _path_expr(path: str) -> str:
-    steps = "".join("['" + p.replace("'", "\\'") + "']" for p in path.split("."))
-    return f"$['data']{steps}"
-
-
 def path_equals(pages: DataFrame, path: str, value: str) -> DataFrame:
     """Children whose value at a dotted ``path`` inside ``data`` is a JSON
     string equal to ``value``; missing or null steps never match."""
-    v = F.try_parse_json(F.col("payload"))
-    children = pages.select(
-        "page_id", F.posexplode(F.try_variant_get(v, "$.data.children", "array<variant>")).alias("child", "c")
-    )
-    at = F.try_variant_get(F.col("c"), _path_expr(path), "variant")
-    is_string = F.schema_of_variant(at) == F.lit("STRING")
-    hit = children.where(at.isNotNull() & is_string & (F.try_variant_get(at, "$", "string") == F.lit(value)))
-    return hit.select("page_id", F.col("child").cast("int"),
-                      F.try_variant_get(F.col("c"), "$.data.name", "string").alias("name"))
+    return payloads.listing_values(pages, path).where(F.col("value") == F.lit(value)).select("page_id", "child", "name")
 
 
 def thread_posts(threads: DataFrame) -> DataFrame:

@@ -27,9 +27,6 @@ from pitchwire.operators import texts
 SEED = 11
 TRAIN_SHARE = 0.6
 SMOOTHING = 1.0
-# Largest model (labels x buckets) inlined into the scoring expression; larger
-# models are scored with a join on bucket.
-MAX_INLINE_WEIGHTS = 200_000
 
 # A Weyl sequence over 31 bits: consecutive line numbers are spread evenly
 # over [0, 1), so the train share is close to 0.6 overall and per label.
@@ -90,25 +87,19 @@ def fit_counts(counts: DataFrame, lines: DataFrame, width: int = hashing.DEFAULT
 
 
 class Scorer:
-    """Scores cleaned texts against a model table. The model's size is checked
-    once: small models become literal weight arrays, larger ones a join."""
+    """Scores cleaned texts against a model table, whose weights become one constant
+    array per label. They travel with the plan, so they must fit in a task's memory."""
 
     def __init__(self, model: DataFrame, width: int = hashing.DEFAULT_WIDTH):
-        self.model = model
         self.width = width
-        rows = model.limit(MAX_INLINE_WEIGHTS + 1).collect()
-        self.inline = len(rows) <= MAX_INLINE_WEIGHTS
-        if self.inline:
-            by_label: dict[float, list] = {}
-            priors: dict[float, float] = {}
-            for r in rows:
-                by_label.setdefault(r["label"], [0.0] * width)[r["bucket"]] = r["weight"]
-                priors[r["label"]] = r["prior"]
-            self.labels = sorted(by_label)
-            self.weights = by_label
-            self.priors = priors
-        else:
-            self.labels = sorted(r["label"] for r in model.select("label").distinct().collect())
+        self.weights: dict[float, list[float]] = {}
+        self.priors: dict[float, float] = {}
+        for row in model.collect():
+            if row["label"] not in self.weights:
+                self.weights[row["label"]] = [0.0] * width
+            self.weights[row["label"]][row["bucket"]] = row["weight"]
+            self.priors[row["label"]] = row["prior"]
+        self.labels = sorted(self.weights)
 
     def _score(self, buckets: Column, label: float) -> Column:
         # one constant array (folded at planning), not width literal nodes
@@ -125,18 +116,8 @@ class Scorer:
 
     def score(self, clean: DataFrame, keys: list[str]) -> DataFrame:
         """``keys``, ``score_<label>`` per label, ``prediction`` and ``sentiment``."""
-        if self.inline:
-            with_b = clean.select(*keys, texts.bucket_array(F.col("clean"), self.width).alias("_b"))
-            scores = [self._score(F.col("_b"), c) for c in self.labels]
-            named = [s.alias(score_name(c)) for s, c in zip(scores, self.labels)]
-            out = with_b.select(*keys, *named)
-        else:
-            tf = texts.hashed_tf(clean, keys=keys, width=self.width)
-            joined = tf.join(self.model, "bucket").groupBy(*keys, "label").agg(
-                F.first("prior").alias("prior"), F.sum(F.col("tf") * F.col("weight")).alias("s")
-            )
-            pivot = joined.groupBy(*keys).pivot("label", self.labels).agg(F.first(F.col("prior") + F.col("s")))
-            out = pivot.select(*keys, *[F.col(f"`{c}`").alias(score_name(c)) for c in self.labels])
+        buckets = clean.select(*keys, texts.bucket_array(F.col("clean"), self.width).alias("_b"))
+        out = buckets.select(*keys, *[self._score(F.col("_b"), c).alias(score_name(c)) for c in self.labels])
         prediction = self._argmax([F.col(score_name(c)) for c in self.labels], self.labels)
         return out.withColumn("prediction", prediction).withColumn("sentiment", sentiment_label(F.col("prediction")))
 

@@ -7,6 +7,8 @@ A text is a message body (``pos`` 0) or the i-th embedded comment body
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,6 @@ from pitchwire.operators.ticks import tick_start
 
 TEXT_KEY = ["msg_partition", "msg_offset", "pos"]
 
-# Largest rule dictionary inlined into the cleaning expression; a bigger one is
-# applied with a join instead of being shipped inside every task's plan.
-MAX_INLINE_RULES = 20_000
-
 
 def all_texts(decoded: DataFrame, keep: tuple[str, ...] = ("msg_partition", "msg_offset")) -> DataFrame:
     """One row per message body and per embedded comment body, in one pass over
@@ -33,45 +31,24 @@ def all_texts(decoded: DataFrame, keep: tuple[str, ...] = ("msg_partition", "msg
     )
 
 
-def rules_map(spark: SparkSession, rules: DataFrame | None) -> Column | None:
-    """The rule dictionary as a map literal, when it is small enough to inline
-    (its size is checked first). Returns None for no rules."""
-    if rules is None:
-        return None
-    rows = rules.limit(MAX_INLINE_RULES + 1).collect()
-    if len(rows) > MAX_INLINE_RULES:
-        raise ValueError("rule dictionary too large to inline")
-    if not rows:
+def rule_lookup(spark: SparkSession, rules: DataFrame | None) -> Column | None:
+    """The rule dictionary ``(raw, replacement)`` as a constant for
+    :func:`text.translate_slang`, for batch and streamed texts alike; None for no
+    rules. It travels with the plan, so it must fit in the memory of a task."""
+    size = 0 if rules is None else rules.count()
+    if size == 0:
         return None
-    pairs = []
-    for row in rows:
-        pairs += [F.lit(row["raw"]), F.lit(row["replacement"])]
-    return F.create_map(*pairs)
-
-
-def _translate_by_join(texts: DataFrame, keys: list[str], rules: DataFrame) -> DataFrame:
-    """Slang translation of a large dictionary: tokens are joined to the rules
-    and reassembled in order per text."""
-    squeezed = texts.select(*keys, text.squeeze_spaces(F.coalesce(F.col("text"), F.lit(""))).alias("_s"))
-    tokens = squeezed.select(*keys, F.posexplode(F.split("_s", " ", -1)).alias("_i", "_w"))
-    swapped = tokens.join(rules, tokens["_w"] == rules["raw"], "left").select(
-        *keys, "_i", F.coalesce(F.col("replacement"), F.col("_w")).alias("_w")
-    )
-    joined = swapped.groupBy(*keys).agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_i", "_w"))), lambda x: x["_w"]), " ").alias("_t")
-    )
-    return joined.select(*keys, text.lower_rtrim(text.strip_punctuation(F.col("_t"))).alias("clean"))
+    placed = rules.select("raw", "replacement", text.rule_place(F.col("raw"), F.lit(size)).alias("place"))
+    places: list[dict[str, str]] = [{} for _ in range(size)]
+    for row in placed.collect():
+        places[row["place"]][row["raw"]] = row["replacement"]
+    return F.from_json(F.lit(json.dumps(places)), "array<map<string,string>>")
 
 
 def clean_texts(texts: DataFrame, rules: DataFrame | None, keys: list[str] | None = None) -> DataFrame:
     """``keys`` plus ``clean``: every text through the full cleaning chain."""
     keys = keys or TEXT_KEY
-    spark = texts.sparkSession
-    try:
-        mapping = rules_map(spark, rules)
-    except ValueError:
-        return _translate_by_join(texts, keys, rules)
-    return texts.select(*keys, text.normalize(F.col("text"), mapping).alias("clean"))
+    return texts.select(*keys, text.normalize(F.col("text"), rule_lookup(texts.sparkSession, rules)).alias("clean"))
 
 
 def tokens(clean: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchwire.functions.records import day_start, native_id, status_id, year_before
 from pitchwire.operators import archive, cursors, forum, microblog
-from pitchwire.plans.forum import LATEST_FEED_COMMENTS_SQL, LISTED_POST_IDS_SQL
+from pitchwire.plans.forum import LATEST_FEED_COMMENTS_SQL, LISTED_POST_IDS_SQL, LISTED_POSTS_SQL
 from pitchwire.plans.messages import DECODED_MESSAGES_SQL, decoded, messages
-from pitchwire.plans.microblog import LATEST_STATUS_ROWS_SQL
+from pitchwire.plans.microblog import LATEST_STATUS_ROWS_SQL, STATUS_POSTS_SQL
 from pitchwire.plans.store import ArchiveStore
 from pitchwire.session import work_folder
+from pitchwire.sources import payloads
 from pitchwire.sources.messages import RECORD_FIELDS, with_decoded
 from pitchwire.sources.tables import read_table
 
@@ -143,6 +145,42 @@ def _incoming_posts(spark: SparkSession, folder: str) -> DataFrame:
     return listed.unionByName(statuses)
 
 
+def backfill_posts(spark: SparkSession, folder: str, as_of: str = "2027-06-25T00:00:00Z", start: str = "10/06/2026", work: str | None = None) -> DataFrame:
+    """Listed forum posts of the year up to ``as_of`` and English statuses from the
+    date ``start`` up to then, bounds included, with whether the archive had them. The
+    others are stored, and all are published; running it again on the same work folder
+    does neither twice."""
+    end = F.lit(as_of).cast("timestamp")
+    listed = forum.listing_posts(read_table(spark, folder, "forum_listings")).where(F.col("created").between(year_before(end), end))
+    statuses = microblog.status_posts(microblog.latest_statuses(read_table(spark, folder, "statuses")))
+    english = statuses.where((F.col("lang") == "en") & F.col("created_at").between(day_start(start), end))
+    posts = listed.select("id", F.lit("forum").alias("src"), "title", "body", F.array("topic").alias("topics"), F.col("created").alias("created_at")).unionByName(
+        english.select("id", "src", "title", "body", "topics", "created_at")
+    )
+    store = ArchiveStore(spark, folder, work or work_folder(spark, "backfill_posts"))
+    held = store.base().select("id", F.lit(True).alias("stored"))
+    found = store.stage(posts.join(held, "id", "left").withColumn("stored", F.coalesce("stored", F.lit(False))), "backfill")
+    store.append_posts(found.select("id", "src", "title", "body", "topics"))
+    store.publish_posts(found.select("id"))
+    return found
+
+
+def comment_fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored or new post with the native id by which its source lists comments,
+    and when comments were last fetched: a thread of a forum post, or a repost of a
+    status. Captures are reduced to one row per post before they are joined."""
+    base = stored(spark, folder).select("id", "src")
+    posts = base.unionByName(new_posts(spark, folder)).where(F.col("src").isin("forum", "microblog")).withColumn("native_id", native_id(F.col("id")))
+    posts = posts.withColumn("status_id", F.when(F.col("src") == "microblog", status_id(F.col("native_id"))))
+    threads = payloads.with_thread(read_table(spark, folder, "forum_threads")).where("valid")
+    captures = threads.select(F.lit("forum").alias("src"), native_id(F.col("link_id")).alias("key"), "fetched_at").unionByName(
+        read_table(spark, folder, "reposts").select(F.lit("microblog").alias("src"), F.col("original_id").cast("string").alias("key"), "fetched_at")
+    )
+    last = captures.groupBy("src", "key").agg(F.max("fetched_at").alias("last_fetched"))
+    key = F.when(F.col("src") == "forum", F.col("native_id")).otherwise(F.col("status_id").cast("string"))
+    return posts.withColumn("key", key).join(last, ["src", "key"], "left").select("id", "src", "native_id", "status_id", "last_fetched")
+
+
 def new_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Captured posts (listed forum posts, English statuses) not yet stored."""
     return _incoming_posts(spark, folder).join(stored(spark, folder), "id", "left_anti").select("id", "src")
@@ -290,3 +328,29 @@ sent AS (
 )
 SELECT * FROM gaps WHERE NOT published OR missing > 0
 """
+
+# Listed posts of one calendar year and English statuses since a date.
+BACKFILLED_POSTS_SQL = f"""
+SELECT *, id IN (SELECT id FROM post_archive) AS stored FROM (
+  SELECT id, 'forum' AS src, title, body, [topic] AS topics, created AS created_at FROM ({LISTED_POSTS_SQL})
+  WHERE created BETWEEN TIMESTAMPTZ '2026-06-25 00:00:00+00' AND TIMESTAMPTZ '2027-06-25 00:00:00+00'
+  UNION ALL
+  SELECT id, src, title, body, topics, created_at FROM ({STATUS_POSTS_SQL})
+  WHERE created_at BETWEEN TIMESTAMPTZ '2026-06-10 00:00:00+00' AND TIMESTAMPTZ '2027-06-25 00:00:00+00'
+    AND id IN (SELECT 'microblog_' || CAST(status_id AS VARCHAR) FROM ({LATEST_STATUS_ROWS_SQL}) WHERE lang = 'en'))
+"""
+
+# Known posts with their native ids and the last capture of their comments.
+COMMENT_FETCH_PLAN_SQL = f"""
+WITH posts AS (
+  SELECT id, src, regexp_extract(id, '[^_]*$') AS native_id
+  FROM (SELECT id, src FROM post_archive UNION ALL ({UNSTORED_POSTS_SQL})) WHERE src IN ('forum', 'microblog')
+), plan AS (
+  SELECT *, CASE WHEN src = 'microblog' AND regexp_full_match(native_id, '[0-9]+') THEN TRY_CAST(native_id AS BIGINT) END AS status_id FROM posts
+)
+SELECT p.id, src, native_id, p.status_id, coalesce(t.at, r.at) AS last_fetched FROM plan p
+LEFT JOIN (
+  SELECT regexp_extract(link_id, '[^_]*$') AS link, max(fetched_at) AS at FROM forum_threads
+  WHERE json_valid(payload) AND json_type(CAST(payload AS JSON)) = 'ARRAY' GROUP BY ALL) t ON src = 'forum' AND link = native_id
+LEFT JOIN (SELECT original_id, max(fetched_at) AS at FROM reposts GROUP BY ALL) r ON r.original_id = p.status_id
+"""

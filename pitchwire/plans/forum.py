@@ -161,7 +161,7 @@ def forum_ingest(spark: SparkSession, folder: str, work: str | None = None) -> D
         "id", F.concat(F.lit("forum_"), "link_id").alias("post_id"), "body",
         F.lit(None).cast("timestamp").alias("created_utc"), F.lit(None).cast("timestamp").alias("fetched_at"),
         "fetch_id", "seq",
-    )
+    ).where("id IS NOT NULL")
     # one row per comment id: the feed copy first, else the latest tree copy
     tree_only = tree.join(from_feed.select("id"), "id", "left_anti")
     tree_first = tree_only.groupBy("id").agg(

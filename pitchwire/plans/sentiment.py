@@ -152,7 +152,7 @@ def _sentiment_stream(spark: SparkSession, folder: str, model_path: str | None,
         train_sentiment(spark, folder, model_path)
     weights, meta, rules_df = nb.load_model(spark, model_path)
     scorer = nb.Scorer(weights, meta["width"])
-    rules = texts.rules_map(spark, rules_df)
+    rules = texts.rule_lookup(spark, rules_df)
     source = table_path(folder, "feed_messages")
     return jobs.run_sentiment_totals(spark, source, jobs.StreamRun(work), scorer, rules, files_per_batch=files_per_batch)
 

@@ -55,6 +55,34 @@ def listing_children(pages: DataFrame) -> DataFrame:
     ).select("page_id", "forum", "fetched_at", F.col("child").cast("int"), "c.*")
 
 
+def listing_values(pages: DataFrame, path: str) -> DataFrame:
+    """``(page_id, child, name, value)`` of every child of the valid pages, ``value``
+    being the string at a dotted ``path`` inside the child's data; null where a step is
+    missing or something else than a string stands there."""
+
+    def values(payloads: pd.Series) -> pd.Series:
+        read, write, steps = json_reader(), text_writer(), path.split(".")
+
+        def at(child, steps):
+            for step in steps:
+                child = child.get(step) if isinstance(child, dict) else None
+            return child
+
+        def children(payload):
+            try:
+                found = at(read(payload), ["data", "children"])
+            except (TypeError, ValueError):
+                return []
+            posts = found if isinstance(found, list) else []
+            strings = [at(p, ["data", *steps]) for p in posts]
+            return [{"name": write(at(p, ["data", "name"])), "value": write(v) if isinstance(v, str) else None} for p, v in zip(posts, strings)]
+
+        return payloads.map(children)
+
+    read = F.pandas_udf(values, "array<struct<name:string,value:string>>")
+    return pages.select("page_id", F.posexplode(read("payload")).alias("child", "c")).select("page_id", F.col("child").cast("int"), "c.*")
+
+
 def listing_rejects(pages: DataFrame) -> DataFrame:
     """Listing pages whose payload is not JSON, as stored."""
     return with_listing(pages).where(~F.col("valid")).select("page_id", "forum", "fetched_at", "payload")

@@ -40,7 +40,7 @@ def follow_sentiment(spark: SparkSession, stream: DataFrame, work: str, model_pa
     run = jobs.StreamRun(work)
     seeds = jobs.seed_sentiments(spark)
     totals = runner.start_snapshots(
-        jobs.sentiment_aggregate(stream, scorer, texts.rules_map(spark, rules_df)), run.snapshots, run.totals_ckpt,
+        jobs.sentiment_aggregate(stream, scorer, texts.rule_lookup(spark, rules_df)), run.snapshots, run.totals_ckpt,
         finish=jobs.seeded(seeds), trigger=_trigger(interval),
     )
     rejects = runner.start_quarantine(rejected_messages(stream), run.quarantine, run.quarantine_ckpt, _trigger(interval))

@@ -171,3 +171,24 @@ def test_ingest_side_outputs_written_once(spark, sf01):
 
 def read_max_seq(spark, folder):
     return spark.read.parquet(os.path.join(folder, "ingest_cursors.parquet")).agg(F.max("write_seq")).first()[0]
+
+
+def test_backfill_stores_and_sends_each_post_once(spark, sf001):
+    from pitchwire.plans.store import ArchiveStore
+
+    work = work_folder(spark, "test_backfill")
+    found = plans.backfill_posts(spark, sf001, work=work)
+    assert found.where("stored").count() > 0 and found.where("NOT stored").count() > 0
+    for _ in range(2):
+        store = ArchiveStore(spark, sf001, work)
+        assert rows(store.added_posts().select("id")) == rows(found.where("NOT stored").select("id"))
+        assert rows(store._read(store.outbox_dir, "id string").select("id")) == rows(found.select("id"))
+        plans.backfill_posts(spark, sf001, work=work)
+
+
+def test_native_status_ids(spark):
+    from pitchwire.functions.records import native_id, status_id
+
+    ids = {"microblog_12": 12, "microblog_007": 7, "plain": None, "microblog_1a": None, "microblog_": None, "microblog_9223372036854775808": None, "microblog_5\n": None}
+    df = spark.createDataFrame([(i,) for i in ids], "id string")
+    assert {r["id"]: r["n"] for r in df.select("id", status_id(native_id(df["id"])).alias("n")).collect()} == ids

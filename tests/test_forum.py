@@ -128,3 +128,15 @@ def test_listings_must_be_one_json_value(spark):
 
     assert sorted(r["page_id"] for r in source.listing_rejects(pages).collect()) == [2, 3, 4, 5]
     assert [(r["id"], r["title"], r["created"].timestamp()) for r in operators.listing_posts(pages).collect()] == [("forum_t3_a", "", 1780000000.0)]
+
+
+def test_path_equals_reads_exactly_one_json_value(spark):
+    # payloads made up for the test: plain, followed by text, with a repeated key, of another shape
+    child = '{"data": {"name": "a", "x": {"y": "v"}}}'
+    payloads = [
+        f'{{"data": {{"children": [{child}, {{"data": {{"x": {{"y": 1}}}}}}, 3]}}}}', f'{{"data": {{"children": [{child}]}}}} more',
+        f'{{"kind": 1, "kind": 2, "data": {{"children": [{child}]}}}}', '{"data": {"children": {"a": 1}}}', "[]", None, "",
+    ]
+    pages = spark.createDataFrame(list(enumerate(payloads)), "page_id long, payload string")
+    assert rows(forum.path_equals(pages, "x.y", "v")) == [(0, 0, "a"), (2, 0, "a")]
+    assert rows(forum.path_equals(pages, "x", "v")) == rows(forum.path_equals(pages, "x.y.z", "v")) == []

@@ -5,9 +5,11 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pitchwire.plans import forum, microblog
 from pitchwire.session import work_folder
+from pitchwire.sources.tables import read_table, table_path
 
 
 def table(folder, name):
@@ -16,9 +18,9 @@ def table(folder, name):
 
 def stored_state(folder):
     archive = table(folder, "post_archive")
-    lengths = {p["id"]: len(p["comments"]) for p in archive}
+    posts = {p["id"]: [p["src"], p["title"], p["body"], p["topics"], len(p["comments"])] for p in archive}
     comment_ids = {c["id"] for p in archive for c in p["comments"]}
-    return lengths, comment_ids
+    return posts, comment_ids
 
 
 def loads(text):
@@ -34,29 +36,30 @@ def walk(listing, out, post):
         data = kid.get("data") if isinstance(kid, dict) else None
         if not isinstance(data, dict):
             continue
-        if "body" in data:
+        if "body" in data and data.get("name") is not None:
             out.append(("forum_" + data["name"], post))
         walk(data.get("replies"), out, post)
 
 
+def post(data):
+    return ["forum", data.get("title") or "", data.get("selftext") or "", [data.get("subreddit")], 0]
+
+
 def expected_forum(folder):
-    lengths, stored_comments = stored_state(folder)
-    listed = {}
-    for page in table(folder, "forum_listings"):
+    posts, stored_comments = stored_state(folder)
+    listed, heads, tree = {}, {}, []
+    for page in sorted(table(folder, "forum_listings"), key=lambda p: (p["fetched_at"], p["page_id"])):
         doc = loads(page["payload"])
-        if not isinstance(doc, dict):
-            continue
-        for child in doc["data"]["children"]:
-            name = child["data"].get("name")
-            if name is not None:
-                listed["forum_" + name] = True
-    heads, tree = set(), []
-    for fetch in table(folder, "forum_threads"):
+        for child in doc["data"]["children"] if isinstance(doc, dict) else []:
+            if child["data"].get("name") is not None:
+                listed["forum_" + child["data"]["name"]] = post(child["data"])
+    for fetch in sorted(table(folder, "forum_threads"), key=lambda f: (f["fetched_at"], f["fetch_id"])):
         doc = loads(fetch["payload"])
         if not isinstance(doc, list):
             continue
         try:
-            heads.add("forum_" + doc[0]["data"]["children"][0]["data"]["name"])
+            head = doc[0]["data"]["children"][0]["data"]
+            heads["forum_" + head["name"]] = [*post(head)[:1], head.get("title"), *post(head)[2:]]
         except (KeyError, IndexError, TypeError):
             pass
         if len(doc) > 1:
@@ -67,56 +70,68 @@ def expected_forum(folder):
         if key not in latest or (c["fetched_at"], c["body"] or "") > (latest[key]["fetched_at"], latest[key]["body"] or ""):
             latest[key] = c
     comments = {"forum_" + n: "forum_" + c["link_id"] for n, c in latest.items()}
-    for cid, post in tree:
-        comments.setdefault(cid, post)
+    for cid, parent in tree:
+        comments.setdefault(cid, parent)
     pointed = set(comments.values())
-    new = {i for i in listed if i not in lengths}
-    new |= {h for h in heads if h not in lengths and h not in listed and h in pointed}
-    posts = set(lengths) | new
-    counts = {p: lengths.get(p, 0) for p in posts}
-    for cid, post in comments.items():
-        if cid not in stored_comments and post in posts:
-            counts[post] += 1
-    return counts
+    posts = {i: p for i, p in heads.items() if i in pointed} | listed | posts
+    for cid, parent in comments.items():
+        if cid not in stored_comments and parent in posts:
+            posts[parent][4] += 1
+    return {i: (p[0], p[1], p[2] or "", p[3], p[4]) for i, p in posts.items()}
 
 
 def expected_microblog(folder):
-    lengths, stored_comments = stored_state(folder)
+    posts, stored_comments = stored_state(folder)
+
     def rank(s):
-        # smaller is better: latest fetch, higher repost count, via, known language, text, handle
+        # smaller is better: latest fetch, higher repost count, via, known language, text, handle, creation, hashtags
         return (-s["fetched_at"].timestamp(), -(s["retweet_count"] if s["retweet_count"] is not None else -1),
-                s["via"], s["lang"] is None, s["lang"] or "", s["text"], s["user_handle"])
+                s["via"], s["lang"] is None, s["lang"] or "", s["text"], s["user_handle"], s["created_at"],
+                s["hashtags"] is None, [(h["text"] is not None, h["text"] or "") for h in s["hashtags"] or []])
 
     best = {}
     for s in table(folder, "statuses"):
         if s["status_id"] not in best or rank(s) < rank(best[s["status_id"]]):
             best[s["status_id"]] = s
-    new = {f"microblog_{i}" for i, s in best.items() if s["lang"] == "en"} - set(lengths)
-    posts = set(lengths) | new
-    counts = {p: lengths.get(p, 0) for p in posts}
-    def order(r):
-        return (r["fetched_at"], r["lang"] is not None, r["lang"] or "", r["text"], r["original_id"])
-
-    seen = {}
-    for r in table(folder, "reposts"):
-        if r["repost_id"] not in seen or order(r) > order(seen[r["repost_id"]]):
-            seen[r["repost_id"]] = r
-    for rid, r in seen.items():
-        cid, post = f"microblog_{rid}", f"microblog_{r['original_id']}"
-        if r["lang"] == "en" and cid not in stored_comments and post in posts:
-            counts[post] += 1
-    return counts
+    posts = {
+        f"microblog_{i}": ["microblog", "", s["text"], [h["text"] for h in s["hashtags"] or [] if h["text"] is not None], 0]
+        for i, s in best.items() if s["lang"] == "en"
+    } | posts
+    english = {}  # the latest copy decides the post, if copies ever differ in it
+    for r in sorted(table(folder, "reposts"), key=lambda r: (r["fetched_at"], r["text"], r["original_id"])):
+        if r["lang"] == "en":
+            english[f"microblog_{r['repost_id']}"] = f"microblog_{r['original_id']}"
+    for cid, parent in english.items():
+        if cid not in stored_comments and parent in posts:
+            posts[parent][4] += 1
+    return {i: tuple(p) for i, p in posts.items()}
+
+
+def ingested(df):
+    return {r["id"]: tuple(r)[1:] for r in df.select("id", "src", "title", "body", "topics", "n_comments").collect()}
 
 
 @pytest.mark.parametrize("sub", ["sf0.01", "odd"])
 def test_forum_ingest(spark, data_root, sub):
     folder = os.path.join(data_root, sub)
-    got = {r["id"]: r["n_comments"] for r in forum.forum_ingest(spark, folder, work=work_folder(spark, "t")).collect()}
-    assert got == expected_forum(folder)
+    assert ingested(forum.forum_ingest(spark, folder, work=work_folder(spark, "t"))) == expected_forum(folder)
 
 
 @pytest.mark.parametrize("sub", ["sf0.01", "odd"])
 def test_microblog_ingest(spark, data_root, sub):
     folder = os.path.join(data_root, sub)
-    got = {r["id"]: r["n_comments"] for r in microblog.microblog_ingest(spark, folder, work=work_folder(spark, "t")).collect()}
-    assert got == expected_microblog(folder)
+    assert ingested(microblog.microblog_ingest(spark, folder, work=work_folder(spark, "t"))) == expected_microblog(folder)
+
+
+def test_replies_without_a_name_are_not_added(spark, sf001):
+    folder = work_folder(spark, "test_nameless")
+    for name in ("forum_listings", "forum_comments", "post_archive", "ingest_cursors"):
+        read_table(spark, sf001, name).write.parquet(table_path(folder, name))
+    # a thread made up for the test, one of its replies lacking its name
+    replies = {"data": {"children": [{"data": {"body": "nameless"}}, {"data": {"name": "t1_zz", "body": "x"}}]}}
+    thread = json.dumps([{"data": {"children": [{"data": {"name": "t3_zz", "subreddit": "s"}}]}}, replies])
+    threads = spark.createDataFrame([(1, "t3_zz", thread)], "fetch_id long, link_id string, payload string").withColumn("fetched_at", F.current_timestamp())
+    threads.write.parquet(table_path(folder, "forum_threads"))
+    once = ingested(forum.forum_ingest(spark, folder, work=f"{folder}/work"))
+    assert once["forum_t3_zz"] == ("forum", None, "", ["s"], 1)
+    assert ingested(forum.forum_ingest(spark, folder, work=f"{folder}/work")) == once

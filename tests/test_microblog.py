@@ -58,3 +58,23 @@ def test_repost_comments_need_a_captured_english_original(spark, sf01):
     captured = plans.statuses(spark, sf01).select(F.concat(F.lit("microblog_"), F.col("status_id").cast("string")).alias("post_id"))
     assert comments.join(captured, "post_id", "left_anti").count() == 0
     assert comments.where(F.col("type") != "comment").count() == 0
+
+
+def test_an_english_copy_is_enough(spark):
+    # reposts made up for the test
+    copies = spark.createDataFrame(
+        [(1, 9, "old", "en", 1), (1, 9, "new", "en", 2), (1, 9, "nouveau", "fr", 3), (2, 9, "x", None, 1), (3, 8, "lost", "en", 1)],
+        "repost_id long, original_id long, text string, lang string, at int",
+    ).selectExpr("*", "timestamp_seconds(at) AS created_at", "timestamp_seconds(at) AS fetched_at")
+    comments = microblog.repost_comments(copies, spark.createDataFrame([(9,), (9,)], "status_id long"))
+    assert rows(comments.select("id", "post_id", "body")) == [("microblog_1", "microblog_9", "new")]
+
+
+def test_ties_do_not_depend_on_row_order(spark):
+    # copies of one status, made up for the test, that differ late in the order
+    same = (1, "t", "en", 1)
+    base = _statuses(spark, [(*same, tags, "search", "2026-06-10 00:00:00") for tags in (None, ["b"], ["a", "b"], [None, "z"], ["a"])])
+    copies = base.unionByName(base.withColumn("created_at", F.col("created_at") - F.expr("INTERVAL 1 DAY")))
+    for order in (F.col("hashtags").isNull(), F.size("hashtags"), F.desc("created_at")):
+        (row,) = microblog.latest_statuses(copies.orderBy(order).coalesce(1)).collect()
+        assert [h["text"] for h in row["hashtags"]] == [None, "z"] and row["created_at"].day == 9

@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,15 +26,13 @@ def test_tiny_model_scores(spark):
         assert got[k]["sentiment"] == label
 
 
-def test_join_scoring_matches_inline(spark, monkeypatch):
-    model = _tiny(spark)
-    probe = spark.createDataFrame([(0, "great"), (1, "bad bad"), (2, "goal x y"), (3, "")], "k int, clean string")
-    inline = {r["k"]: (round(r["score_0"], 9), round(r["score_1"], 9), r["prediction"])
-              for r in nb.Scorer(model).score(probe, ["k"]).collect()}
-    monkeypatch.setattr(nb, "MAX_INLINE_WEIGHTS", 10)
-    joined = {r["k"]: (round(r["score_0"], 9), round(r["score_1"], 9), r["prediction"])
-              for r in nb.Scorer(model).score(probe, ["k"]).collect()}
-    assert inline == joined
+def test_wide_model_scores(spark):
+    lines = spark.createDataFrame([(1, 1.0, "great goal"), (2, 0.0, "bad goal")], "line_no long, label double, clean string")
+    probe = spark.createDataFrame([(0, "great goal"), (1, "bad bad"), (2, "")], "k int, clean string")
+    got = nb.Scorer(nb.fit(lines, width=250_000), width=250_000).score(probe, ["k"]).orderBy("k").collect()
+    assert [r["prediction"] for r in got] == [1.0, 0.0, 0.0]
+    seen, unseen = math.log(2 / 250_002), math.log(1 / 250_002)
+    assert got[0]["score_1"] == pytest.approx(math.log(0.5) + 2 * seen) and got[0]["score_0"] == pytest.approx(math.log(0.5) + seen + unseen)
 
 
 def test_matches_spark_ml(spark, sf01):

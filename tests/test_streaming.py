@@ -136,3 +136,30 @@ def test_live_word_counts(spark, sf001):
     finally:
         query.stop()
     assert rows(live.current_word_counts(spark, work)) == rows(messages.word_count_batch(spark, sf001))
+
+
+def test_initial_totals_survive_a_start_that_was_cut_short(spark, sf001):
+    from pitchwire.operators import topics
+    from pitchwire.sources.messages import decoded_messages
+
+    work = work_folder(spark, "test_cut_short")
+    before = topics.topic_counts(decoded_messages(messages.messages(spark, sf001).where("ts < '2026-06-25T00:00:00Z'")))
+    # half of the initial totals, as a start that failed leaves them
+    half = before.withColumnRenamed("n", "initial").limit(2).selectExpr("*", "0L AS batch", "'0' AS run")
+    half.write.partitionBy("batch", "run").parquet(f"{work}/initial")
+    got = trends.trending_topics_carryover(spark, sf001, work=work)
+    assert rows(got.select("topic", "n")) == rows(trends.trending_counts(spark, sf001))
+
+
+def test_a_backlog_is_taken_in_steps_and_a_restart_goes_on(spark, sf001):
+    from pitchwire.streaming import runner
+
+    work = work_folder(spark, "test_backlog")
+    source = in_files(messages.messages(spark, sf001), f"{work}/replay", 6)
+    run = jobs.StreamRun(work)
+    totals, rejects = jobs.start_trending(replay.file_stream(spark, source, bytes_per_batch=1), run)
+    runner.stop_after(totals, batches=2)
+    rejects.stop()
+    runner.await_all(jobs.start_trending(replay.file_stream(spark, source, bytes_per_batch=1), run))
+    assert spark.read.parquet(f"{run.snapshots}-finished").select("batch").distinct().count() > 2
+    assert rows(runner.final_snapshot(spark, run.snapshots, jobs.TRENDING_SCHEMA)) == rows(trends.trending_counts(spark, sf001))

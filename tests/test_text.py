@@ -29,13 +29,14 @@ def test_normalize_cases(spark):
     assert [r["clean"] for r in out] == [want for _, want in CASES]
 
 
-def test_join_translation_matches_inline(spark, monkeypatch):
-    rules = spark.createDataFrame(RULES, "raw string, replacement string")
-    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(CASES)], "k int, text string")
-    inline = {r["k"]: r["clean"] for r in texts.clean_texts(df, rules, keys=["k"]).collect()}
-    monkeypatch.setattr(texts, "MAX_INLINE_RULES", 1)
-    joined = {r["k"]: r["clean"] for r in texts.clean_texts(df, rules, keys=["k"]).collect()}
-    assert inline == joined
+def test_many_rules(spark):
+    rules = {f"w{i}": f"r{i}" for i in range(30_000)} | {'"quo\\ted"': "é\n😀", "": "nothing"}
+    table = spark.createDataFrame(list(rules.items()), "raw string, replacement string")
+    sample = [" ".join(f"w{(i * k) % 40_000}" for i in range(30)) for k in range(1, 200)] + ['a "quo\\ted" b']
+    df = spark.createDataFrame(list(enumerate(sample)), "k int, text string")
+    lookup = texts.rule_lookup(spark, table)
+    got = {r["k"]: r["t"] for r in df.select("k", text.translate_slang(F.col("text"), lookup).alias("t")).collect()}
+    assert got == {k: " ".join(rules.get(w, w) for w in t.split(" ")) for k, t in enumerate(sample)}
 
 
 def test_buckets_match_string_hash(spark):
@@ -77,15 +78,6 @@ def test_rule_lines(spark):
     assert rejected == [3, 4, 5, 7]
 
 
-def test_join_translation_matches_inline_on_stream_texts(spark, sf01, monkeypatch):
-    from pitchwire.plans import messages
-
-    inline = messages.normalize_text(spark, sf01).collect()
-    monkeypatch.setattr(texts, "MAX_INLINE_RULES", 1)
-    joined = messages.normalize_text(spark, sf01).collect()
-    assert sorted(map(tuple, inline)) == sorted(map(tuple, joined))
-
-
 def test_cleaning_against_python_statement(spark, sf01):
     """The cleaning chain restated in plain Python over every stream text."""
     import re
