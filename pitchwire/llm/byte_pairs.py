@@ -13,6 +13,7 @@ out in a text get their own id.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from collections.abc import Callable, Iterator
@@ -201,14 +202,29 @@ def decoded(tokens: DataFrame, vocabulary: str) -> DataFrame:
     )
 
 
+def _digester(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = coder(shared.value)
+        for batch in batches:
+            sizes, ids_hashes, text_hashes = [], [], []
+            for text in batch.column("text"):
+                ids = pairs.encode(text.as_py())
+                sizes.append(len(ids))
+                ids_hashes.append(hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
+                text_hashes.append(hashlib.sha256(pairs.decode(ids).encode()).hexdigest())
+            columns = [pa.array(sizes, pa.int64()), pa.array(ids_hashes, pa.string()), pa.array(text_hashes, pa.string())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digest
+
+
 def coding_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Per document the number of tokens and hashes of its ids and of the text
-    they decode to, to compare tokenised corpora without moving them."""
-    return decoded(encoded(docs.select("doc_id", "text"), vocabulary), vocabulary).select(
-        "record.doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    they decode to, to compare tokenised corpora without moving them. Ids and decoded
+    texts stay in the task that makes them."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", text_of("text").alias("text")).mapInArrow(
+        _digester(docs.sparkSession.sparkContext.broadcast(vocabulary)), f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )
 
 

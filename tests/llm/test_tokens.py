@@ -1,5 +1,6 @@
 """Byte-pair coding, unigram counts and packing against the tokenizer library."""
 
+import hashlib
 import os
 import random
 import zlib
@@ -29,6 +30,18 @@ def test_coding_equals_the_library(library):
         assert byte_pairs.fast_coder(jobs.vocabulary()).encode(text, allowed_special="all") == ids if text in ODD else True
 
 
+def test_digests_and_columns_equal_the_library(spark, library):
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate([*ODD, "a long way " * 20_000])], "doc_id long, text string, ids string")
+    tokens = byte_pairs.decoded(byte_pairs.encoded(docs, jobs.vocabulary()), jobs.vocabulary())
+    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
+    for r in tokens.select("record.doc_id", tokens["ids"], "decoded").collect():
+        assert r["ids"] == library.encode(texts[r["doc_id"]], add_special_tokens=False).ids and r["decoded"] == library.decode(r["ids"], skip_special_tokens=False)
+    for r in byte_pairs.coding_digests(docs, jobs.vocabulary()).collect():
+        ids = library.encode(texts[r["doc_id"]], add_special_tokens=False).ids
+        written, decoded = ",".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
+        assert tuple(r)[1:] == (len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in (written, decoded)))
+
+
 def test_digests_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (1, "a"), (None, "a b")], "doc_id long, text string")
     rows = byte_pairs.coding_digests(docs, jobs.vocabulary()).collect()
