@@ -32,6 +32,8 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "input", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "math",
 }
+#: Hidden elements that may stand inside a paragraph, which goes on after them.
+SKIPPED = HIDDEN - {"head", "title", "option"}
 #: Elements that end when one of the given elements starts.
 ENDED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"},
@@ -75,6 +77,7 @@ class Page(HTMLParser):
         self._open: list[tuple[str, int]] = [("html", 0)]  # inline elements share their block's number
         self._text: list[str] = []
         self._links = 0
+        self._skipped_from: int | None = None  # where in the open elements a skipped one stands
         self.feed(html)
         self.close()
         self._end_block()
@@ -89,13 +92,22 @@ class Page(HTMLParser):
                 self.elements[at].chars += len(text)
 
     def _close_to(self, depth: int) -> None:
-        for tag, _ in self._open[depth:]:
+        read = self._open[depth : self._skipped_from]
+        for tag, _ in read:
             self._links -= tag == "a"
-        if any(tag not in INLINE for tag, _ in self._open[depth:]):
+        if any(tag not in INLINE for tag, _ in read):
             self._end_block()
         del self._open[depth:]
+        if self._skipped_from is not None and depth <= self._skipped_from:
+            self._skipped_from = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._skipped_from is not None or tag in SKIPPED:
+            if tag not in VOID:
+                if self._skipped_from is None:
+                    self._skipped_from = len(self._open)
+                self._open.append((tag, self._open[-1][1]))
+            return
         if tag in INLINE:
             if tag == "br":
                 self._text.append(" ")
@@ -132,7 +144,7 @@ class Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         at = self.elements[self._open[-1][1]]
-        if not at.hidden:
+        if self._skipped_from is None and not at.hidden:
             self._text.append(data)
             if self._links > 0:
                 at.linked += len(data)

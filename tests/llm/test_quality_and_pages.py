@@ -83,6 +83,14 @@ def test_main_text(spark):
     assert page_text.page_texts(pages.limit(0)).count() == 0
 
 
+def test_paragraphs_go_on_after_hidden_elements():
+    model = page_text.trained_model()
+    for tag in ("script", "style", "button", "svg", "noscript"):
+        hidden = f"<{tag}>x</{tag}>" if tag in ("script", "style") else f"<{tag}><b>x</b><p>y</p></{tag}>"
+        assert page_text.main_text(PAGE.replace("weather in", f"weather {hidden}in"), model) == page_text.main_text(PAGE, model), tag
+    assert page_text.main_text(PAGE.replace("Four", "Four<button>more"), model).endswith("in spring.\nFour")  # never closed: hidden to the end of its block
+
+
 def test_beliefs_equal_enumeration():
     model, page = page_text.trained_model(), page_text.Page("<body><div><p>one</p><p>two</p></div><nav>three</nav>")
     content, _ = model.beliefs(page)
