@@ -102,6 +102,70 @@ def breakouts(decoded: DataFrame, k: int = 10, days: int = 7) -> DataFrame:
     )
 
 
+def peaks(decoded: DataFrame, minutes: int = 60) -> DataFrame:
+    """The busiest ``minutes`` of every topic, wherever they begin: ``(topic,
+    peak_start, postings, rate)``, a message adding itself and its comments.
+
+    The best window begins at a message. Postings are first summed per instant and
+    dealt to spans of one window's length; one that begins in a span ends in the next at
+    the latest, so each span gets the next one's postings too. A topic that fills the
+    stream is thus spread over as many groups as it has spans."""
+    length = minutes * 60_000_000
+    posted = decoded.select(
+        F.unix_micros("ts").alias("at"), (1 + list_len(F.col("comments"))).alias("n"), F.explode(F.array_distinct("topics")).alias("topic")
+    ).where(F.col("topic").isNotNull())
+    instants = posted.groupBy("topic", "at").agg(F.sum("n").alias("n"))
+    span = F.floor(F.col("at") / length)
+    dealt = instants.select("topic", "at", "n", F.posexplode(F.array(span, span - 1)).alias("before", "span"))
+    within = Window.partitionBy("topic", "span").orderBy("at").rangeBetween(0, length - 1)
+    begun = dealt.withColumn("postings", F.sum("n").over(within)).where("before = 0")
+    best = begun.groupBy("topic").agg(F.max(F.struct("postings", (-F.col("at")).alias("early"))).alias("b"))
+    return best.select(
+        "topic", F.timestamp_micros(-F.col("b.early")).alias("peak_start"), "b.postings", (F.col("b.postings") / F.lit(minutes * 60_000.0)).alias("rate")
+    )
+
+
+def related(posts: DataFrame, k: int = 10) -> DataFrame:
+    """For each topic the ``k`` that share most posts with it, measured against the
+    posts that have either: ``(topic, rank, related, together, similarity)``. ``posts``
+    holds one row per post. Pairs are made inside a post's own list and counted before
+    they are shuffled."""
+    lists = posts.select(F.array_sort(F.array_distinct(F.filter("topics", lambda t: t.isNotNull()))).alias("topics"))
+    single = lists.select(F.explode("topics").alias("topic")).groupBy("topic").agg(F.count(F.lit(1)).alias("posts"))
+    first = lists.select("topics", F.explode("topics").alias("a"))
+    pairs = first.select("a", F.explode(F.filter("topics", lambda t: t > F.col("a"))).alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("together"))
+    counted = pairs.join(single.select(F.col("topic").alias("a"), F.col("posts").alias("n_a")), "a").join(
+        single.select(F.col("topic").alias("b"), F.col("posts").alias("n_b")), "b"
+    ).withColumn("similarity", F.col("together") / (F.col("n_a") + F.col("n_b") - F.col("together")))
+    ends = F.inline(F.array(*[F.struct(F.col(x).alias("topic"), F.col(y).alias("related")) for x, y in ("ab", "ba")]))
+    order = Window.partitionBy("topic").orderBy(F.desc("similarity"), F.desc("together"), "related")
+    both = counted.select(ends, "together", "similarity").withColumn("rank", F.row_number().over(order).cast("int"))
+    return both.where(F.col("rank") <= k).select("topic", "rank", "related", "together", "similarity")
+
+
+def keywords(posts: DataFrame, words: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that set a topic's posts apart from all others: ``(topic, rank,
+    word, posts, score)``. ``posts`` is ``(id, topics)``, ``words`` the distinct ``(id,
+    word)``. The score is the likelihood ratio of the two-by-two table of posts that have
+    the topic and use the word; only words that the topic's posts use more count."""
+    topics = posts.select("id", F.explode(F.array_distinct("topics")).alias("topic")).where(F.col("topic").isNotNull())
+    total = posts.count()
+    per_topic = topics.groupBy("topic").agg(F.count(F.lit(1)).alias("of_topic"))
+    per_word = words.groupBy("word").agg(F.count(F.lit(1)).alias("of_word"))
+    both = topics.join(words, "id").groupBy("topic", "word").agg(F.count(F.lit(1)).alias("posts"))
+    table = both.join(per_word, "word").join(per_topic, "topic").where(F.col("posts") * (total - F.col("of_topic")) > (F.col("of_word") - F.col("posts")) * F.col("of_topic"))
+
+    def cell(count: F.Column, row: F.Column, column: F.Column) -> F.Column:
+        return F.when(count > 0, count * F.ln(count * F.lit(float(total)) / (row * column))).otherwise(0.0)
+
+    n, t, w = F.col("posts"), F.col("of_topic"), F.col("of_word")
+    score = 2 * (cell(n, t, w) + cell(t - n, t, total - w) + cell(w - n, total - t, w) + cell(total - t - w + n, total - t, total - w))
+    order = Window.partitionBy("topic").orderBy(F.desc("score"), "word")
+    return table.withColumn("score", score).withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k).select(
+        "topic", "rank", "word", "posts", "score"
+    )
+
+
 def duplicate_posts(decoded: DataFrame) -> DataFrame:
     """Post ids published more than once, with how often and over what time."""
     posts = decoded.where((F.col("type") == "post") & F.col("id").isNotNull())

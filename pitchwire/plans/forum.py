@@ -147,15 +147,21 @@ def forum_ingest(spark: SparkSession, folder: str, work: str | None = None) -> D
     again on the same work folder changes nothing.
     """
     store = ArchiveStore(spark, folder, work or work_folder(spark, "forum_ingest"))
-    pages, fetched, comments_feed = listings(spark, folder), threads(spark, folder), feed(spark, folder)
+    fetched, comments_feed = threads(spark, folder), feed(spark, folder)
 
+    def kept(payload_rows: DataFrame) -> DataFrame:
+        return payload_rows.withColumn("payload", F.when(~F.col("valid"), F.col("payload")))
+
+    # each payload is read once; only reply trees go back to it
+    pages = store.stage(kept(payloads.with_listing(listings(spark, folder))), "pages")
+    heads_read = store.stage(kept(payloads.with_thread(fetched)), "threads")
     store.quarantine(payloads.listing_rejects(pages).select(
         F.lit("forum_listings").alias("source"), F.col("page_id").alias("key"), "payload"))
-    store.quarantine(payloads.thread_rejects(fetched).select(
+    store.quarantine(payloads.thread_rejects(heads_read).select(
         F.lit("forum_threads").alias("source"), F.col("fetch_id").alias("key"), "payload"))
 
     listed = store.stage(forum.listing_posts(pages), "listed")
-    heads = forum.thread_posts(fetched)
+    heads = forum.thread_posts(heads_read)
     from_feed = forum.feed_comments(comments_feed)
     tree = forum.comment_tree(fetched).select(
         "id", F.concat(F.lit("forum_"), "link_id").alias("post_id"), "body",

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchwire.operators import rates, topics
+from pitchwire.operators import rates, texts, topics
 from pitchwire.operators.ticks import tick_start_of
-from pitchwire.plans.messages import DECODED_MESSAGES_SQL, decoded, messages
+from pitchwire.plans.messages import DECODED_MESSAGES_SQL, decoded, messages, rule_table, stop_word_list
 from pitchwire.session import work_folder
 from pitchwire.sources.messages import decoded_messages
-from pitchwire.sources.tables import table_path
-from pitchwire.streaming import jobs, replay
+from pitchwire.sources.tables import read_table, table_path
+from pitchwire.streaming import jobs, live, replay, runner
 
 DEFAULT_SEEDS = [("worldfinal", 0), ("matchday", 0), ("nosuchtopic", 0)]
 
@@ -85,6 +85,37 @@ def breakout_topics(spark: SparkSession, folder: str) -> DataFrame:
     return topics.breakouts(decoded(spark, folder))
 
 
+def topic_peaks(spark: SparkSession, folder: str, minutes: int = 60) -> DataFrame:
+    """The busiest hour of every topic, wherever it begins."""
+    return topics.peaks(decoded(spark, folder), minutes)
+
+
+def related_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """For each topic the ten most closely tied to it, by the posts that have both."""
+    return topics.related(topics.latest_posts(decoded(spark, folder)))
+
+
+def topic_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that set the archived posts of each topic apart from all others."""
+    archive = read_table(spark, folder, "post_archive")
+    words = texts.tokens(texts.clean_texts(texts.all_texts(archive, keep=("id",)), rule_table(spark, folder), keys=["id"]), keys=["id"])
+    used = words.where("token <> ''").select("id", F.col("token").alias("word")).join(stop_word_list(spark, folder), "word", "left_anti").distinct()
+    return topics.keywords(archive.select("id", "topics"), used)
+
+
+def trending_topics_live(spark: SparkSession, folder: str, servers: str | None = None, subscribe: tuple[str, ...] = ("feed",),
+                         seconds: float | None = None, work: str | None = None) -> DataFrame:
+    """Topic totals that follow a message topic in batches of two seconds, highest
+    first. With ``servers``, the topics named in ``subscribe`` are read from that broker
+    from their first record on; without, the captured table's files are followed.
+    Stops after ``seconds``, or once everything that has arrived is counted; a later
+    run on the same ``work`` folder goes on from there."""
+    stream = replay.kafka_stream(spark, servers, list(subscribe)) if servers else replay.file_stream(spark, table_path(folder, "feed_messages"))
+    work = work or work_folder(spark, "trending_topics_live")
+    runner.run_for(live.follow_ranked_topics(stream, work), seconds)
+    return live.current_snapshot(spark, work, jobs.TRENDING_SCHEMA).orderBy(F.desc("n"), "topic")
+
+
 def topic_heat(spark: SparkSession, folder: str, topic: str = "worldfinal", files_per_batch: int | None = None,
                work: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Streamed heat of one topic: postings per millisecond of stream time."""
@@ -161,3 +192,34 @@ SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY 7 * n - prior DESC
        topic, n, prior, n - prior / 7 AS rise
 FROM risen WHERE 7 * n > prior QUALIFY rank <= 10
 """
+
+# The most postings of each topic in any 60 minutes, and where they first begin.
+TOPIC_PEAKS_SQL = DECODED_MESSAGES_SQL + """,
+posted AS (
+  SELECT epoch_us(ts) AS micros, coalesce(n_comments, 0) + 1 AS n, unnest(list_distinct(topics)) AS topic FROM decoded
+), windows AS (
+  SELECT topic, micros, sum(n) OVER (PARTITION BY topic ORDER BY micros RANGE BETWEEN CURRENT ROW AND 3599999999 FOLLOWING) AS postings FROM posted
+)
+SELECT topic, make_timestamptz(arg_max(micros, (postings, -micros))) AS peak_start, CAST(max(postings) AS BIGINT) AS postings,
+       max(postings) / 3600000.0 AS rate
+FROM windows WHERE topic IS NOT NULL GROUP BY topic
+"""
+
+# Topics by the share of posts that have both among those that have either.
+RELATED_TOPICS_SQL = DECODED_MESSAGES_SQL + """,
+kept AS (
+  SELECT DISTINCT id, unnest(topics) AS topic FROM (
+    SELECT * FROM decoded WHERE type = 'post' AND id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts DESC, msg_partition DESC, msg_offset DESC) = 1)
+), sizes AS (
+  SELECT topic, count(*) AS n FROM kept WHERE topic IS NOT NULL GROUP BY topic
+), pairs AS (
+  SELECT a.topic, b.topic AS related, count(*) AS together FROM kept a JOIN kept b ON a.id = b.id AND a.topic <> b.topic GROUP BY ALL
+), scored AS (
+  SELECT p.*, together / (s.n + r.n - together) AS similarity
+  FROM pairs p JOIN sizes s ON s.topic = p.topic JOIN sizes r ON r.topic = p.related
+)
+SELECT topic, CAST(row_number() OVER (PARTITION BY topic ORDER BY similarity DESC, together DESC, related) AS INTEGER) AS rank,
+       related, together, similarity
+FROM scored QUALIFY rank <= 10
+"""

@@ -67,9 +67,10 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
 
 
 def decoded_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_partition", "msg_offset", "ts")) -> DataFrame:
-    """Typed records of the messages that decode; stream columns in ``keep`` are copied."""
+    """Typed records of the messages that decode; stream columns in ``keep`` are copied.
+    Null and empty values are left out by the scan."""
     return (
-        with_decoded(messages)
+        with_decoded(messages.where("value <> ''"))
         .where("decodes")
         .select(*keep, *[F.col(f"rec.{name}").alias(name) for name in RECORD_FIELDS])
     )

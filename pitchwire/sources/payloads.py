@@ -43,7 +43,9 @@ def _listing_reader():
 def with_listing(pages: DataFrame) -> DataFrame:
     """Add ``valid`` (the payload is JSON) and ``page`` (its ``after`` token and
     the fields of its posts as strings, numbers as their JSON text). JSON of
-    another shape is a page without posts."""
+    another shape is a page without posts. Pages that have been read stay as they are."""
+    if "page" in pages.columns:
+        return pages
     reader = F.pandas_udf(_listing_reader(), _PAGE).asNondeterministic()  # else each use parses again
     return pages.withColumn("page", reader("payload")).withColumn("valid", F.col("page.valid"))
 
@@ -203,7 +205,10 @@ def _thread_reader():
 
 def with_thread(threads: DataFrame) -> DataFrame:
     """Add ``valid`` (the payload is a JSON array) and ``head`` (name, title,
-    selftext and subreddit of the post that the thread starts with)."""
+    selftext and subreddit of the post that the thread starts with). Threads that
+    have been read stay as they are."""
+    if "head" in threads.columns:
+        return threads
     reader = F.pandas_udf(_thread_reader(), f"valid boolean, {', '.join(f'{f} string' for f in _HEAD)}")
     return threads.withColumn("head", reader("payload")).withColumn("valid", F.col("head.valid"))
 

@@ -33,6 +33,17 @@ def follow_top_topics(stream: DataFrame, work: str, k: int = 10, interval: str =
     return [runner.start_snapshots(top, run.snapshots, run.totals_ckpt, trigger=_trigger(interval))]
 
 
+def follow_ranked_topics(stream: DataFrame, work: str, interval: str = INTERVAL):
+    """All topic totals after every batch, highest first, and the quarantine of
+    messages that can't be decoded."""
+    run = jobs.StreamRun(work)
+    ranked = jobs.trending_aggregate(stream).orderBy(F.desc("n"), F.asc("topic"))
+    return [
+        runner.start_snapshots(ranked, run.snapshots, run.totals_ckpt, trigger=_trigger(interval)),
+        runner.start_quarantine(rejected_messages(stream), run.quarantine, run.quarantine_ckpt, _trigger(interval)),
+    ]
+
+
 def follow_sentiment(spark: SparkSession, stream: DataFrame, work: str, model_path: str, interval: str = INTERVAL):
     """Load the saved model once, then count stream texts by sentiment."""
     weights, meta, rules_df = nb.load_model(spark, model_path)

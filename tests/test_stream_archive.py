@@ -2,12 +2,13 @@
 
 import datetime as dt
 import json
+import math
 import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from pitchwire.operators import archive, topics
+from pitchwire.operators import archive, texts, topics
 from pitchwire.plans import archive as plans
 from pitchwire.plans import messages
 from pitchwire.plans.store import ArchiveStore
@@ -89,3 +90,26 @@ def test_top_topics_do_not_depend_on_partitions(spark):
         first = got
     assert len(exact) > 20 * topics.SKETCHES
     assert {t for t, n in exact.items() if n > 0.3 * exact.total()} <= {t for _, t, _ in first}
+
+
+def test_keywords_equal_brute_force(spark, sf001):
+    from pitchwire.plans import trends
+
+    posts = {r["id"]: (set(r["topics"]), set()) for r in plans.stored(spark, sf001).collect()}
+    stored = plans.stored(spark, sf001).select("id", F.concat(F.array(F.coalesce("body", F.lit(""))), F.transform("comments", lambda c: F.coalesce(c["body"], F.lit("")))).alias("texts"))
+    flat = stored.select("id", F.explode("texts").alias("text"))
+    stop = {r["word"] for r in messages.stop_word_list(spark, sf001).collect()} | {""}
+    for r in texts.clean_texts(flat, messages.rule_table(spark, sf001), keys=["id"]).collect():
+        posts[r["id"]][1].update(set(r["clean"].split(" ")) - stop)
+    total, used = len(posts), Counter(w for _, words in posts.values() for w in words)
+    got = {}
+    for r in trends.topic_keywords(spark, sf001).collect():
+        got.setdefault(r["topic"], []).append((r["rank"], r["word"], r["posts"], round(r["score"], 6)))
+    for topic in {t for mine, _ in posts.values() for t in mine}:
+        size = sum(topic in mine for mine, _ in posts.values())
+        scores = []
+        for word, n in Counter(w for mine, words in posts.values() if topic in mine for w in words).items():
+            if size < total and n / size > (used[word] - n) / (total - size):
+                cells = [(n, size, used[word]), (size - n, size, total - used[word]), (used[word] - n, total - size, used[word]), (total - size - used[word] + n, total - size, total - used[word])]
+                scores.append((-round(2 * sum(o * math.log(o * total / (a * b)) for o, a, b in cells if o), 6), word, n))
+        assert sorted(got.get(topic, [])) == [(i, w, n, -s) for i, (s, w, n) in enumerate(sorted(scores)[:10], 1)]
