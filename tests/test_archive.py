@@ -192,3 +192,26 @@ def test_native_status_ids(spark):
     ids = {"microblog_12": 12, "microblog_007": 7, "plain": None, "microblog_1a": None, "microblog_": None, "microblog_9223372036854775808": None, "microblog_5\n": None}
     df = spark.createDataFrame([(i,) for i in ids], "id string")
     assert {r["id"]: r["n"] for r in df.select("id", status_id(native_id(df["id"])).alias("n")).collect()} == ids
+
+
+def test_lookups_and_appends_equal_python(spark, sf001):
+    posts = {r["id"]: r for r in plans.stored(spark, sf001).collect()}
+    most = min(posts.values(), key=lambda p: (-len(p["comments"]), p["id"]))
+    (found,) = plans.post_by_id(spark, sf001).collect()
+    assert found["id"] == most["id"] and found["comments"] == most["comments"]
+    assert [r["comments"] for r in plans.post_by_id(spark, sf001, most["id"], also_comments=False).collect()] == [[]]
+    assert plans.post_by_id(spark, sf001, "nobody").count() == 0
+    wanted = most["comments"][0]["id"]
+    everywhere = [(p["id"], i, c["id"], c["body"], c["type"]) for p in posts.values() for i, c in enumerate(p["comments"]) if c["id"] == wanted]
+    assert rows(plans.comment_by_id(spark, sf001)) == rows(plans.comment_by_id(spark, sf001, wanted)) == sorted(everywhere)
+
+    held = {c["id"] for p in posts.values() for c in p["comments"]}
+    added = {}
+    for r in forum_plans.feed_comments(spark, sf001).collect():
+        if r["id"] not in held and r["post_id"] in posts:
+            added[r["post_id"]] = added.get(r["post_id"], 0) + 1
+    sizes = {i: len(posts[i]["comments"]) for i in added}
+    assert rows(plans.append_comments(spark, sf001)) == sorted((i, sizes[i], n, sizes[i] + n) for i, n in added.items())
+    after = {r["id"]: r for r in plans.append_posts(spark, sf001).collect()}
+    new = {r["id"] for r in plans.new_posts(spark, sf001).collect()}
+    assert new and set(after) == set(posts) | new and all(after[i]["n_comments"] == (0 if i in new else len(posts[i]["comments"])) for i in after)

@@ -147,3 +147,13 @@ def test_sentiment_by_source_day_adds_up(spark, sf01):
     scored = {r["sentiment"]: r["count"] for r in plans.score_texts(spark, sf01).groupBy("sentiment").count().collect()}
     assert by_label == scored
     assert sum(by_label.values()) == messages.all_texts(spark, sf01).count()
+
+
+def test_topic_sentiment_counts_scored_texts(spark, sf001):
+    from collections import Counter
+
+    from pitchwire.plans import messages
+
+    topics = {(r["msg_partition"], r["msg_offset"]): set(r["topics"] or []) - {None} for r in messages.parse_messages(spark, sf001).collect()}
+    want = Counter((t, r["sentiment"]) for r in plans.score_texts(spark, sf001).collect() for t in topics[r["msg_partition"], r["msg_offset"]])
+    assert {(r["topic"], r["sentiment"]): r["n"] for r in plans.topic_sentiment(spark, sf001).collect()} == want

@@ -129,3 +129,13 @@ def test_content_words_are_cleaned_words_without_stop_words(spark, sf001):
     stop = {r["word"] for r in messages.stop_word_list(spark, sf001).collect()}
     want = {r["token"]: r["n"] for r in messages.cleaned_word_count(spark, sf001).collect() if r["token"] and r["token"] not in stop}
     assert {r["token"]: r["n"] for r in messages.content_word_count(spark, sf001).collect()} == want
+
+
+def test_tokens_are_the_cleaned_text_cut_at_spaces(spark, sf001):
+    from pitchwire.plans import messages
+
+    want = []
+    for r in messages.normalize_text(spark, sf001).collect():
+        words = [""] if r["clean"] == "" else r["clean"].rstrip(" ").split(" ") if r["clean"].strip(" ") else []
+        want += [(r["msg_partition"], r["msg_offset"], r["pos"], i, w) for i, w in enumerate(words)]
+    assert sorted(map(tuple, messages.tokenize(spark, sf001).collect())) == sorted(want)
