@@ -7,7 +7,9 @@ page adds its text's probabilities to its host, its domain and the whole, and a
 host with few pages leans on its domain, a domain on the whole.
 
 Edge cases: a page without text is decided by the other evidence; without an
-address it belongs to the host ``""``; repeated rows are judged one by one.
+address it belongs to the host ``""``; repeated rows are judged one by one; without
+labelled texts every language is null; an empty table of pages gives no rows; texts
+and pages of any length are read whole; other columns are not read.
 """
 
 from __future__ import annotations
@@ -23,8 +25,6 @@ from pyspark.sql import functions as F
 from pitchwire.llm.corpus import slices, stored
 
 BUCKETS = 1 << 16
-#: Labelled documents of each language that the text models learn from, and their longest length.
-SAMPLE, LONGEST = 300, 20_000
 #: Trigrams that count at most: neighbours depend on each other, so more add little.
 TRIGRAMS = 60
 #: Pages' worth of belief that a host takes over from its domain, and a domain from the whole.
@@ -37,19 +37,30 @@ def trigrams(text: str) -> np.ndarray:
     return ((data[:-2] * 31 + data[1:-1]) * 961 + data[2:] * 7) % BUCKETS
 
 
+def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen: dict[str, np.ndarray] = {}
+    for batch in batches:
+        for language, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+            if language not in seen:
+                seen[language] = np.zeros(BUCKETS, np.int64)
+            seen[language] += np.bincount(trigrams(text.as_py()), minlength=BUCKETS)
+    for language, counts in seen.items():
+        buckets = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array([language] * len(buckets), pa.string()), pa.array(buckets), pa.array(counts[buckets])], ["lang", "bucket", "n"])
+
+
 def text_models(docs: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages and their log probabilities of each trigram bucket, from a
-    bounded sample of documents with a known ``lang``."""
-    known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= LONGEST))
-    languages = [r["lang"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect()]
-    tables = []
-    for language in languages:
-        own = known.filter(F.col("lang") == language).orderBy(F.xxhash64("text")).limit(SAMPLE).select("text")
-        counts = np.full(BUCKETS, 0.05)
-        for row in own.collect():
-            counts += np.bincount(trigrams(row["text"]), minlength=BUCKETS)
-        tables.append(np.log(counts / counts.sum()))
-    return languages, np.array(tables, np.float32).reshape(len(languages), BUCKETS)
+    """Languages and their log probabilities of each trigram bucket, counted over
+    all documents with a known ``lang``. What reaches the driver is one number per
+    language and bucket, however many documents there are."""
+    known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(F.col("lang").cast("string"), "text")
+    counts = known.mapInArrow(_count_trigrams, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    names = counts.column("lang").to_pylist()
+    languages = sorted(set(names))
+    at = {language: i for i, language in enumerate(languages)}
+    tables = np.full((len(languages), BUCKETS), 0.05)
+    tables[[at[n] for n in names], counts.column("bucket").to_numpy()] += counts.column("n").to_numpy()
+    return languages, np.log(tables / tables.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
 def _reader(shared):
@@ -87,8 +98,6 @@ def page_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     """``page_id, url, lang, probability``, and what text and markup say alone
     (``text_lang``, ``declared``). ``docs`` has the labelled texts."""
     languages, tables = text_models(docs)
-    if not languages:
-        raise ValueError("no document has both a text and a language to learn from")
     n, spark = len(languages), pages.sparkSession
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^\w+://([^/:?#]+)", 1))
     declared = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1))
@@ -96,6 +105,9 @@ def page_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
         "page_id", "url", host.alias("host"), F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1).alias("domain"), F.regexp_extract(host, r"([^.]*)$", 1).alias("suffix"),
         declared.alias("declared"),
     )
+    if not languages:
+        unknown = F.lit(None).cast("string")
+        return pages.select("page_id", "url", unknown.alias("lang"), F.lit(None).cast("double").alias("probability"), unknown.alias("text_lang"), declared.alias("declared"))
     rows = pages.select(facts.alias("page"), F.coalesce("html", F.lit("")).alias("html"))
     read = rows.mapInArrow(_reader(spark.sparkContext.broadcast(tables)), f"page {rows.schema['page'].dataType.simpleString()}, text array<double>")
     known = stored(read.select("page.*", "text", _normal(F.col("text")).alias("belief")), "page-evidence")

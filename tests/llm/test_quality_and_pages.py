@@ -112,3 +112,14 @@ def test_page_language(spark):
     rows = page_language.page_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), docs).collect()
     found = {r["page_id"]: r["lang"] for r in rows}
     assert len(rows) == 12 and found[10] == "de" and found[None] == "en" and all(found[i] == ["en", "de"][i % 2] for i in range(10))
+    none = page_language.page_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), docs.limit(0)).collect()
+    assert len(none) == 12 and {r["lang"] for r in none} == {None}
+
+
+def test_languages_of_long_and_rare_texts(spark):
+    words = {f"l{i}": [f"{a}{b}{i}" for a in "bdfgk" for b in "aeiou"] for i in range(12)}
+    rng = random.Random(6)
+    write = lambda lang, n: " ".join(rng.choice(words[lang]) for _ in range(n))
+    docs = spark.createDataFrame([(write(lang, 30_000 if lang == "l3" else 200), lang) for lang in words], "text string, lang string")
+    pages = spark.createDataFrame([(i, f"https://h{i}.org", f"<p>{write(lang, 40)}") for i, lang in enumerate(words)], "page_id long, url string, html string")
+    assert {r["page_id"]: r["lang"] for r in page_language.page_languages(pages, docs).collect()} == dict(enumerate(words))
