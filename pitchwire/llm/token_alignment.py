@@ -130,7 +130,8 @@ class Aligner:
                 return Stretches(np.zeros((1, 3), np.int64), [None], *[np.zeros(n, np.int64) for n in (1, 0, 0)])
             half = len(words) // 2
             return Stretches.joined([self._together(words[:half]), self._together(words[half:])])
-        spans_a, spans_b = np.array(encoded.offsets), np.array(mapped["offsets"]) + 1  # B adds the space itself
+        spans_a, spans_b = (np.fromiter(chain.from_iterable(o), np.int64).reshape(-1, 2) for o in (encoded.offsets, mapped["offsets"]))
+        spans_b += 1  # B adds the space itself
         if len(raw) != len(whole):  # from characters to bytes
             first = np.flatnonzero(np.frombuffer(raw, np.uint8) & 0xC0 != 0x80)
             spans_a = np.append(first, len(raw))[spans_a]
@@ -163,16 +164,15 @@ class Aligner:
     def texts(self, texts: list[str]) -> Iterator[tuple[np.ndarray, str, np.ndarray, np.ndarray]]:
         """For each text its numbers of A tokens, B tokens and groups, the hash of its
         groups, its pairs and how often each is linked."""
-        words = [_BREAK.split(t) if t else [] for t in texts]
-        solid, others = [], []
-        for word in dict.fromkeys(chain(*words)):
-            (solid if _SOLID_ENDS.fullmatch(word) else others).append(word)
-        if not solid + others:
-            solid = ["-"]
+        number: dict[str, int] = {}  # a text's words are kept as numbers only
+        words = [np.array([number.setdefault(w, len(number)) for w in _BREAK.split(t)] if t else [], np.int64) for t in texts]
+        distinct = list(number) or ["-"]
+        inner = [_SOLID_ENDS.fullmatch(w) is not None for w in distinct]
+        solid, others = ([w for w, i in zip(distinct, inner) if i == kind] for kind in (True, False))
         known = Stretches.joined([self._together(solid[low:high]) for low, high in slices([len(w) for w in solid], ENCODED)] + [self._together([w]) for w in others])
-        number = {word: i for i, word in enumerate(solid + others)}
+        place = np.where(inner, np.cumsum(inner) - 1, len(solid) + np.cumsum(~np.array(inner)) - 1)
         changed, first = np.array([g is None for g in known.groups]), np.cumsum(known.links) - known.links
-        for mine in (np.array([number[w] for w in text], np.int64) for text in words):
+        for mine in (place[w] for w in words):
             if len(mine) == 0 or changed[mine].any():
                 yield np.zeros(3, np.int64), "", *[np.zeros(0, np.int64)] * 2
                 continue
