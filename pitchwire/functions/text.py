@@ -43,6 +43,11 @@ def translate_slang(text: Column, rules: Column | None) -> Column:
     return F.array_join(F.transform(F.split(text, " ", -1), replaced), " ")
 
 
+def is_listed(token: Column, rules: Column) -> Column:
+    """Whether ``token`` is a key of the dictionary ``rules``."""
+    return F.coalesce(F.map_contains_key(F.get(rules, rule_place(token, F.size(rules))), token), F.lit(False))
+
+
 def rule_place(token: Column, places: Column) -> Column:
     return F.pmod(F.xxhash64(token), places).cast("int")
 

@@ -79,6 +79,27 @@ def n_comments(archive: DataFrame) -> DataFrame:
     return archive.select("id", "src", "title", "body", "topics", list_len(F.col("comments")).cast("bigint").alias("n_comments"))
 
 
+def refreshed(archive: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """``archive`` with every text replaced by its latest capture in ``posts (id, title,
+    body)`` and ``comments (id, body)``, and ``changed``: whether that altered a post or
+    one of its comments. Texts without a capture stay, as do ids, types and the order of
+    the lists. Only lists with an altered comment are put together anew."""
+    flat = archive.select("id", F.posexplode("comments").alias("at", "c"))
+    latest = comments.select(F.col("id").alias("comment"), F.col("body").alias("new"))
+    found = flat.join(latest, F.col("c.id") == F.col("comment"), "left")
+    body = F.coalesce("new", "c.body")
+    entry = F.when(F.col("c").isNotNull(), F.struct("c.id", body.alias("body"), "c.type"))
+    lists = found.groupBy("id").agg(
+        F.max(~body.eqNullSafe(F.col("c.body"))).alias("edited"), F.array_sort(F.collect_list(F.struct("at", entry.alias("c")))).alias("l")
+    ).where("edited").select("id", F.transform("l", lambda e: e["c"]).alias("edited"))
+    texts = posts.select("id", F.col("title").alias("new_title"), F.col("body").alias("new_body"))
+    joined = archive.join(texts, "id", "left").join(lists, "id", "left")
+    title, body = F.coalesce("new_title", "title"), F.coalesce("new_body", "body")
+    altered = ~title.eqNullSafe(F.col("title")) | ~body.eqNullSafe(F.col("body")) | F.col("edited").isNotNull()
+    new = {"title": title, "body": body, "comments": F.coalesce("edited", "comments"), "changed": altered}
+    return joined.withColumns(new).select(*archive.columns, "changed")
+
+
 MESSAGE_ORDER = ["ts", "msg_partition", "msg_offset"]
 
 

@@ -3,7 +3,7 @@ the shared post/comment model. Ids are namespaced ``forum_<native id>``."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchwire.functions.records import list_len, namespace_id
@@ -208,6 +208,44 @@ def feed_comments(feed: DataFrame) -> DataFrame:
     )
 
 
+def missing_comments(pages: DataFrame, known: DataFrame) -> DataFrame:
+    """``(id, reported, known, missing)`` of the listed posts that report more comments
+    than ``known (post_id, id)`` holds of them. The latest page that gives a number
+    counts, ties to the greatest. Comments are reduced to one row per post and id, then
+    counted with partial aggregation, so a hot thread is spread over tasks."""
+    listed = payloads.listing_children(pages).where("name IS NOT NULL AND num_comments IS NOT NULL")
+    reported = listed.groupBy(namespace_id("forum", F.col("name")).alias("id")).agg(
+        F.max(F.struct("fetched_at", "num_comments"))["num_comments"].alias("reported")
+    )
+    counts = known.where("id IS NOT NULL").select(F.col("post_id"), F.col("id").alias("comment")).distinct().groupBy(
+        F.col("post_id").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    compared = reported.join(counts, "id", "left").select("id", "reported", F.coalesce("n", F.lit(0)).cast("bigint").alias("known"))
+    return compared.where("known < reported").withColumn("missing", F.col("reported") - F.col("known"))
+
+
+def _latest_text(text: str) -> Column:
+    """The last capture of a text, ties to the greatest; null captures don't count."""
+    return F.max(F.when(F.col(text).isNotNull(), F.struct("fetched_at", text)))[text].alias(text)
+
+
+def latest_post_texts(pages: DataFrame, threads: DataFrame) -> DataFrame:
+    """``(id, title, body)`` of every captured post, each text by itself being the last
+    one that a listing page or a thread gave; null where none did."""
+    heads = payloads.with_thread(threads).where("valid").select("fetched_at", "head.name", "head.title", "head.selftext")
+    copies = payloads.listing_children(pages).select("fetched_at", "name", "title", "selftext").unionByName(heads)
+    named = copies.where("name IS NOT NULL").withColumnRenamed("selftext", "body")
+    return named.groupBy(namespace_id("forum", F.col("name")).alias("id")).agg(_latest_text("title"), _latest_text("body"))
+
+
+def latest_comment_texts(feed: DataFrame, threads: DataFrame) -> DataFrame:
+    """``(id, body)`` of every captured comment: the last body that the comment feed or
+    a reply tree gave."""
+    replies = comment_tree(threads).select("fetch_id", "id", "body").where("id IS NOT NULL AND body IS NOT NULL")
+    timed = replies.join(threads.select("fetch_id", "fetched_at"), "fetch_id").select("id", "fetched_at", "body")
+    copies = feed.where("body IS NOT NULL").select(namespace_id("forum", F.col("name")).alias("id"), "fetched_at", "body")
+    return copies.unionByName(timed).groupBy("id").agg(_latest_text("body"))
+
+
 def comments_per_post(feed: DataFrame) -> DataFrame:
     """Comment activity per post. Rows are first reduced to one per (post,
     comment name), so a hot thread's distinct count is spread over tasks,

@@ -88,10 +88,12 @@ def fit_counts(counts: DataFrame, lines: DataFrame, width: int = hashing.DEFAULT
 
 class Scorer:
     """Scores cleaned texts against a model table, whose weights become one constant
-    array per label. They travel with the plan, so they must fit in a task's memory."""
+    array per label. They travel with the plan, so they must fit in a task's memory.
+    ``left_out`` is the lookup of the stop words that the model was fitted without."""
 
-    def __init__(self, model: DataFrame, width: int = hashing.DEFAULT_WIDTH):
+    def __init__(self, model: DataFrame, width: int = hashing.DEFAULT_WIDTH, left_out: Column | None = None):
         self.width = width
+        self.left_out = left_out
         self.weights: dict[float, list[float]] = {}
         self.priors: dict[float, float] = {}
         for row in model.collect():
@@ -116,7 +118,7 @@ class Scorer:
 
     def score(self, clean: DataFrame, keys: list[str]) -> DataFrame:
         """``keys``, ``score_<label>`` per label, ``prediction`` and ``sentiment``."""
-        buckets = clean.select(*keys, texts.bucket_array(F.col("clean"), self.width).alias("_b"))
+        buckets = clean.select(*keys, texts.bucket_array(F.col("clean"), self.width, self.left_out).alias("_b"))
         out = buckets.select(*keys, *[self._score(F.col("_b"), c).alias(score_name(c)) for c in self.labels])
         prediction = self._argmax([F.col(score_name(c)) for c in self.labels], self.labels)
         return out.withColumn("prediction", prediction).withColumn("sentiment", sentiment_label(F.col("prediction")))
@@ -135,33 +137,39 @@ def confusion(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n"))
 
 
-def f1_by_label(matrix: DataFrame) -> DataFrame:
-    """F1 per actual label, ``2tp / (2tp + fp + fn)``, 0 when that is 0/0."""
-    actual = matrix.groupBy("label").agg(
+def f1_by_label(matrix: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """F1 per actual label, ``2tp / (2tp + fp + fn)``, 0 when that is 0/0; for each
+    value of ``keys`` by itself, where given."""
+    keys = keys or []
+    actual = matrix.groupBy(*keys, "label").agg(
         F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0)).alias("tp"),
         F.sum(F.when(F.col("label") != F.col("prediction"), F.col("n")).otherwise(0)).alias("fn"),
     )
-    predicted = matrix.groupBy(F.col("prediction").alias("label")).agg(
+    predicted = matrix.groupBy(*keys, F.col("prediction").alias("label")).agg(
         F.sum(F.when(F.col("label") != F.col("prediction"), F.col("n")).otherwise(0)).alias("fp")
     )
-    joined = actual.join(predicted, "label", "left").fillna(0, ["fp"])
+    joined = actual.join(predicted, [*keys, "label"], "left").fillna(0, ["fp"])
     denom = 2 * F.col("tp") + F.col("fp") + F.col("fn")
     return joined.select(
-        "label", F.when(denom == 0, F.lit(0.0)).otherwise(2 * F.col("tp") / denom).cast("double").alias("f1")
+        *keys, "label", F.when(denom == 0, F.lit(0.0)).otherwise(2 * F.col("tp") / denom).cast("double").alias("f1")
     )
 
 
 # --- persistence -----------------------------------------------------------
 
 def save_model(spark: SparkSession, model: DataFrame, path: str, rules: DataFrame | None,
-               width: int = hashing.DEFAULT_WIDTH, split: DataFrame | None = None) -> None:
-    """Write the model tables: weights with priors and real label values, the
-    hash kind and width, the rules used for cleaning, and the train/test split."""
+               width: int = hashing.DEFAULT_WIDTH, split: DataFrame | None = None, smoothing: float = SMOOTHING,
+               stop_words: DataFrame | None = None) -> None:
+    """Write the model tables: weights with priors and real label values, the hash
+    kind, width and smoothing, the rules used for cleaning, the train/test split, and
+    the stop words that were left out."""
     model.write.mode("overwrite").parquet(f"{path}/weights")
-    meta = {"hash_kind": hashing.HASH_KIND, "width": width, "smoothing": SMOOTHING, "seed": SEED}
+    meta = {"hash_kind": hashing.HASH_KIND, "width": width, "smoothing": smoothing, "seed": SEED, "drop_stop_words": stop_words is not None}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
     rule_rows = rules if rules is not None else spark.createDataFrame([], "raw string, replacement string")
     rule_rows.write.mode("overwrite").parquet(f"{path}/rules")
+    if stop_words is not None:
+        stop_words.write.mode("overwrite").parquet(f"{path}/stop_words")
     if split is not None:
         split.write.mode("overwrite").parquet(f"{path}/split")
 
@@ -172,3 +180,10 @@ def load_model(spark: SparkSession, path: str) -> tuple[DataFrame, dict, DataFra
     if meta.get("hash_kind") != hashing.HASH_KIND:
         raise ValueError(f"unsupported hash kind {meta.get('hash_kind')}")
     return spark.read.parquet(f"{path}/weights"), meta, spark.read.parquet(f"{path}/rules")
+
+
+def load_scorer(spark: SparkSession, path: str) -> tuple[Scorer, DataFrame]:
+    """A saved model ready to score cleaned texts, and the rules to clean them with."""
+    weights, meta, rules = load_model(spark, path)
+    left_out = texts.word_lookup(spark.read.parquet(f"{path}/stop_words")) if meta.get("drop_stop_words") else None
+    return Scorer(weights, meta["width"], left_out), rules

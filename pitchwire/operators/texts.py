@@ -59,8 +59,16 @@ def tokens(clean: DataFrame, keys: list[str] | None = None) -> DataFrame:
     )
 
 
-def bucket_array(clean: Column, width: int = hashing.DEFAULT_WIDTH) -> Column:
-    return F.transform(text.split_tokens(clean), lambda t: hashing.bucket(t, width))
+def word_lookup(words: DataFrame) -> Column | None:
+    """The words ``(word)`` as a constant for :func:`text.is_listed`."""
+    return rule_lookup(words.sparkSession, words.select(F.col("word").alias("raw"), F.lit("").alias("replacement")))
+
+
+def bucket_array(clean: Column, width: int = hashing.DEFAULT_WIDTH, left_out: Column | None = None) -> Column:
+    """The bucket of each token, without those in the lookup ``left_out``."""
+    tokens = text.split_tokens(clean)
+    kept = tokens if left_out is None else F.filter(tokens, lambda t: ~text.is_listed(t, left_out))
+    return F.transform(kept, lambda t: hashing.bucket(t, width))
 
 
 def hashed_tf(clean: DataFrame, keys: list[str] | None = None, width: int = hashing.DEFAULT_WIDTH) -> DataFrame:

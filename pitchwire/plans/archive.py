@@ -121,6 +121,20 @@ def republish_missing(spark: SparkSession, folder: str, work: str | None = None)
     return gaps
 
 
+def refresh_archive(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Every post of the captured archive with its texts and those of its comments as
+    they were last captured, so that later edits and deletions arrive. Changed posts are
+    stored as a further edition and published once; running it again on the same work
+    folder changes and sends nothing."""
+    store = ArchiveStore(spark, folder, work or work_folder(spark, "refresh_archive"))
+    pages, threads = read_table(spark, folder, "forum_listings"), read_table(spark, folder, "forum_threads")
+    comments = forum.latest_comment_texts(read_table(spark, folder, "forum_comments"), threads)
+    posts = store.stage(archive.refreshed(store.base(), forum.latest_post_texts(pages, threads), comments), "refreshed")
+    store.append_editions(posts.where("changed"))
+    store.publish()
+    return posts.select("id", "title", "body", "comments", "changed")
+
+
 def archive_from_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """The post archive rebuilt from the message stream alone, written as the table
     ``rebuilt`` of a staging folder. Beside it, ``unlisted`` keeps bare comments that

@@ -89,6 +89,15 @@ def comments_per_post(spark: SparkSession, folder: str) -> DataFrame:
     return forum.comments_per_post(feed(spark, folder))
 
 
+def incomplete_threads(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed posts that report more comments than were captured in the comment feed,
+    in reply trees and in the archive together, so that they can be fetched again."""
+    tree = forum.comment_tree(threads(spark, folder)).select(namespace_id("forum", F.col("link_id")).alias("post_id"), "id")
+    stored = archive.flatten_comments(read_table(spark, folder, "post_archive")).select("post_id", "id")
+    known = feed_comments(spark, folder).select("post_id", "id").unionByName(tree).unionByName(stored)
+    return forum.missing_comments(listings(spark, folder), known)
+
+
 def comment_latency(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """How quickly each forum answers: per forum and UTC day of the comment,
     the number of distinct comments on listed posts and the median and 95th

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchwire.operators import sentiment as nb
-from pitchwire.operators import texts
+from pitchwire.operators import texts, tuning
 from pitchwire.plans import messages as msg_plans
 from pitchwire.session import work_folder
 from pitchwire.sources import labeled
-from pitchwire.sources.tables import read_table, table_path
+from pitchwire.sources.tables import read_table, table_path, written
 from pitchwire.streaming import jobs
 
 
@@ -102,11 +102,35 @@ def train_sentiment(spark: SparkSession, folder: str, model_path: str | None = N
     return nb.f1_by_label(nb.confusion(_predict_test(clean, weights)))
 
 
+CANDIDATES = [tuning.Candidate(b, s, d) for b in (1_000, 10_000) for s in (0.1, 1.0) for d in (False, True)]
+
+
+def tune_sentiment(spark: SparkSession, folder: str, model_path: str | None = None,
+                   candidates: list[tuning.Candidate] | None = None) -> DataFrame:
+    """Compare models of different widths and smoothing, with and without stop words,
+    by five-fold cross-validation. The best one is fitted on all valid lines and saved
+    below ``model_path`` with its parameters, ready for ``score_texts``; unreadable
+    lines are written to a reject folder beside it."""
+    model_path, candidates = model_path or work_folder(spark, "tuned_model"), candidates or CANDIDATES
+    labeled_rejects(spark, folder).write.parquet(f"{model_path}/rejects")
+    rules, stop_words = msg_plans.rule_table(spark, folder), msg_plans.stop_word_list(spark, folder)
+    lines = written(tuning.hashed_lines(_clean_lines(spark, folder, rules), texts.word_lookup(stop_words)), "hashed_lines")
+    counts = written(tuning.token_counts(lines, sorted({c.buckets for c in candidates})), "token_counts")
+    pairs = tuning.cross_validated(lines, *tuning.fold_models(counts, lines, candidates))
+    report = tuning.compared(spark, pairs, candidates)
+    best = report.where("best").first()
+    chosen = counts.where((F.col("buckets") == best["buckets"]) & (F.col("drop_stop_words") == best["drop_stop_words"]))
+    totals = chosen.groupBy("label", "bucket").agg(F.sum("count").alias("count"))
+    model = nb.fit_counts(totals, lines, best["buckets"], best["smoothing"])
+    nb.save_model(spark, model, model_path, rules, best["buckets"], smoothing=best["smoothing"],
+                  stop_words=stop_words if best["drop_stop_words"] else None)
+    return report
+
+
 def _scorer_and_rules(spark: SparkSession, folder: str, model_path: str | None):
     if model_path is None:
         return nb.Scorer(nb_fit(spark, folder)), msg_plans.rule_table(spark, folder)
-    weights, meta, rules = nb.load_model(spark, model_path)
-    return nb.Scorer(weights, meta["width"]), rules
+    return nb.load_scorer(spark, model_path)
 
 
 def score_texts(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
@@ -150,8 +174,7 @@ def _sentiment_stream(spark: SparkSession, folder: str, model_path: str | None,
     if model_path is None:
         model_path = f"{work}/model"
         train_sentiment(spark, folder, model_path)
-    weights, meta, rules_df = nb.load_model(spark, model_path)
-    scorer = nb.Scorer(weights, meta["width"])
+    scorer, rules_df = nb.load_scorer(spark, model_path)
     rules = texts.rule_lookup(spark, rules_df)
     source = table_path(folder, "feed_messages")
     return jobs.run_sentiment_totals(spark, source, jobs.StreamRun(work), scorer, rules, files_per_batch=files_per_batch)

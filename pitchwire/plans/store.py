@@ -5,8 +5,9 @@ its new posts and its new comments as a folder of its own (``run=<id>``),
 after an anti-join against everything already stored, so a rerun after a
 failure finds its rows present and writes only what is missing, even if the
 failed append left some of its files behind. What to publish follows from the
-stored state as well. The current archive is the base plus every run; nothing
-is ever overwritten or deleted.
+stored state as well. Posts whose texts were edited at their source are stored
+again as a further edition. The current archive is the base, its last editions in
+place, plus every run; nothing is ever overwritten or deleted.
 
 Side outputs live beside it: published messages (``outbox``), comments whose
 post is unknown (``orphans``), undecodable payloads (``quarantine``) and the
@@ -29,7 +30,9 @@ from pitchwire.sources.tables import read_table
 ADDED_POSTS = "id string, src string, title string, body string, topics array<string>, type string, stored_at timestamp, run string"
 ADDED_COMMENTS = ("post_id string, id string, body string, type string, created_utc timestamp, "
                   "fetched_at timestamp, stored_at timestamp, run string")
-OUTBOX = "id string, version bigint, value string, run string"
+OUTBOX = "id string, version bigint, edition bigint, value string, run string"
+EDITIONS = ("id string, edition bigint, src string, title string, body string, "
+            f"comments {EMPTY_COMMENTS}, topics array<string>, type string, stored_at timestamp, run string")
 CURSOR_LOG = ("write_seq bigint, src string, written_at timestamp, "
               "post_state struct<newest_post_id:string,last_fetched_post_id:string>, "
               "comment_state struct<newest_scraped_post_id:string,last_scraped_post_id:string>, run string")
@@ -43,6 +46,7 @@ class ArchiveStore:
         self.run = uuid.uuid4().hex[:16]
         self.posts_dir = f"{work}/archive/posts"
         self.comments_dir = f"{work}/archive/comments"
+        self.editions_dir = f"{work}/archive/editions"
         self.outbox_dir = f"{work}/outbox"
         self.orphans_dir = f"{work}/orphans"
         self.quarantine_dir = f"{work}/quarantine"
@@ -56,11 +60,22 @@ class ArchiveStore:
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).limit(0)  # known to be empty when plans are made
 
-    def base(self) -> DataFrame:
+    def captured(self) -> DataFrame:
         return read_table(self.spark, self.folder, "post_archive")
 
+    def editions(self) -> DataFrame:
+        """The last stored edition of each captured post that was edited."""
+        stored = self._read(self.editions_dir, EDITIONS)
+        last = stored.groupBy("id").agg(F.max(F.struct("edition", "run")).alias("last")).select("id", "last.*")
+        return stored.join(last, ["id", "edition", "run"], "left_semi")
+
+    def base(self) -> DataFrame:
+        """The captured archive with edited posts as they are now."""
+        captured, edited = self.captured(), self.editions()
+        return captured.join(edited.select("id"), "id", "left_anti").select(*captured.columns).unionByName(edited.select(*captured.columns))
+
     def added_posts(self) -> DataFrame:
         return self._read(self.posts_dir, ADDED_POSTS)
 
@@ -68,10 +83,10 @@ class ArchiveStore:
         return self._read(self.comments_dir, ADDED_COMMENTS)
 
     def post_ids(self) -> DataFrame:
-        return self.base().select("id").unionByName(self.added_posts().select("id"))
+        return self.captured().select("id").unionByName(self.added_posts().select("id"))
 
     def comment_ids(self) -> DataFrame:
-        stored = archive.flatten_comments(self.base()).select("id")
+        stored = archive.flatten_comments(self.captured()).select("id")
         return stored.unionByName(self.added_comments().select("id")).where(F.col("id").isNotNull()).distinct()
 
     def summary(self, body_default: str | None = None) -> DataFrame:
@@ -151,17 +166,25 @@ class ArchiveStore:
         self._append_new(orphans.select("post_id", "id", "body", "created_utc", "fetched_at"), self.orphans_dir, ["id"])
         return self.added_comments().where(F.col("run") == self.run).select("post_id", "id")
 
+    def append_editions(self, posts: DataFrame) -> None:
+        """Store captured posts whose texts were edited, as their next edition."""
+        held = self.editions().select("id", F.col("edition").alias("held"))
+        edition = (F.coalesce("held", F.lit(0)) + 1).cast("bigint")
+        self._append(posts.join(held, "id", "left").select(
+            "id", edition.alias("edition"), "src", "title", "body", "comments", "topics", "type", F.current_timestamp().alias("stored_at")
+        ), self.editions_dir)
+
     def quarantine(self, rejects: DataFrame) -> None:
         """Keep undecodable payloads ``(source, key, payload)``, each once."""
         self._append_new(rejects, self.quarantine_dir, ["source", "key"])
 
     def publish(self, everything: bool = False) -> DataFrame:
-        """Publish each post that was added or has grown, or every post, once
-        per version (comment count). What is due follows from the archive and
+        """Publish each post that was added, has grown or was edited, or every post,
+        once per version (comment count) and edition. What is due follows from the archive and
         the outbox, so a run makes up for one that stopped before publishing."""
         posts = self.summary().select("id", F.col("n_comments").alias("version"))
         if not everything:
-            changed = self.added_posts().select("id").union(self.added_comments().select("post_id"))
+            changed = self.added_posts().select("id").union(self.added_comments().select("post_id")).union(self.editions().select("id"))
             posts = posts.join(changed.distinct(), "id", "left_semi")
         return self._send(posts)
 
@@ -170,9 +193,13 @@ class ArchiveStore:
         return self._send(self.summary().join(ids, "id", "left_semi").select("id", F.col("n_comments").alias("version")))
 
     def _send(self, posts: DataFrame) -> DataFrame:
-        due = posts.join(self._read(self.outbox_dir, OUTBOX).select("id", "version"), ["id", "version"], "left_anti")
+        edition = F.coalesce("edition", F.lit(0)).cast("bigint").alias("edition")
+        editions = self.editions().select("id", "edition")
+        sent = self._read(self.outbox_dir, OUTBOX).select("id", "version", edition)
+        due = posts.join(editions, "id", "left").select("id", "version", edition).join(sent, ["id", "version", "edition"], "left_anti")
         versioned = self.nested(due.select("id")).withColumn("version", F.size("comments").cast("bigint"))
-        self._append(archive.encode_posts(versioned, keep=("version",)).select("id", "version", "value"), self.outbox_dir)
+        messages = archive.encode_posts(versioned, keep=("version",)).join(editions, "id", "left")
+        self._append(messages.select("id", "version", edition, "value"), self.outbox_dir)
         return self._read(self.outbox_dir, OUTBOX).where(F.col("run") == self.run)
 
     def cursor_log(self) -> DataFrame:

@@ -13,16 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_POST = ("name", "id", "title", "selftext", "subreddit", "created", "created_utc", "num_comments", "author")
+_POST = ("name", "id", "title", "selftext", "subreddit", "created", "created_utc", "author")
 _PAGE = T.StructType([
     T.StructField("valid", T.BooleanType()), T.StructField("after", T.StringType()),
-    T.StructField("children", T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in _POST]))),
+    T.StructField("children", T.ArrayType(T.StructType(
+        [T.StructField(f, T.StringType()) for f in _POST] + [T.StructField("num_comments", T.LongType())]))),
 ])
 
 
 def _listing_reader():
     read, write, fields = json_reader(), text_writer(), _POST
 
+    def count(value):
+        return value if type(value) is int and 0 <= value < 1 << 63 else None
+
+    def post(data):
+        data = data if isinstance(data, dict) else {}
+        return {**{f: write(data.get(f)) for f in fields}, "num_comments": count(data.get("num_comments"))}
+
     def page(payload):
         try:
             listing = read(payload)
@@ -32,7 +40,7 @@ def _listing_reader():
         data = data if isinstance(data, dict) else {}
         children = data.get("children")
         posts = [c.get("data") if isinstance(c, dict) else None for c in children] if isinstance(children, list) else []
-        return True, write(data.get("after")), [{f: write(p.get(f)) if isinstance(p, dict) else None for f in fields} for p in posts]
+        return True, write(data.get("after")), [post(p) for p in posts]
 
     def pages(payloads: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([page(p) for p in payloads], columns=["valid", "after", "children"])
@@ -42,8 +50,8 @@ def _listing_reader():
 
 def with_listing(pages: DataFrame) -> DataFrame:
     """Add ``valid`` (the payload is JSON) and ``page`` (its ``after`` token and
-    the fields of its posts as strings, numbers as their JSON text). JSON of
-    another shape is a page without posts. Pages that have been read stay as they are."""
+    the fields of its posts as strings, numbers as their JSON text; ``num_comments`` is
+    a number, null for anything but a JSON integer from 0). JSON of another shape is a page without posts. Pages that have been read stay as they are."""
     if "page" in pages.columns:
         return pages
     reader = F.pandas_udf(_listing_reader(), _PAGE).asNondeterministic()  # else each use parses again
