@@ -8,6 +8,8 @@ are read in Python tasks by a strict parser that keeps its own stack.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +22,32 @@ _PAGE = T.StructType([
         [T.StructField(f, T.StringType()) for f in _POST] + [T.StructField("num_comments", T.LongType())]))),
 ])
 
+#: Characters of payloads that a task reads before it hands on what they hold.
+PIECE_SIZE = 1_000_000
+
+
+def payload_pieces():
+    """How tasks cut batches of payloads, so that their memory follows the longest
+    payload and not the thousands of parsed ones that a batch holds."""
+    limit = PIECE_SIZE
+
+    def pieces(batches):
+        for batch in batches:
+            piece, held = [], 0
+            for payload in batch:
+                piece.append(payload)
+                held += len(payload or "")
+                if held > limit:
+                    yield piece
+                    piece, held = [], 0
+            if piece:
+                yield piece
+
+    return pieces
+
 
 def _listing_reader():
-    read, write, fields = json_reader(), text_writer(), _POST
+    read, write, pieces, fields = json_reader(), text_writer(), payload_pieces(), _POST
 
     def count(value):
         return value if type(value) is int and 0 <= value < 1 << 63 else None
@@ -42,8 +67,9 @@ def _listing_reader():
         posts = [c.get("data") if isinstance(c, dict) else None for c in children] if isinstance(children, list) else []
         return True, write(data.get("after")), [post(p) for p in posts]
 
-    def pages(payloads: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([page(p) for p in payloads], columns=["valid", "after", "children"])
+    def pages(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for piece in pieces(batches):
+            yield pd.DataFrame([page(p) for p in piece], columns=["valid", "after", "children"])
 
     return pages
 
@@ -70,7 +96,9 @@ def listing_values(pages: DataFrame, path: str) -> DataFrame:
     being the string at a dotted ``path`` inside the child's data; null where a step is
     missing or something else than a string stands there."""
 
-    def values(payloads: pd.Series) -> pd.Series:
+    pieces = payload_pieces()
+
+    def values(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         read, write, steps = json_reader(), text_writer(), path.split(".")
 
         def at(child, steps):
@@ -87,7 +115,8 @@ def listing_values(pages: DataFrame, path: str) -> DataFrame:
             strings = [at(p, ["data", *steps]) for p in posts]
             return [{"name": write(at(p, ["data", "name"])), "value": write(v) if isinstance(v, str) else None} for p, v in zip(posts, strings)]
 
-        return payloads.map(children)
+        for piece in pieces(batches):
+            yield pd.Series([children(p) for p in piece])
 
     read = F.pandas_udf(values, "array<struct<name:string,value:string>>")
     return pages.select("page_id", F.posexplode(read("payload")).alias("child", "c")).select("page_id", F.col("child").cast("int"), "c.*")

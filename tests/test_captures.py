@@ -10,6 +10,7 @@ from pitchwire.operators import archive, forum
 from pitchwire.plans import archive as plans
 from pitchwire.plans import forum as forum_plans
 from pitchwire.session import work_folder
+from pitchwire.sources import payloads
 from pitchwire.sources.tables import table_path
 
 
@@ -146,3 +147,14 @@ def test_each_edit_is_published_once(spark, sf001):
         store.publish()
     assert spark.read.parquet(store.outbox_dir).count() == 2
     assert store.base().count() == store.captured().count()
+
+
+def _pieces(reader, payload):
+    """Lengths of what a reader hands on for one batch of 30 payloads and a null."""
+    return [len(piece) for piece in reader(iter([pd.Series([*[payload] * 30, None])]))]
+
+
+def test_listing_pages_are_handed_on_in_pieces():
+    post = {"data": {"name": "t3_a", "selftext": "x" * (payloads.PIECE_SIZE // 4)}}
+    lengths = _pieces(payloads._listing_reader(), json.dumps({"data": {"children": [post]}}))
+    assert sum(lengths) == 31 and max(lengths) <= 4
