@@ -220,7 +220,7 @@ _HEAD = ("name", "title", "selftext", "subreddit")
 
 
 def _thread_reader():
-    read, write, fields = json_reader(), text_writer(), _HEAD
+    read, write, pieces, fields = json_reader(), text_writer(), payload_pieces(), _HEAD
 
     def head(payload):
         try:
@@ -234,8 +234,9 @@ def _thread_reader():
         at = at if isinstance(at, dict) else {}
         return (isinstance(thread, list), *[write(at.get(f)) for f in fields])
 
-    def heads(payloads: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([head(p) for p in payloads], columns=["valid", *fields])
+    def heads(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for piece in pieces(batches):
+            yield pd.DataFrame([head(p) for p in piece], columns=["valid", *fields])
 
     return heads
 

@@ -158,3 +158,9 @@ def test_listing_pages_are_handed_on_in_pieces():
     post = {"data": {"name": "t3_a", "selftext": "x" * (payloads.PIECE_SIZE // 4)}}
     lengths = _pieces(payloads._listing_reader(), json.dumps({"data": {"children": [post]}}))
     assert sum(lengths) == 31 and max(lengths) <= 4
+
+
+def test_threads_are_handed_on_in_pieces():
+    post = {"data": {"name": "t3_a", "selftext": "x" * (payloads.PIECE_SIZE // 4)}}
+    lengths = _pieces(payloads._thread_reader(), json.dumps([{"data": {"children": [post]}}]))
+    assert sum(lengths) == 31 and max(lengths) <= 4
