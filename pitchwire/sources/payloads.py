@@ -8,9 +8,9 @@ are read in Python tasks by a strict parser that keeps its own stack.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +21,10 @@ _PAGE = T.StructType([
     T.StructField("children", T.ArrayType(T.StructType(
         [T.StructField(f, T.StringType()) for f in _POST] + [T.StructField("num_comments", T.LongType())]))),
 ])
+_PAGE_ARROW = pa.struct({
+    "valid": pa.bool_(), "after": pa.string(),
+    "children": pa.list_(pa.struct({**dict.fromkeys(_POST, pa.string()), "num_comments": pa.int64()})),
+})
 
 #: Characters of payloads that a task reads before it hands on what they hold.
 PIECE_SIZE = 1_000_000
@@ -46,6 +50,18 @@ def payload_pieces():
     return pieces
 
 
+def payload_reader(reader: Callable, kind: pa.DataType):
+    """``reader``, which takes batches of texts and gives lists of results, as a function
+    of Arrow columns. Each text leaves its column only when its turn comes, so a task
+    holds a batch once and not a second time as Python strings."""
+
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for piece in reader((payload.as_py() for payload in batch) for batch in batches):
+            yield pa.array(piece, kind)
+
+    return read
+
+
 def _listing_reader():
     read, write, pieces, fields = json_reader(), text_writer(), payload_pieces(), _POST
 
@@ -67,9 +83,9 @@ def _listing_reader():
         posts = [c.get("data") if isinstance(c, dict) else None for c in children] if isinstance(children, list) else []
         return True, write(data.get("after")), [post(p) for p in posts]
 
-    def pages(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def pages(batches):
         for piece in pieces(batches):
-            yield pd.DataFrame([page(p) for p in piece], columns=["valid", "after", "children"])
+            yield [page(p) for p in piece]
 
     return pages
 
@@ -80,7 +96,7 @@ def with_listing(pages: DataFrame) -> DataFrame:
     a number, null for anything but a JSON integer from 0). JSON of another shape is a page without posts. Pages that have been read stay as they are."""
     if "page" in pages.columns:
         return pages
-    reader = F.pandas_udf(_listing_reader(), _PAGE).asNondeterministic()  # else each use parses again
+    reader = F.arrow_udf(payload_reader(_listing_reader(), _PAGE_ARROW), _PAGE).asNondeterministic()  # else each use parses again
     return pages.withColumn("page", reader("payload")).withColumn("valid", F.col("page.valid"))
 
 
@@ -98,7 +114,7 @@ def listing_values(pages: DataFrame, path: str) -> DataFrame:
 
     pieces = payload_pieces()
 
-    def values(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def values(batches):
         read, write, steps = json_reader(), text_writer(), path.split(".")
 
         def at(child, steps):
@@ -116,9 +132,10 @@ def listing_values(pages: DataFrame, path: str) -> DataFrame:
             return [{"name": write(at(p, ["data", "name"])), "value": write(v) if isinstance(v, str) else None} for p, v in zip(posts, strings)]
 
         for piece in pieces(batches):
-            yield pd.Series([children(p) for p in piece])
+            yield [children(p) for p in piece]
 
-    read = F.pandas_udf(values, "array<struct<name:string,value:string>>")
+    kind = pa.list_(pa.struct({"name": pa.string(), "value": pa.string()}))
+    read = F.arrow_udf(payload_reader(values, kind), "array<struct<name:string,value:string>>")
     return pages.select("page_id", F.posexplode(read("payload")).alias("child", "c")).select("page_id", F.col("child").cast("int"), "c.*")
 
 
@@ -234,9 +251,9 @@ def _thread_reader():
         at = at if isinstance(at, dict) else {}
         return (isinstance(thread, list), *[write(at.get(f)) for f in fields])
 
-    def heads(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def heads(batches):
         for piece in pieces(batches):
-            yield pd.DataFrame([head(p) for p in piece], columns=["valid", *fields])
+            yield [head(p) for p in piece]
 
     return heads
 
@@ -247,7 +264,8 @@ def with_thread(threads: DataFrame) -> DataFrame:
     have been read stay as they are."""
     if "head" in threads.columns:
         return threads
-    reader = F.pandas_udf(_thread_reader(), f"valid boolean, {', '.join(f'{f} string' for f in _HEAD)}")
+    kind = pa.struct({"valid": pa.bool_(), **dict.fromkeys(_HEAD, pa.string())})
+    reader = F.arrow_udf(payload_reader(_thread_reader(), kind), f"valid boolean, {', '.join(f'{f} string' for f in _HEAD)}")
     return threads.withColumn("head", reader("payload")).withColumn("valid", F.col("head.valid"))
 
 

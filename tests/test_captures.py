@@ -1,8 +1,10 @@
 """Gaps and edits of the archive, against plain Python over the captured tables."""
 
 import json
+import tracemalloc
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,3 +166,14 @@ def test_threads_are_handed_on_in_pieces():
     post = {"data": {"name": "t3_a", "selftext": "x" * (payloads.PIECE_SIZE // 4)}}
     lengths = _pieces(payloads._thread_reader(), json.dumps([{"data": {"children": [post]}}]))
     assert sum(lengths) == 31 and max(lengths) <= 4
+
+
+def test_payloads_leave_their_column_one_by_one():
+    page = json.dumps({"data": {"children": [{"data": {"name": "t3_a", "selftext": "x" * (payloads.PIECE_SIZE // 4)}}]}})
+    read = payloads.payload_reader(payloads._listing_reader(), payloads._PAGE_ARROW)
+    batch = pa.array([page] * 200 + [None])
+    tracemalloc.start()
+    lengths = [len(piece) for piece in read(iter([batch]))]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(lengths) == 201 and peak < batch.nbytes / 4
